@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small.
+
+    The check runs a limited count (it stops reading once ``max_rows + 1``
+    rows are seen), so it costs little even when the side is large.  Beyond
+    the bound the plain DataFrame is returned and Spark plans a shuffle join,
+    with adaptive execution still free to broadcast at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
