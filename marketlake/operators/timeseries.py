@@ -51,10 +51,18 @@ def prepare_samples(samples: DataFrame) -> DataFrame:
     and ``ts_us``.  Repeated samples of a series at one instant are copies and
     count once.
     """
+    return _with_keys(samples.where(~F.isnan("value")).dropDuplicates(["metric", "labels", "ts"]))
+
+
+def prepare_stream_samples(samples: DataFrame) -> DataFrame:
+    """``prepare_samples`` for a stream: repeated samples are left for the
+    stateful operator to drop, so no unbounded de-duplication state is kept."""
+    return _with_keys(samples.where(~F.isnan("value")))
+
+
+def _with_keys(samples: DataFrame) -> DataFrame:
     lab = F.from_json("labels", "map<string,string>")
-    return (samples.where(~F.isnan("value"))
-            .dropDuplicates(["metric", "labels", "ts"])
-            .withColumn("lab", lab)
+    return (samples.withColumn("lab", lab)
             .withColumn("_entries", F.array_sort(F.map_entries("lab")))
             .withColumn("series_key", _key_of(F.col("_entries")))
             .withColumn("group_key", _key_of(F.filter("_entries", lambda e: e["key"] != F.lit("le"))))

@@ -37,3 +37,15 @@ def test_matches_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     df = getattr(market, name)(spark, folder)
     assert_matches_sql(df, folder, sql)
+
+
+IND_CASES = ["sliding_price_stats", "sliding_rsi", "panel_rsi", "panel_sma"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name", IND_CASES)
+def test_indicators_match_sql(spark, request, which, name):
+    from marketlake.plans import indicators
+    folder = request.getfixturevalue(which)
+    df = getattr(indicators, name)(spark, folder)
+    assert_matches_sql(df, folder, getattr(indicators, name.upper() + "_SQL"))
