@@ -44,25 +44,18 @@ def _key_of(entries: Column) -> Column:
 
 
 def prepare_samples(samples: DataFrame) -> DataFrame:
-    """Parse labels, build series keys, drop NaN values and repeated samples.
+    """Parse labels, build series keys and drop NaN values.
 
     Adds ``lab`` (map of labels), ``series_key`` (labels sorted by name as
     name=value joined by ','), ``group_key`` (the same without ``le``), ``le``
-    and ``ts_us``.  Repeated samples of a series at one instant are copies and
-    count once.
+    and ``ts_us``.  Repeated samples of a series at one instant are exact
+    copies; lookups of the latest value are unaffected by them, and the
+    counter path drops them inside its ordered window, so no separate
+    de-duplication shuffle is needed.  Works on streams too.
     """
-    return _with_keys(samples.where(~F.isnan("value")).dropDuplicates(["metric", "labels", "ts"]))
-
-
-def prepare_stream_samples(samples: DataFrame) -> DataFrame:
-    """``prepare_samples`` for a stream: repeated samples are left for the
-    stateful operator to drop, so no unbounded de-duplication state is kept."""
-    return _with_keys(samples.where(~F.isnan("value")))
-
-
-def _with_keys(samples: DataFrame) -> DataFrame:
     lab = F.from_json("labels", "map<string,string>")
-    return (samples.withColumn("lab", lab)
+    return (samples.where(~F.isnan("value"))
+            .withColumn("lab", lab)
             .withColumn("_entries", F.array_sort(F.map_entries("lab")))
             .withColumn("series_key", _key_of(F.col("_entries")))
             .withColumn("group_key", _key_of(F.filter("_entries", lambda e: e["key"] != F.lit("le"))))
@@ -99,15 +92,23 @@ def select_series(samples: DataFrame, metrics: Sequence[str] | str,
 
 
 def grid_bounds(selected: DataFrame, step_s: int = STEP_S) -> tuple[Column, Column]:
-    """First and last evaluation instant (epoch microseconds) as scalar
-    subqueries over the selected samples: the multiples of the step from the
-    earliest to the latest sample."""
+    """First and last evaluation instant (epoch microseconds): the multiples
+    of the step from the earliest to the latest selected sample.  Both come
+    from one scalar subquery, so the samples are scanned once for them."""
     step = step_s * US
-    lo = selected.select(F.min("ts_us")).scalar()
-    hi = selected.select(F.max("ts_us")).scalar()
-    first = (F.floor((lo + F.lit(step - 1)) / F.lit(step)) * F.lit(step)).cast("long")
-    last = (F.floor(hi / F.lit(step)) * F.lit(step)).cast("long")
-    return first, last
+    span = selected.select(F.struct(F.min("ts_us").alias("lo"),
+                                    F.max("ts_us").alias("hi"))).scalar()
+    return ceil_to_step(span["lo"], step), floor_to_step(span["hi"], step)
+
+
+def floor_to_step(t_us: Column, step_us: int) -> Column:
+    """Greatest multiple of the step not after ``t_us`` (exact integers)."""
+    return t_us - F.pmod(t_us, F.lit(step_us))
+
+
+def ceil_to_step(t_us: Column, step_us: int) -> Column:
+    """Least multiple of the step not before ``t_us``."""
+    return floor_to_step(t_us + F.lit(step_us - 1), step_us)
 
 
 def _in_grid(bounds: tuple[Column, Column], t: str = "t_us") -> Column:
@@ -125,7 +126,7 @@ def _sample_series(selected: DataFrame, keys: Sequence[str],
                    bounds: tuple[Column, Column], lookback_s: int, step_s: int) -> DataFrame:
     step = step_s * US
     n = lookback_s // step_s
-    slot = (F.floor((F.col("ts_us") + F.lit(step - 1)) / F.lit(step)) * F.lit(step)).cast("long")
+    slot = F.expr(f"(ts_us + {step - 1}) div {step}") * F.lit(step)
     slots = (selected.withColumn("slot_us", slot)
              .groupBy(*keys, "slot_us")
              .agg(F.max_by("value", "ts_us").alias("value"), F.max("ts_us").alias("ts_us")))
@@ -169,11 +170,13 @@ def latest_values(selected: DataFrame, keys: Sequence[str] = SERIES,
 
 def with_previous(selected: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add the previous sample of the same series (prev_us, prev_value) when
-    it lies within the last hour, which covers every range used here.
+    it lies within the last hour, which covers every range used here, and
+    drop repeated copies of a sample.
 
     Partitions are (series, hour), so no task holds more than an hour of one
     series.  The last sample of the preceding hour is carried in as an extra
-    row so the first sample of each hour still finds its predecessor.
+    row so the first sample of each hour still finds its predecessor.  A row
+    whose predecessor has the same time is a copy and is dropped.
     """
     hour = F.floor(F.col("ts_us") / F.lit(_HOUR_US)).cast("long")
     rows = selected.select(*keys, "ts_us", "value", hour.alias("_hour"), F.lit(False).alias("_carry"))
@@ -181,11 +184,11 @@ def with_previous(selected: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
              .agg(F.max("ts_us").alias("ts_us"), F.max_by("value", "ts_us").alias("value"))
              .select(*keys, "ts_us", "value", (F.col("_hour") + F.lit(1)).alias("_hour"),
                      F.lit(True).alias("_carry")))
-    w = Window.partitionBy(*keys, "_hour").orderBy("ts_us")
+    w = Window.partitionBy(*keys, "_hour").orderBy("ts_us", "_carry")
     return (rows.unionByName(carry)
             .withColumn("prev_us", F.lag("ts_us").over(w))
             .withColumn("prev_value", F.lag("value").over(w))
-            .where(~F.col("_carry"))
+            .where(~F.col("_carry") & ~F.coalesce(F.col("prev_us") == F.col("ts_us"), F.lit(False)))
             .drop("_carry", "_hour"))
 
 
@@ -211,7 +214,7 @@ def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SE
     s = with_previous(selected, keys)
     delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")) \
         .otherwise(F.col("value") - F.col("prev_value"))
-    first_t = (F.floor(F.col("ts_us") / F.lit(step)) * F.lit(step)).cast("long")
+    first_t = F.expr(f"ts_us div {step}") * F.lit(step)
     offered = (s.withColumn("_delta", delta)
                .select(*keys, "ts_us", "value", "prev_us", "_delta",
                        F.explode(F.sequence(F.lit(1), F.lit(range_s // step_s))).alias("_j"))

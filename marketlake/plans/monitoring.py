@@ -108,9 +108,8 @@ def panel_price_trend(spark: SparkSession, folder: str,
         ts.label("par").isin(list(pairs)))
     t_end = sel.select(F.max("ts_us")).scalar()
     start = t_end - F.lit(minutes * 60 * ts.US)
-    first = (F.floor((start + F.lit(STEP_US - 1)) / F.lit(STEP_US)) * F.lit(STEP_US)).cast("long")
-    last = (F.floor(t_end / F.lit(STEP_US)) * F.lit(STEP_US)).cast("long")
-    return _out(ts.instant_values(sel, keys=["metric", "group_key"], bounds=(first, last)))
+    bounds = (ts.ceil_to_step(start, STEP_US), ts.floor_to_step(t_end, STEP_US))
+    return _out(ts.instant_values(sel, keys=["metric", "group_key"], bounds=bounds))
 
 
 def panel_move_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,7 +110,7 @@ def lag_alert_stream(samples: DataFrame, threshold: float = 1000.0, hold_s: int
                      lookback_s: int = ts.LOOKBACK_S) -> DataFrame:
     """Streaming consumer-lag alert: breaching instants with run start,
     pending/firing state and severity."""
-    prepared = ts.select_series(ts.prepare_stream_samples(samples), metric)
+    prepared = ts.select_series(ts.prepare_samples(samples), metric)
     timed = prepared.withWatermark("ts", f"{lookback_s} seconds")
     fn = run_evaluator(lambda v: v > threshold, lookback_s=lookback_s)
     runs = (timed.select("group_key", "ts_us", "value", "ts").groupBy("group_key")
