@@ -315,28 +315,56 @@ def value_band(value: str | Column, steps: Sequence[tuple[float, str]]) -> Colum
 
 
 def alert_states(breaches: DataFrame, hold_s: int, keys: Sequence[str] = ("series_key",),
-                 step_s: int = STEP_S) -> DataFrame:
+                 step_s: int = STEP_S, chunk_steps: int = 5760) -> DataFrame:
     """Pending or firing state of breaching evaluations.
 
     ``breaches`` holds one row per breaching (series, t_us).  A run is a
     sequence of breaching instants exactly one step apart; any missing or
     non-breaching instant ends it.  A row fires once ``t - run_start >= hold``.
 
-    Runs are found as gaps and islands: instant index minus row number is
-    constant along a run.  The window sorts one series' breaching instants,
-    whose count is bounded by the evaluated time span over the step, not by
-    the sample volume.
+    Runs are found as gaps and islands (instant index minus row number is
+    constant along a run) inside (series, chunk) partitions of
+    ``chunk_steps`` instants (a day of 15-second steps).  A run that reaches
+    the end of a chunk continues into the next one; its true start is found
+    on a summary with one row per (series, chunk), where chains of chunks
+    that are breaching from end to end are themselves islands.  No window
+    holds more than a chunk of one series, or the chunk summaries of one.
     """
     step = step_s * US
-    w = Window.partitionBy(*keys).orderBy("t_us")
-    runs = (breaches.withColumn("_grp", (F.col("t_us") / F.lit(step)).cast("long")
-                                - F.row_number().over(w))
-            .withColumn("run_us", F.min("t_us").over(Window.partitionBy(*keys, "_grp"))))
-    state = F.when(F.col("t_us") - F.col("run_us") >= F.lit(hold_s * US), F.lit("firing")) \
+    c = chunk_steps
+    keys = list(keys)
+    idx = (F.col("t_us") / F.lit(step)).cast("long")
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_idx")
+    local = (breaches.withColumn("_idx", idx)
+             .withColumn("_chunk", F.expr(f"_idx div {c}"))
+             .withColumn("_grp", F.col("_idx") - F.row_number().over(w))
+             .withColumn("_start", F.min("_idx").over(Window.partitionBy(*keys, "_chunk", "_grp"))))
+
+    # One row per (series, chunk): where the run holding the chunk's last
+    # instant starts, and whether that run covers the whole chunk.
+    begin = F.col("_chunk") * F.lit(c)
+    summary = (local.groupBy(*keys, "_chunk")
+               .agg(F.max("_idx").alias("_hi"), F.max_by("_start", "_idx").alias("_tail"))
+               .where(F.col("_hi") == begin + F.lit(c - 1))
+               .withColumn("_full", F.col("_tail") == begin))
+    ws = Window.partitionBy(*keys).orderBy("_chunk")
+    linked = (F.col("_full")
+              & (F.lag("_chunk").over(ws) == F.col("_chunk") - F.lit(1)))
+    chains = (summary.withColumn("_chain", F.sum(F.when(linked, 0).otherwise(1)).over(
+                  ws.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_carry", F.first("_tail").over(
+                  Window.partitionBy(*keys, "_chain").orderBy("_chunk")))
+              .select(*keys, (F.col("_chunk") + F.lit(1)).alias("_chunk"), "_carry"))
+
+    joined = local.join(chains, [*keys, "_chunk"], "left")
+    start_idx = F.when((F.col("_start") == begin) & F.col("_carry").isNotNull(),
+                       F.col("_carry")).otherwise(F.col("_start"))
+    run_us = start_idx * F.lit(step)
+    state = F.when(F.col("t_us") - run_us >= F.lit(hold_s * US), F.lit("firing")) \
         .otherwise(F.lit("pending"))
-    return (runs.withColumn("run_start", F.timestamp_micros("run_us"))
+    return (joined.withColumn("run_start", F.timestamp_micros(run_us))
             .withColumn("state", state)
-            .drop("_grp", "run_us"))
+            .drop("_idx", "_chunk", "_grp", "_start", "_carry"))
 
 
 def annotate(alerts: DataFrame, severity: str, summary: str) -> DataFrame:

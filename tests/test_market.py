@@ -49,3 +49,20 @@ def test_indicators_match_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     df = getattr(indicators, name)(spark, folder)
     assert_matches_sql(df, folder, getattr(indicators, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("chunk_ms", [60_000, 300_000, 3_600_000])
+def test_sma_chunks_match_plain_window(spark, odd, chunk_ms):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from marketlake.operators.indicators import candle_sma
+    from marketlake.operators.reports import closed_candles
+    from support import assert_same_rows, rows_of
+    closed = closed_candles(spark.read.parquet(f"{odd}/candles.parquet"))
+    w = Window.partitionBy("symbol").orderBy(F.col("open_ms").asc_nulls_first(), "seq")
+    plain = closed.withColumn("sma", F.avg("close").over(w.rowsBetween(-19, 0)))
+    chunked = candle_sma(closed, bars=20, chunk_ms=chunk_ms)
+    cols = ["symbol", "open_ms", "seq", "close", "sma"]
+    assert_same_rows(rows_of([tuple(r) for r in chunked.select(cols).collect()]),
+                     rows_of([tuple(r) for r in plain.select(cols).collect()]))

@@ -92,3 +92,28 @@ def test_alert_summary(spark, sf001):
     df = mon.alert_consumer_lag(spark, sf001, with_summary=True)
     rows = df.limit(5).collect()
     assert all(r.summary.startswith("Consumer group ") for r in rows)
+
+
+def _simple_runs(seconds, hold_s):
+    out, start, prev = {}, None, None
+    for t in sorted(seconds):
+        start = start if prev is not None and t - prev == 15 else t
+        out[t] = (start, "firing" if t - start >= hold_s else "pending")
+        prev = t
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_runs_across_small_chunks(spark, seed):
+    import random
+    rng = random.Random(seed)
+    # Made-up breach pattern: long runs crossing many 4-instant chunks, with gaps.
+    seconds, t = [], 0
+    while t < 15 * 400:
+        if rng.random() < 0.8:
+            seconds.append(t)
+        t += 15 * (1 if rng.random() < 0.9 else rng.randint(2, 6))
+    states = ts.alert_states(_breaches(spark, seconds), 120, keys=["group_key"], chunk_steps=4)
+    got = {r.t_us // ts.US: (int(r.run_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.state)
+           for r in states.collect()}
+    assert got == _simple_runs(seconds, 120)
