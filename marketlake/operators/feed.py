@@ -92,10 +92,15 @@ def classify_frames(frames: DataFrame) -> DataFrame:
               .when(F.col("event").isNull(), F.lit(None))
               .when(bad_number, F.lit(REASON_BAD_NUMBER))
               .when(_bad_integer("$.E"), F.lit(REASON_BAD_TIME)))
-    return (parsed.withColumn("_object", is_object)
-            .withColumn("_ev", F.when(F.col("_object"), ev))
-            .withColumn("event", F.when(F.col("_object"), event))
-            .withColumn("reason", reason.cast("string")))
+    staged = (parsed.withColumn("_object", is_object)
+              .withColumn("_ev", F.when(F.col("_object"), ev))
+              .withColumn("event", F.when(F.col("_object"), event))
+              .withColumn("reason", reason.cast("string")))
+    # Routing filters on event and reason would otherwise be pushed below
+    # these projections with the parse copied into every reference (filters
+    # get no common-subexpression elimination).  Emitting each row through a
+    # one-element generator fixes the columns once; filters stay above it.
+    return staged.select(F.inline(F.array(F.struct(*[F.col(c) for c in staged.columns]))))
 
 
 def _any(conds: list[Column]) -> Column:
@@ -119,10 +124,20 @@ def _event_ms() -> Column:
     return F.when(_present("$.E"), _integer("$.E")).otherwise(F.unix_millis("received_at"))
 
 
-def tick_rows(classified: DataFrame) -> DataFrame:
-    """Ticker frames that passed the checks, as tick rows."""
+def tick_rows(classified: DataFrame, derive_change: bool = False) -> DataFrame:
+    """Ticker frames that passed the checks, as tick rows.
+
+    The mini-ticker stream carries no 24-hour change (key P), so by default
+    it is 0.  With ``derive_change`` an absent P is computed as
+    100 x (price - open) / open instead (null when open is 0).
+    """
     zero = F.lit(0.0)
     fields = [_defaulted(f"$.{key}", zero).alias(name) for key, name in TICKER_NUMBERS]
+    if derive_change:
+        price = _defaulted("$.c", zero)
+        open_ = _defaulted("$.o", zero)
+        derived = F.try_divide(F.lit(100.0) * (price - open_), open_)
+        fields[-1] = _defaulted("$.P", derived).alias("change_pct")
     return (classified.where((F.col("event") == "ticker") & F.col("reason").isNull())
             .select(F.lit("ticker").alias("kind"), _symbol().alias("symbol"), *fields,
                     _event_ms().alias("event_ms"), iso_utc("received_at").alias("ingested_at"),
@@ -152,8 +167,8 @@ def rejected_frames(classified: DataFrame) -> DataFrame:
             .select("seq", "received_at", "raw", "reason"))
 
 
-def normalize_tick_frames(frames: DataFrame) -> DataFrame:
-    return tick_rows(classify_frames(frames))
+def normalize_tick_frames(frames: DataFrame, derive_change: bool = False) -> DataFrame:
+    return tick_rows(classify_frames(frames), derive_change)
 
 
 def normalize_candle_frames(frames: DataFrame) -> DataFrame:

@@ -71,36 +71,57 @@ def _corr_agg() -> list:
                          F.stddev_pop(p) * F.stddev_pop(v)).alias("corr_price_volume")]
 
 
-def daily_price_stats(ticks: DataFrame) -> DataFrame:
+def _sorted(df: DataFrame, ordered: bool, order: str) -> DataFrame:
+    # Reports come unordered unless asked: a global sort is a range shuffle.
+    return df.orderBy(*_ORDERS[order]()) if ordered else df
+
+
+# Sort orders of the printed reports.
+_ORDERS = {
+    "symbol, date desc": lambda: [F.col("symbol").asc_nulls_first(),
+                                  F.col("trade_date").desc_nulls_last()],
+    "symbol, date, hour": lambda: [F.col("symbol").asc_nulls_first(),
+                                   F.col("trade_date").asc_nulls_first(),
+                                   F.col("hour").asc_nulls_first()],
+    "date desc": lambda: [F.col("trade_date").desc_nulls_last(), F.col("symbol").asc_nulls_first()],
+}
+
+
+def daily_price_stats(ticks: DataFrame, ordered: bool = False) -> DataFrame:
     """Min, max, mean, population deviation of price and tick count per
-    (symbol, trade_date).  Null prices are skipped but still counted."""
-    return _daily_keys(ticks).groupBy("symbol", "trade_date").agg(*_price_aggs())
+    (symbol, trade_date).  Null prices are skipped but still counted.
+    ``ordered`` sorts by symbol, then date descending."""
+    out = _daily_keys(ticks).groupBy("symbol", "trade_date").agg(*_price_aggs())
+    return _sorted(out, ordered, "symbol, date desc")
 
 
-def hourly_change(ticks: DataFrame) -> DataFrame:
+def hourly_change(ticks: DataFrame, ordered: bool = False) -> DataFrame:
     """Mean 24-hour change and largest absolute change per (symbol, date, hour),
-    ignoring null and NaN changes."""
+    ignoring null and NaN changes.  ``ordered`` sorts by symbol, date, hour."""
     c = finite("change_pct")
-    return (_daily_keys(ticks)
-            .withColumn("hour", F.hour(event_time("event_ms")))
-            .groupBy("symbol", "trade_date", "hour")
-            .agg(F.avg(c).alias("change_mean"),
-                 F.max(F.abs(c)).alias("change_max_abs")))
+    out = (_daily_keys(ticks)
+           .withColumn("hour", F.hour(event_time("event_ms")))
+           .groupBy("symbol", "trade_date", "hour")
+           .agg(F.avg(c).alias("change_mean"),
+                F.max(F.abs(c)).alias("change_max_abs")))
+    return _sorted(out, ordered, "symbol, date, hour")
 
 
-def daily_volume(ticks: DataFrame) -> DataFrame:
+def daily_volume(ticks: DataFrame, ordered: bool = False) -> DataFrame:
     """Sums of the reported base and quote volume per (symbol, trade_date).
 
     The inputs are rolling 24-hour totals, so the sums are a report figure,
-    not traded volume.
+    not traded volume.  ``ordered`` sorts by date descending.
     """
-    return _daily_keys(ticks).groupBy("symbol", "trade_date").agg(*_volume_aggs())
+    out = _daily_keys(ticks).groupBy("symbol", "trade_date").agg(*_volume_aggs())
+    return _sorted(out, ordered, "date desc")
 
 
-def price_volume_corr(ticks: DataFrame) -> DataFrame:
+def price_volume_corr(ticks: DataFrame, ordered: bool = False) -> DataFrame:
     """Daily Pearson correlation of price and reported volume; null when it
-    is undefined, never an error."""
-    return _daily_keys(ticks).groupBy("symbol", "trade_date").agg(*_corr_agg())
+    is undefined, never an error.  ``ordered`` sorts by date descending."""
+    out = _daily_keys(ticks).groupBy("symbol", "trade_date").agg(*_corr_agg())
+    return _sorted(out, ordered, "date desc")
 
 
 def daily_symbol_summary(ticks: DataFrame) -> DataFrame:

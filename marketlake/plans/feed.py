@@ -127,9 +127,11 @@ FROM c WHERE kind = 'kline' AND NOT bad_number AND NOT bad_time
 """
 
 REJECT_FRAMES_SQL = _FRAMES_SQL + """
-SELECT seq, received_at, raw, 'invalid_json' AS reason FROM f WHERE NOT is_obj
+SELECT seq, timezone('UTC', received_at) AS received_at, raw, 'invalid_json' AS reason
+FROM f WHERE NOT is_obj
 UNION ALL
-SELECT seq, received_at, raw, CASE WHEN bad_number THEN 'bad_number' ELSE 'bad_time' END
+SELECT seq, timezone('UTC', received_at), raw,
+       CASE WHEN bad_number THEN 'bad_number' ELSE 'bad_time' END
 FROM c WHERE kind IN ('24hrMiniTicker', 'kline') AND (bad_number OR bad_time)
 """
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import bar_time, shown_symbol, utc_date
 from marketlake.operators import metrics, reports
+from marketlake.operators.feed import select_symbols
+from marketlake.operators.indicators import candle_sma
 from marketlake.sources import tables
 
 # Shared SQL fragments: UTC date and hour of an epoch-millisecond time.
@@ -136,15 +138,19 @@ ORDER BY rank LIMIT 20
 """
 
 
-def candle_sma20(spark: SparkSession, folder: str) -> DataFrame:
-    """Twenty-bar moving average of close over closed candles."""
-    from marketlake.operators.indicators import candle_sma
+def candle_sma20(spark: SparkSession, folder: str, ordered: bool = False) -> DataFrame:
+    """Twenty-bar moving average of close over closed candles; ``ordered``
+    sorts by symbol and bar time."""
     closed = reports.closed_candles(tables.candles(spark, folder))
-    return (candle_sma(closed, bars=20)
-            .select(shown_symbol("symbol").alias("symbol"),
-                    utc_date("event_ms").alias("trade_date"),
-                    bar_time("open_ms").alias("bar_time"),
-                    "open_ms", "seq", "close", F.col("sma").alias("sma_20")))
+    out = (candle_sma(closed, bars=20)
+           .select(shown_symbol("symbol").alias("symbol"),
+                   utc_date("event_ms").alias("trade_date"),
+                   bar_time("open_ms").alias("bar_time"),
+                   "open_ms", "seq", "close", F.col("sma").alias("sma_20")))
+    if ordered:
+        out = out.orderBy(F.col("symbol").asc_nulls_first(), F.col("open_ms").asc_nulls_first(),
+                          "seq")
+    return out
 
 
 CANDLE_SMA20_SQL = f"""
@@ -158,7 +164,6 @@ FROM candles WHERE symbol IS NOT NULL AND is_closed
 def select_watched_ticks(spark: SparkSession, folder: str,
                          list_name: str = "default") -> DataFrame:
     """Ticks of the pairs on the configured watchlist."""
-    from marketlake.operators.feed import select_symbols
     return select_symbols(tables.ticks(spark, folder), tables.watchlist(spark, folder),
                           list_name=list_name)
 

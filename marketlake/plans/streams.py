@@ -148,7 +148,7 @@ FROM ticks WHERE symbol IS NOT NULL GROUP BY symbol
 
 STREAM_CONSUMER_LAG_ALERT_SQL = f"""
 SELECT * FROM ({_mon.ALERT_CONSUMER_LAG_SQL})
-WHERE eval_ts <= (SELECT max(ts) FROM metric_samples
+WHERE eval_ts <= (SELECT timezone('UTC', max(ts)) FROM metric_samples
                   WHERE metric = 'kafka_consumergroup_lag_sum'
                     AND NOT (value::VARCHAR ILIKE '%nan%')) - INTERVAL 5 MINUTE
 """

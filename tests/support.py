@@ -15,7 +15,8 @@ TABLES = ["ticks", "candles", "feed_frames", "topic_records", "watchlist", "metr
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC: the statements must not depend on the session zone.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for name in TABLES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():

@@ -132,3 +132,16 @@ def test_declaring_again_changes_nothing(spark, sf001, scratch):
     declare_tick_table(spark, "hist_again.tick_history", f"{scratch}/ticks")
     again = spark.table("hist_again.tick_history").count()
     assert again == sum(r[3] for r in rows if r[0] == "tick_history")
+
+
+def test_derive_change_when_absent(spark):
+    # Made-up frames: one without P, one with P, one with a zero open.
+    raws = ['{"e":"24hrMiniTicker","s":"A","c":"110","o":"100"}',
+            '{"e":"24hrMiniTicker","s":"B","c":"110","o":"100","P":"1.5"}',
+            '{"e":"24hrMiniTicker","s":"C","c":"110","o":"0"}']
+    frames = _frames(spark, raws)
+    plain = {r.symbol: r.change_pct for r in feed.normalize_tick_frames(frames).collect()}
+    derived = {r.symbol: r.change_pct
+               for r in feed.normalize_tick_frames(frames, derive_change=True).collect()}
+    assert plain == {"A": 0.0, "B": 1.5, "C": 0.0}
+    assert derived["A"] == pytest.approx(10.0) and derived["B"] == 1.5 and derived["C"] is None

@@ -66,3 +66,14 @@ def test_sma_chunks_match_plain_window(spark, odd, chunk_ms):
     cols = ["symbol", "open_ms", "seq", "close", "sma"]
     assert_same_rows(rows_of([tuple(r) for r in chunked.select(cols).collect()]),
                      rows_of([tuple(r) for r in plain.select(cols).collect()]))
+
+
+def test_ordered_reports(spark, sf001):
+    from marketlake.operators import reports
+    ticks = spark.read.parquet(f"{sf001}/ticks.parquet")
+    rows = reports.daily_price_stats(ticks, ordered=True).collect()
+    keys = [(r.symbol or "", -r.trade_date.toordinal() if r.trade_date else 0) for r in rows]
+    assert keys == sorted(keys)
+    rows = reports.daily_volume(ticks, ordered=True).collect()
+    dates = [r.trade_date.toordinal() for r in rows if r.trade_date]
+    assert dates == sorted(dates, reverse=True)
