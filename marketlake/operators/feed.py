@@ -124,47 +124,100 @@ def _event_ms() -> Column:
     return F.when(_present("$.E"), _integer("$.E")).otherwise(F.unix_millis("received_at"))
 
 
-def tick_rows(classified: DataFrame, derive_change: bool = False) -> DataFrame:
-    """Ticker frames that passed the checks, as tick rows.
-
-    The mini-ticker stream carries no 24-hour change (key P), so by default
-    it is 0.  With ``derive_change`` an absent P is computed as
-    100 x (price - open) / open instead (null when open is 0).
-    """
+def _tick_fields(derive_change: bool = False) -> list[tuple[str, Column]]:
     zero = F.lit(0.0)
-    fields = [_defaulted(f"$.{key}", zero).alias(name) for key, name in TICKER_NUMBERS]
+    numbers = [(name, _defaulted(f"$.{key}", zero)) for key, name in TICKER_NUMBERS]
     if derive_change:
         price = _defaulted("$.c", zero)
         open_ = _defaulted("$.o", zero)
         derived = F.try_divide(F.lit(100.0) * (price - open_), open_)
-        fields[-1] = _defaulted("$.P", derived).alias("change_pct")
-    return (classified.where((F.col("event") == "ticker") & F.col("reason").isNull())
-            .select(F.lit("ticker").alias("kind"), _symbol().alias("symbol"), *fields,
-                    _event_ms().alias("event_ms"), iso_utc("received_at").alias("ingested_at"),
-                    "seq"))
+        numbers[-1] = ("change_pct", _defaulted("$.P", derived))
+    return [("kind", F.lit("ticker")), ("symbol", _symbol()), *numbers,
+            ("event_ms", _event_ms()), ("ingested_at", iso_utc("received_at")),
+            ("seq", F.col("seq"))]
 
 
-def candle_rows(classified: DataFrame) -> DataFrame:
-    """Kline frames that passed the checks, as candle update rows."""
+def _candle_fields() -> list[tuple[str, Column]]:
     zero = F.lit(0.0)
-    prices = {name: _defaulted(f"$.k.{key}", zero).alias(name) for key, name in KLINE_NUMBERS}
+    prices = {name: _defaulted(f"$.k.{key}", zero) for key, name in KLINE_NUMBERS}
     closed = F.when(_present("$.k.x"),
                     F.try_variant_get(F.col("_ev"), "$.k.x", "boolean")).otherwise(F.lit(False))
     trades = F.when(_present("$.k.n"), _integer("$.k.n")).otherwise(F.lit(0).cast("long"))
-    return (classified.where((F.col("event") == "kline") & F.col("reason").isNull())
-            .select(F.lit("kline").alias("kind"), _symbol().alias("symbol"),
-                    F.try_variant_get(F.col("_ev"), "$.k.i", "string").alias("bar_interval"),
-                    _integer("$.k.t").alias("open_ms"), _integer("$.k.T").alias("close_ms"),
-                    prices["open"], prices["high"], prices["low"], prices["close"],
-                    prices["volume"], closed.alias("is_closed"), trades.alias("trade_count"),
-                    _event_ms().alias("event_ms"), iso_utc("received_at").alias("ingested_at"),
-                    "seq"))
+    return [("kind", F.lit("kline")), ("symbol", _symbol()),
+            ("bar_interval", F.try_variant_get(F.col("_ev"), "$.k.i", "string")),
+            ("open_ms", _integer("$.k.t")), ("close_ms", _integer("$.k.T")),
+            *[(name, prices[name]) for name in ("open", "high", "low", "close", "volume")],
+            ("is_closed", closed), ("trade_count", trades),
+            ("event_ms", _event_ms()), ("ingested_at", iso_utc("received_at")),
+            ("seq", F.col("seq"))]
+
+
+def _reject_fields() -> list[tuple[str, Column]]:
+    return [(c, F.col(c)) for c in ("seq", "received_at", "raw", "reason")]
+
+
+def _is_tick() -> Column:
+    return (F.col("event") == F.lit("ticker")) & F.col("reason").isNull()
+
+
+def _is_candle() -> Column:
+    return (F.col("event") == F.lit("kline")) & F.col("reason").isNull()
+
+
+def _select(df: DataFrame, fields: list[tuple[str, Column]]) -> DataFrame:
+    return df.select(*[c.alias(n) for n, c in fields])
+
+
+def tick_rows(classified: DataFrame, derive_change: bool = False) -> DataFrame:
+    """Ticker frames that passed the checks, as tick rows.
+
+    The mini-ticker stream carries no 24-hour change (key P), so by default
+    it is 0.  With ``derive_change`` an absent P is computed as
+    100 x (price - open) / open instead (null when open is 0).
+    """
+    return _select(classified.where(_is_tick()), _tick_fields(derive_change))
+
+
+def candle_rows(classified: DataFrame) -> DataFrame:
+    """Kline frames that passed the checks, as candle update rows."""
+    return _select(classified.where(_is_candle()), _candle_fields())
 
 
 def rejected_frames(classified: DataFrame) -> DataFrame:
     """Frames that could not be normalised, with the reason."""
-    return (classified.where(F.col("reason").isNotNull())
-            .select("seq", "received_at", "raw", "reason"))
+    return _select(classified.where(F.col("reason").isNotNull()), _reject_fields())
+
+
+def routed_rows(classified: DataFrame, derive_change: bool = False) -> DataFrame:
+    """Every kept frame as one row of a wide schema with an ``output``
+    column ('ticks', 'candles' or 'rejected'), so one pass over the frames
+    can feed a single sink partitioned by output.  Columns that an output
+    does not have are null; ignored frames give no row."""
+    output = (F.when(_is_tick(), F.lit("ticks")).when(_is_candle(), F.lit("candles"))
+              .when(F.col("reason").isNotNull(), F.lit("rejected")))
+    routes = [("ticks", dict(_tick_fields(derive_change))),
+              ("candles", dict(_candle_fields())),
+              ("rejected", dict(_reject_fields()))]
+    names: list[str] = []
+    for _, cols in routes:
+        names += [n for n in cols if n not in names]
+    out = []
+    for name in names:
+        expr = None
+        for route, cols in routes:
+            if name in cols:
+                cond = F.col("output") == F.lit(route)
+                expr = F.when(cond, cols[name]) if expr is None else expr.when(cond, cols[name])
+        out.append(expr.alias(name))
+    return (classified.withColumn("output", output).where(F.col("output").isNotNull())
+            .select("output", *out))
+
+
+def routed_output(routed: DataFrame, output: str) -> DataFrame:
+    """The rows and columns of one output of ``routed_rows``."""
+    fields = {"ticks": _tick_fields(), "candles": _candle_fields(),
+              "rejected": _reject_fields()}[output]
+    return routed.where(F.col("output") == F.lit(output)).select(*[n for n, _ in fields])
 
 
 def normalize_tick_frames(frames: DataFrame, derive_change: bool = False) -> DataFrame:

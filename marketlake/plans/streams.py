@@ -77,7 +77,7 @@ def stream_normalize_frames(spark: SparkSession, folder: str, out_dir: str | Non
     frames = streams.read_table_stream(spark, folder, "feed_frames", FRAME)
     jobs.start_frame_normalizer(frames, f"{root}/out", f"{root}/checkpoint",
                                 available_now=available_now).awaitTermination()
-    return jobs.read_batches(spark, f"{root}/out/ticks", TICK)
+    return jobs.read_normalized(spark, f"{root}/out", "ticks")
 
 
 def stream_symbol_counters(spark: SparkSession, folder: str, out_dir: str | None = None,

@@ -4,9 +4,9 @@ Live ingest decodes broker records, enriches them and appends them to the
 partitioned histories through the file sink, whose commit log makes a
 restart on the same checkpoint add every record exactly once.  The
 indicator streams reuse the batch transforms with a watermark and emit each
-window once, when it can no longer change.  Jobs that write several outputs
-from one micro-batch do it in ``foreachBatch`` with writes keyed by the batch
-id, so a replayed batch overwrites its own output instead of duplicating it.
+window once, when it can no longer change.  The frame normaliser routes its
+three outputs into one partitioned file sink, so frames are parsed once and
+stored once.  Nothing here deletes or overwrites earlier output.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.columns import is_dump, is_pump
@@ -96,33 +95,22 @@ def run_together(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None
 # ---------------------------------------------------------------------------
 # Frame normalisation with three outputs from one parse.
 
-def start_frame_normalizer(frames: DataFrame, out_dir: str, checkpoint: str,
+def start_frame_normalizer(frames: DataFrame, path: str, checkpoint: str,
                            trigger: str | None = TICK_TRIGGER,
                            available_now: bool = False) -> StreamingQuery:
-    """Parse each micro-batch of frames once and write tick rows, candle rows
-    and rejects to ``out_dir``/{ticks,candles,rejected}/batch_id=N.  A batch
-    replayed after a failure overwrites its own folders."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify_frames(batch).drop("_v").persist()
-        try:
-            outputs = {"ticks": feed.tick_rows(classified),
-                       "candles": feed.candle_rows(classified),
-                       "rejected": feed.rejected_frames(classified)}
-            for name, rows in outputs.items():
-                rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-        finally:
-            classified.unpersist()
-
-    writer = frames.writeStream.foreachBatch(write_batch)
-    return _start(writer, None, checkpoint, trigger, available_now)
+    """Parse each frame once and append tick rows, candle rows and rejects to
+    one file sink partitioned by ``output``; the sink's commit log stores
+    every frame once, also across restarts."""
+    routed = feed.routed_rows(feed.classify_frames(frames))
+    writer = (routed.writeStream.format("parquet").outputMode("append")
+              .partitionBy("output"))
+    return _start(writer, path, checkpoint, trigger, available_now)
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows written by a ``foreachBatch`` job, without the batch column."""
-    cols = [f.name for f in schema.fields]
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(with_batch).option("basePath", path).parquet(path).select(*cols)
+def read_normalized(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """One output ('ticks', 'candles' or 'rejected') of the frame normaliser;
+    the partition filter reads only its folder."""
+    return feed.routed_output(spark.read.parquet(path), output)
 
 
 # ---------------------------------------------------------------------------
@@ -144,11 +132,13 @@ def symbol_counters(ticks: DataFrame) -> DataFrame:
 def start_symbol_counters(ticks: DataFrame, out_dir: str, checkpoint: str,
                           trigger: str | None = TICK_TRIGGER,
                           available_now: bool = False) -> StreamingQuery:
-    """Emit the updated symbol rows of each micro-batch to
-    ``out_dir``/batch_id=N (update mode)."""
+    """Append the symbol rows updated in each micro-batch, tagged with the
+    batch id (update mode).  A replayed batch appends the same rows again,
+    which readers of the latest state do not see twice."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(out_dir))
 
     writer = symbol_counters(ticks).writeStream.outputMode("update").foreachBatch(write_batch)
     return _start(writer, None, checkpoint, trigger, available_now)

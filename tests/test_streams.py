@@ -67,3 +67,23 @@ def test_decoded_history_layout(spark, sf001, scratch):
     df = history.read_tick_history(spark, f"{scratch}/history")
     plan = df.where(F.col("symbol") == "QUVAUSD")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_normalizer_outputs_and_restart(spark, odd, scratch):
+    from marketlake.plans import feed as feed_jobs
+    from marketlake.streaming import jobs
+    first = streams.stream_normalize_frames(spark, odd, out_dir=scratch).count()
+    again = streams.stream_normalize_frames(spark, odd, out_dir=scratch).count()
+    assert first == again > 0
+    for output, job in (("candles", feed_jobs.normalize_candle_frames),
+                        ("rejected", feed_jobs.reject_frames)):
+        got = jobs.read_normalized(spark, f"{scratch}/out", output)
+        assert_same_rows(_rows(got), _rows(job(spark, odd)))
+
+
+def test_counters_restart(spark, odd, scratch):
+    first = sorted(map(tuple, streams.stream_symbol_counters(spark, odd, out_dir=scratch).collect()),
+                   key=str)
+    again = sorted(map(tuple, streams.stream_symbol_counters(spark, odd, out_dir=scratch).collect()),
+                   key=str)
+    assert rows_of(first) == rows_of(again)
