@@ -40,3 +40,21 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       schema: T.StructType) -> DataFrame:
     """Stream the stored table ``name`` of ``folder`` as it is written."""
     return read_file_stream(spark, folder, schema, file_glob=f"{name}.parquet")
+
+
+def write_records(records: DataFrame, servers: str) -> None:
+    """Send keyed records (topic, key, value) to the broker in one batch job;
+    each row goes to the topic named in its ``topic`` column."""
+    (records.write.format("kafka")
+     .option("kafka.bootstrap.servers", servers)
+     .save())
+
+
+def start_record_writer(records: DataFrame, servers: str, checkpoint: str,
+                        trigger: str = "10 seconds"):
+    """Continuously send keyed records to the broker from a stream."""
+    return (records.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger)
+            .start())
