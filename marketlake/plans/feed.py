@@ -3,7 +3,9 @@ and the tick history."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import feed, reports
 from marketlake.schemas import KLINE_TOPIC, TICKER_TOPIC
@@ -48,10 +50,18 @@ def frames_to_history(spark: SparkSession, folder: str, out_dir: str | None = No
     hop).  Rejects are quarantined beside the history.  Returns the history
     as read back."""
     root = out_dir or new_output_dir(spark, "frames-to-history")
-    classified = feed.classify_frames(tables.feed_frames(spark, folder))
-    feed.rejected_frames(classified).write.mode("append").parquet(f"{root}/rejected")
-    enriched = reports.enrich_ticks(feed.tick_rows(classified))
-    history.write_history(enriched, f"{root}/ticks")
+    # Frames are parsed once: the routed rows (typed output columns only, no
+    # parsed documents) are kept for the two writes, spilling to disk when
+    # large; a lost executor's share is recomputed from the frames.
+    routed = (feed.routed_rows(feed.classify_frames(tables.feed_frames(spark, folder)))
+              .where(F.col("output").isin("ticks", "rejected"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        feed.routed_output(routed, "rejected").write.mode("append").parquet(f"{root}/rejected")
+        enriched = reports.enrich_ticks(feed.routed_output(routed, "ticks"))
+        history.write_history(enriched, f"{root}/ticks")
+    finally:
+        routed.unpersist()
     return history.read_tick_history(spark, f"{root}/ticks")
 
 
