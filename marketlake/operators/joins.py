@@ -12,11 +12,12 @@ BROADCAST_MAX_ROWS = 100_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    The check runs a limited count (it stops reading once ``max_rows + 1``
-    rows are seen), so it costs little even when the side is large.  Beyond
-    the bound the plain DataFrame is returned and Spark plans a shuffle join,
-    with adaptive execution still free to broadcast at run time.
+    The check takes at most ``max_rows + 1`` one-column rows; ``take`` scans
+    partitions a few at a time and stops once it has them, so a large side
+    is not read in full.  Beyond the bound the plain DataFrame is returned
+    and Spark plans a shuffle join, with adaptive execution still free to
+    broadcast at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows:
         return F.broadcast(df)
     return df

@@ -296,6 +296,32 @@ def histogram_quantiles(selected_buckets: DataFrame, qs: Sequence[float], range_
 # ---------------------------------------------------------------------------
 # Series arithmetic, aggregation and alerts.
 
+def counter_rate(selected: DataFrame, range_s: int, keys: Sequence[str] = SERIES,
+                 bounds: tuple[Column, Column] | None = None,
+                 step_s: int = STEP_S) -> DataFrame:
+    """Per-second rate of counters over the trailing range: the increase
+    divided by the range, as column ``value``."""
+    inc = counter_increase(selected, range_s, keys, bounds, step_s)
+    return inc.withColumn("value", F.col("rate"))
+
+
+def scale_series(df: DataFrame, factor: float = 1.0, offset: float = 0.0,
+                 value: str = "value") -> DataFrame:
+    """offset + factor x value: percent (factor 100), MiB or GiB (factor
+    1 / 1024 ** k), or 100 - 100 x ratio (offset 100, factor -100)."""
+    return df.withColumn(value, F.lit(float(offset)) + F.lit(float(factor)) * F.col(value))
+
+
+_COMPARISONS = {">": lambda c, b: c > b, ">=": lambda c, b: c >= b, "<": lambda c, b: c < b,
+                "<=": lambda c, b: c <= b, "==": lambda c, b: c == b, "!=": lambda c, b: c != b}
+
+
+def threshold_series(df: DataFrame, op: str, bound: float, value: str = "value") -> DataFrame:
+    """Keep the points whose value passes ``value op bound``, with their
+    value; null values never pass."""
+    return df.where(_COMPARISONS[op](F.col(value), F.lit(float(bound))))
+
+
 def series_ratio(num: DataFrame, den: DataFrame, keys: Sequence[str] = ("series_key",)) -> DataFrame:
     """num / den for series with identical labels at the same instant;
     unmatched series drop out and a zero denominator gives null."""

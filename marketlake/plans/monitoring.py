@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import timeseries as ts
@@ -46,7 +46,7 @@ def _out(df: DataFrame, key: str = "group_key", extra: Sequence[str] = ()) -> Da
 def _gauge_panel(spark, folder, metric, scale: float = 1.0, **matchers) -> DataFrame:
     sel = ts.select_series(_samples(spark, folder), metric, **matchers)
     v = ts.instant_values(sel, keys=["metric", "group_key"])
-    return _out(v.withColumn("value", F.col("value") / F.lit(scale)))
+    return _out(ts.scale_series(v, factor=1.0 / scale))
 
 
 def _latest_panel(spark, folder, metric, **matchers) -> DataFrame:
@@ -58,7 +58,7 @@ def _counter_panel(spark, folder, metric, range_s: int, column: str, scale: floa
                    **matchers) -> DataFrame:
     sel = ts.select_series(_samples(spark, folder), metric, **matchers)
     inc = ts.counter_increase(sel, range_s, keys=["metric", "group_key"])
-    return _out(inc.withColumn("value", F.col(column) * F.lit(scale)))
+    return _out(ts.scale_series(inc.withColumn("value", F.col(column)), factor=scale))
 
 
 def _quantile_panel(spark, folder, metric, q: float) -> DataFrame:
@@ -170,9 +170,9 @@ def panel_host_cpu(spark: SparkSession, folder: str) -> DataFrame:
            .withColumn("instance", ts.label("instance")))
     rates = ts.counter_increase(sel, 60, keys=["metric", "group_key", "instance"])
     busy = ts.average_by(rates, ["instance"], value="rate")
+    busy = ts.scale_series(busy.withColumn("value", F.col("rate")), factor=-100.0, offset=100.0)
     return (busy.select(F.concat(F.lit("instance="), F.col("instance")).alias("series_key"),
-                        "eval_ts",
-                        (F.lit(100.0) - F.lit(100.0) * F.col("rate")).alias("value"))
+                        "eval_ts", "value")
             .withColumn("band", ts.value_band("value", HOST_CPU_BANDS)))
 
 
@@ -191,9 +191,9 @@ def panel_disk_used(spark: SparkSession, folder: str) -> DataFrame:
     v = ts.instant_values(sel, keys=["metric", "group_key"], bounds=bounds)
     avail = v.where(F.col("metric") == "node_filesystem_avail_bytes")
     size = v.where(F.col("metric") == "node_filesystem_size_bytes")
-    ratio = ts.series_ratio(avail, size, keys=["group_key"])
-    return (ratio.select(F.col("group_key").alias("series_key"), "eval_ts",
-                         (F.lit(100.0) - F.lit(100.0) * F.col("value")).alias("value"))
+    used = ts.scale_series(ts.series_ratio(avail, size, keys=["group_key"]),
+                           factor=-100.0, offset=100.0)
+    return (used.select(F.col("group_key").alias("series_key"), "eval_ts", "value")
             .withColumn("band", ts.value_band("value", DISK_BANDS)))
 
 
@@ -216,9 +216,9 @@ def panel_network_io(spark: SparkSession, folder: str) -> DataFrame:
 ALERT_COLUMNS = ["series_key", "eval_ts", "value", "run_start", "state", "severity"]
 
 
-def _alert(expr: DataFrame, condition: Column, hold_s: int, severity: str, summary: str,
-           prepared: DataFrame, with_summary: bool) -> DataFrame:
-    breaches = expr.where(condition)
+def _alert(expr: DataFrame, condition: tuple[str, float], hold_s: int, severity: str,
+           summary: str, prepared: DataFrame, with_summary: bool) -> DataFrame:
+    breaches = ts.threshold_series(expr, *condition)
     states = ts.alert_states(breaches, hold_s, keys=["group_key"])
     if not with_summary:
         return states.withColumn("severity", F.lit(severity)).select(
@@ -232,7 +232,7 @@ def alert_consumer_lag(spark: SparkSession, folder: str, with_summary: bool = Fa
     """Critical: consumer-group lag above 1000 messages for two minutes."""
     sel = ts.select_series(_samples(spark, folder), "kafka_consumergroup_lag_sum")
     v = ts.instant_values(sel, keys=["metric", "group_key"])
-    return _alert(v, F.col("value") > 1000, 120, "critical",
+    return _alert(v, (">", 1000), 120, "critical",
                   "Consumer group {consumergroup} is {value} messages behind", sel, with_summary)
 
 
@@ -241,7 +241,7 @@ def alert_extreme_move(spark: SparkSession, folder: str, with_summary: bool = Fa
     sel = ts.select_series(_samples(spark, folder), "spark_pump_dump_alertas_total")
     inc = ts.counter_increase(sel, 300, keys=["metric", "group_key"]).withColumn(
         "value", F.col("increase"))
-    return _alert(inc, F.col("value") > 0, 0, "warning",
+    return _alert(inc, (">", 0), 0, "warning",
                   "Extreme {tipo} move detected on {par}", sel, with_summary)
 
 
@@ -251,7 +251,7 @@ def alert_silent_feed(spark: SparkSession, folder: str, with_summary: bool = Fal
     sel = ts.select_series(_samples(spark, folder), "producer_mensajes_total")
     inc = ts.counter_increase(sel, 120, keys=["metric", "group_key"]).withColumn(
         "value", F.col("increase"))
-    return _alert(inc, F.col("value") == 0, 120, "critical",
+    return _alert(inc, ("==", 0), 120, "critical",
                   "No messages sent for {par} on {topic} in two minutes", sel, with_summary)
 
 
@@ -260,9 +260,8 @@ def alert_container_cpu(spark: SparkSession, folder: str, project: str = PROJECT
     """Warning: a project container above 80% CPU (one-minute rate) for five minutes."""
     sel = ts.select_series(_samples(spark, folder), "container_cpu_usage_seconds_total",
                            equal={PROJECT_LABEL: project})
-    inc = ts.counter_increase(sel, 60, keys=["metric", "group_key"]).withColumn(
-        "value", F.col("rate") * F.lit(100.0))
-    return _alert(inc, F.col("value") > 80, 300, "warning",
+    rate = ts.scale_series(ts.counter_rate(sel, 60, keys=["metric", "group_key"]), factor=100.0)
+    return _alert(rate, (">", 80), 300, "warning",
                   "High CPU in container {name}: {value}%", sel, with_summary)
 
 
@@ -278,7 +277,7 @@ def alert_container_memory(spark: SparkSession, folder: str, project: str = PROJ
     u = ts.instant_values(usage, keys=["metric", "group_key"], bounds=bounds)
     lim = ts.instant_values(limit, keys=["metric", "group_key"], bounds=bounds)
     ratio = ts.series_ratio(u, lim, keys=["group_key"])
-    return _alert(ratio, F.col("value") > 0.9, 180, "warning",
+    return _alert(ratio, (">", 0.9), 180, "warning",
                   "Container {name} uses over 90% of its memory limit", usage, with_summary)
 
 
