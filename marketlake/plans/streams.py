@@ -60,7 +60,7 @@ def live_ingest(spark: SparkSession, folder: str, out_dir: str | None = None,
         jobs.start_candle_ingest(records, f"{root}/candles", f"{root}/checkpoints/candles",
                                  available_now=available_now),
     ]
-    jobs.run_together(spark, queries)
+    jobs.run_together(spark, queries, one_shot=available_now)
     parts = [reader(spark, f"{root}/{name}").groupBy("symbol", "trade_date")
              .agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(kind).alias("kind"), "symbol", "trade_date", "rows")

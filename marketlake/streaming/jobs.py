@@ -76,10 +76,15 @@ def start_candle_ingest(records: DataFrame, history_path: str, checkpoint: str,
     return _start(writer, history_path, checkpoint, trigger, available_now)
 
 
-def run_together(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Run queries until one stops.  A failure stops the others and is
-    raised; a query that simply finished (a one-shot run) lets the others
-    finish their own input."""
+def run_together(spark: SparkSession, queries: Sequence[StreamingQuery],
+                 one_shot: bool = False) -> None:
+    """Run queries until one stops, then stop the rest.
+
+    A failure stops the others and is raised.  With ``one_shot`` (queries
+    triggered to process the available input and end), each query is left
+    to finish its own input instead of being cut short.
+    """
+    spark.streams.resetTerminated()
     try:
         spark.streams.awaitAnyTermination()
     except Exception:
@@ -88,7 +93,10 @@ def run_together(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None
                 q.stop()
         raise
     for q in queries:
-        q.awaitTermination()
+        if one_shot:
+            q.awaitTermination()
+        elif q.isActive:
+            q.stop()
     spark.streams.resetTerminated()
 
 

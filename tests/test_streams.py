@@ -87,3 +87,16 @@ def test_counters_restart(spark, odd, scratch):
     again = sorted(map(tuple, streams.stream_symbol_counters(spark, odd, out_dir=scratch).collect()),
                    key=str)
     assert rows_of(first) == rows_of(again)
+
+
+def test_run_together_stops_both(spark, sf001, scratch):
+    from marketlake.schemas import TOPIC_RECORD
+    from marketlake.sources import streams as sources
+    from marketlake.streaming import jobs
+    import threading
+    records = sources.read_table_stream(spark, sf001, "topic_records", TOPIC_RECORD)
+    queries = [jobs.start_tick_ingest(records, f"{scratch}/t", f"{scratch}/ct", trigger="1 second"),
+               jobs.start_candle_ingest(records, f"{scratch}/c", f"{scratch}/cc", trigger="1 second")]
+    threading.Timer(8.0, queries[0].stop).start()
+    jobs.run_together(spark, queries)
+    assert not any(q.isActive for q in queries)
