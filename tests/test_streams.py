@@ -100,3 +100,48 @@ def test_run_together_stops_both(spark, sf001, scratch):
     threading.Timer(8.0, queries[0].stop).start()
     jobs.run_together(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lag_alert_across_micro_batches(spark, request, which, scratch):
+    import time
+
+    from marketlake.schemas import METRIC_SAMPLE
+    from marketlake.sources import streams as sources
+    from marketlake.streaming import alerts
+    folder = request.getfixturevalue(which)
+    samples = spark.read.parquet(f"{folder}/metric_samples.parquet")
+    lo, hi = samples.agg(F.min("ts"), F.max("ts")).first()
+    step = (hi - lo) / 6
+    for k in range(6):
+        start, end = lo + step * k, (lo + step * (k + 1) if k < 5 else hi)
+        part = samples.where((F.col("ts") >= start) & ((F.col("ts") < end) if k < 5
+                                                       else (F.col("ts") <= end)))
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(1.1)
+    stream = sources.read_file_stream(spark, f"{scratch}/in", METRIC_SAMPLE,
+                                      max_files_per_trigger=1)
+    q = alerts.start_lag_alerts(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 6
+    many = spark.read.parquet(f"{scratch}/out")
+    once = streams.stream_consumer_lag_alert(spark, folder)
+    assert_same_rows(_rows(many), _rows(once.select(*many.columns)))
+
+
+def test_counters_across_micro_batches(spark, odd, scratch):
+    import time
+
+    from marketlake.schemas import TICK
+    from marketlake.sources import streams as sources
+    from marketlake.streaming import jobs
+    ticks = spark.read.parquet(f"{odd}/ticks.parquet")
+    for k in range(4):
+        ticks.where(F.pmod(F.col("seq"), F.lit(4)) == k).coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(1.1)
+    stream = sources.read_file_stream(spark, f"{scratch}/in", TICK, max_files_per_trigger=1)
+    jobs.start_symbol_counters(stream, f"{scratch}/out", f"{scratch}/ck",
+                               available_now=True).awaitTermination()
+    got = jobs.current_counters(spark, f"{scratch}/out")
+    assert_matches_sql(got, odd, streams.STREAM_SYMBOL_COUNTERS_SQL)
