@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import feed, reports
 from marketlake.schemas import KLINE_TOPIC, TICKER_TOPIC
 from marketlake.session import new_output_dir
-from marketlake.sources import history, tables
+from marketlake.sources import history, streams, tables
 
 
 def normalize_tick_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,21 +28,43 @@ def reject_frames(spark: SparkSession, folder: str) -> DataFrame:
     return feed.reject_frames(tables.feed_frames(spark, folder))
 
 
-def publish_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored ticks and candles as keyed records, one topic per kind."""
-    return feed.publish_records(tables.ticks(spark, folder), tables.candles(spark, folder))
+def _store_records(spark: SparkSession, records: DataFrame, root: str,
+                   servers: str | None) -> DataFrame:
+    # Records go to the broker when one is named; they are also kept as
+    # Parquet folders per topic (topic=market.ticker, topic=market.kline),
+    # the same columns a broker source produces, and returned from there.
+    path = f"{root}/records"
+    if servers:
+        streams.write_records(records, servers)
+    records.write.mode("append").partitionBy("topic").parquet(path)
+    return spark.read.parquet(path).select("topic", "key", "value")
 
 
-def feed_to_topics(spark: SparkSession, folder: str, reject_dir: str | None = None) -> DataFrame:
+def publish_records(spark: SparkSession, folder: str, out_dir: str | None = None,
+                    servers: str | None = None) -> DataFrame:
+    """Stored ticks and candles as keyed records, written to the topic of
+    their kind; returns the records as stored."""
+    root = out_dir or new_output_dir(spark, "records")
+    records = feed.publish_records(tables.ticks(spark, folder), tables.candles(spark, folder))
+    return _store_records(spark, records, root, servers)
+
+
+def feed_to_topics(spark: SparkSession, folder: str, out_dir: str | None = None,
+                   servers: str | None = None) -> DataFrame:
     """The producer's whole job: frames to keyed records on the topic of
-    their kind.  Rejected frames are written to a quarantine folder first
-    (under the shared root unless ``reject_dir`` is given); the records are
-    returned for the broker sink."""
-    classified = feed.classify_frames(tables.feed_frames(spark, folder))
-    quarantine = reject_dir or new_output_dir(spark, "rejected-frames")
-    feed.rejected_frames(classified).write.mode("append").parquet(quarantine)
-    return (feed.encode_records(feed.tick_rows(classified), TICKER_TOPIC)
-            .unionByName(feed.encode_records(feed.candle_rows(classified), KLINE_TOPIC)))
+    their kind, with rejected frames quarantined under ``rejected``.  Frames
+    are parsed once; the routed output rows are kept for the two writes."""
+    root = out_dir or new_output_dir(spark, "feed-to-topics")
+    routed = (feed.routed_rows(feed.classify_frames(tables.feed_frames(spark, folder)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        feed.routed_output(routed, "rejected").write.mode("append").parquet(f"{root}/rejected")
+        records = (feed.encode_records(feed.routed_output(routed, "ticks"), TICKER_TOPIC)
+                   .unionByName(feed.encode_records(feed.routed_output(routed, "candles"),
+                                                    KLINE_TOPIC)))
+        return _store_records(spark, records, root, servers)
+    finally:
+        routed.unpersist()
 
 
 def frames_to_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
