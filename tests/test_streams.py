@@ -145,3 +145,9 @@ def test_counters_across_micro_batches(spark, odd, scratch):
                                available_now=True).awaitTermination()
     got = jobs.current_counters(spark, f"{scratch}/out")
     assert_matches_sql(got, odd, streams.STREAM_SYMBOL_COUNTERS_SQL)
+
+
+def test_lag_alert_restart_adds_nothing(spark, sf001, scratch):
+    first = streams.stream_consumer_lag_alert(spark, sf001, out_dir=scratch).count()
+    again = streams.stream_consumer_lag_alert(spark, sf001, out_dir=scratch).count()
+    assert first == again > 0
