@@ -85,3 +85,10 @@ def test_quantiles_never_decrease_with_q(spark, sf001):
         F.first("value"))
     bad = wide.where((F.col("`0.5`") > F.col("`0.95`") + 1e-12) | (F.col("`0.95`") > F.col("`0.99`") + 1e-12))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("name", ["recent_extreme_moves", "busiest_candles"])
+def test_top_k_plans(spark, sf001, name):
+    df = getattr(market, name)(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
