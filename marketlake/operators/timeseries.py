@@ -148,19 +148,25 @@ def instant_values(selected: DataFrame, keys: Sequence[str] = SERIES,
     ``lookback / step`` instants it can serve and the latest one wins.
     Returns ``keys + [t_us, value, eval_ts]``.
     """
-    bounds = bounds or grid_bounds(selected, step_s)
+    if bounds is None:
+        bounds = grid_bounds(selected, step_s)
+    else:
+        # Instants start at bounds[0]: older samples cannot be the latest in
+        # any lookback.
+        selected = selected.where(F.col("ts_us") > bounds[0] - F.lit(lookback_s * US))
     return _sample_series(selected, keys, bounds, lookback_s, step_s)
 
 
 def latest_values(selected: DataFrame, keys: Sequence[str] = SERIES,
                   lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Value of each series at T_end, the latest selected sample time: its
-    latest sample within the lookback.  One aggregate per series."""
+    latest sample within the lookback.  Only samples inside the lookback are
+    aggregated, so a long history is not reduced for one instant."""
     t_end = selected.select(F.max("ts_us")).scalar()
-    latest = (selected.groupBy(*keys)
+    recent = selected.where(F.col("ts_us") > t_end - F.lit(lookback_s * US))
+    latest = (recent.groupBy(*keys)
               .agg(F.max_by("value", "ts_us").alias("value"), F.max("ts_us").alias("ts_us")))
-    return (latest.where(F.col("ts_us") > t_end - F.lit(lookback_s * US))
-            .withColumn("t_us", t_end)
+    return (latest.withColumn("t_us", t_end)
             .select(*keys, "t_us", "value")
             .transform(_as_eval))
 
