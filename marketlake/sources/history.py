@@ -43,6 +43,15 @@ def read_candle_history(spark: SparkSession, path: str) -> DataFrame:
     return read_history(spark, path, CANDLE_HISTORY)
 
 
+def as_stored(history: DataFrame) -> DataFrame:
+    """History rows with symbols as they were stored.  The history holds no
+    null symbol (rows without one are never written), so a null read back
+    from the default partition is the empty symbol; restoring it lets the
+    reports, which skip rows without a symbol, run on a history as on the
+    stored ticks or candles."""
+    return history.withColumn("symbol", F.coalesce(F.col("symbol"), F.lit("")))
+
+
 def select_partitions(history: DataFrame, symbols: Sequence[str], first_date: str,
                       last_date: str) -> DataFrame:
     """Rows of the chosen symbols (exact match) and trade dates (inclusive).

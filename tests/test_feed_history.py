@@ -145,3 +145,14 @@ def test_derive_change_when_absent(spark):
                for r in feed.normalize_tick_frames(frames, derive_change=True).collect()}
     assert plain == {"A": 0.0, "B": 1.5, "C": 0.0}
     assert derived["A"] == pytest.approx(10.0) and derived["B"] == 1.5 and derived["C"] is None
+
+
+def test_reports_on_history_equal_reports_on_ticks(spark, odd, scratch):
+    from marketlake.operators import reports
+    from marketlake.sources.history import as_stored, read_tick_history
+    history_jobs.backfill_tick_history(spark, odd, out_dir=f"{scratch}/h")
+    stored = as_stored(read_tick_history(spark, f"{scratch}/h"))
+    ticks = spark.read.parquet(f"{odd}/ticks.parquet")
+    for report in (reports.daily_symbol_summary, reports.hourly_change):
+        assert_same_rows(rows_of([tuple(r) for r in report(stored).collect()]),
+                         rows_of([tuple(r) for r in report(ticks).collect()]))
