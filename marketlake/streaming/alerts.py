@@ -51,8 +51,9 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
             new_t = df["ts_us"].to_numpy(np.int64)
             new_v = df["value"].to_numpy(np.float64)
             if next_t is not None:
-                # Samples at or before an evaluated instant arrived too late.
-                keep = new_t > next_t - step
+                # Instants already evaluated are final; a late sample is kept
+                # only if it can still be the latest one for a later instant.
+                keep = new_t > next_t - lookback
                 new_t, new_v = new_t[keep], new_v[keep]
             times = np.concatenate([times, new_t])
             values = np.concatenate([values, new_v])
