@@ -120,6 +120,43 @@ def stream_consumer_lag_alert(spark: SparkSession, folder: str, out_dir: str | N
     return spark.read.parquet(f"{root}/alerts")
 
 
+
+def _rule_stream(spark: SparkSession, folder: str, name: str, out_dir: str | None,
+                 available_now: bool, **rule) -> DataFrame:
+    root = _root(spark, name, out_dir)
+    samples = streams.read_table_stream(spark, folder, "metric_samples", METRIC_SAMPLE)
+    alerts.start_alerts(alerts.alert_stream(samples, **rule), f"{root}/alerts",
+                        f"{root}/checkpoint", available_now=available_now).awaitTermination()
+    return spark.read.parquet(f"{root}/alerts")
+
+
+def stream_extreme_move_alert(spark: SparkSession, folder: str, out_dir: str | None = None,
+                              available_now: bool = True) -> DataFrame:
+    """Warning whenever a pump/dump counter grew within five minutes,
+    evaluated on a sample stream."""
+    return _rule_stream(spark, folder, "move-alert-stream", out_dir, available_now,
+                        metric="spark_pump_dump_alertas_total", op=">", threshold=0.0,
+                        hold_s=0, severity="warning", expression="increase", range_s=300)
+
+
+def stream_silent_feed_alert(spark: SparkSession, folder: str, out_dir: str | None = None,
+                             available_now: bool = True) -> DataFrame:
+    """Critical when a message counter has not grown over two minutes, for
+    two minutes, evaluated on a sample stream."""
+    return _rule_stream(spark, folder, "silent-feed-stream", out_dir, available_now,
+                        metric="producer_mensajes_total", op="==", threshold=0.0,
+                        hold_s=120, severity="critical", expression="increase", range_s=120)
+
+
+def stream_container_cpu_alert(spark: SparkSession, folder: str, out_dir: str | None = None,
+                               available_now: bool = True) -> DataFrame:
+    """Warning when a project container stays above 80% CPU (one-minute
+    rate) for five minutes, evaluated on a sample stream."""
+    return _rule_stream(spark, folder, "container-cpu-stream", out_dir, available_now,
+                        metric="container_cpu_usage_seconds_total", op=">", threshold=80.0,
+                        hold_s=300, severity="warning", expression="rate", range_s=60,
+                        scale=100.0, equal={_mon.PROJECT_LABEL: _mon.PROJECT})
+
 # DuckDB statements of the final results.
 
 STREAM_NORMALIZE_FRAMES_SQL = _feed.NORMALIZE_TICK_FRAMES_SQL
@@ -152,3 +189,21 @@ WHERE eval_ts <= (SELECT timezone('UTC', max(ts)) FROM metric_samples
                   WHERE metric = 'kafka_consumergroup_lag_sum'
                     AND NOT (value::VARCHAR ILIKE '%nan%')) - INTERVAL 5 MINUTE
 """
+
+
+def _stream_cut(batch_sql: str, selection: str) -> str:
+    return f"""
+SELECT * FROM ({batch_sql})
+WHERE eval_ts <= (SELECT timezone('UTC', max(ts)) FROM metric_samples
+                  WHERE {selection} AND NOT (value::VARCHAR ILIKE '%nan%')) - INTERVAL 5 MINUTE
+"""
+
+
+STREAM_EXTREME_MOVE_ALERT_SQL = _stream_cut(_mon.ALERT_EXTREME_MOVE_SQL,
+                                            "metric = 'spark_pump_dump_alertas_total'")
+STREAM_SILENT_FEED_ALERT_SQL = _stream_cut(_mon.ALERT_SILENT_FEED_SQL,
+                                           "metric = 'producer_mensajes_total'")
+STREAM_CONTAINER_CPU_ALERT_SQL = _stream_cut(
+    _mon.ALERT_CONTAINER_CPU_SQL,
+    "metric = 'container_cpu_usage_seconds_total' AND coalesce(CAST(labels::JSON AS "
+    f"MAP(VARCHAR, VARCHAR))['{_mon.PROJECT_LABEL}'], '') = '{_mon.PROJECT}'")

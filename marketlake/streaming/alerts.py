@@ -26,14 +26,69 @@ STATE_SCHEMA = ("buf_ts array<bigint>, buf_val array<double>, next_t bigint, "
 OUTPUT_SCHEMA = "series_key string, t_us bigint, value double, run_us bigint"
 
 
+def _latest_within(times: np.ndarray, values: np.ndarray, instants: np.ndarray,
+                   lookback: int) -> tuple[np.ndarray, np.ndarray]:
+    """Latest sample with T - lookback < ts <= T for each instant T."""
+    idx = np.searchsorted(times, instants, side="right") - 1
+    has = idx >= 0
+    vals = np.full(len(instants), np.nan)
+    vals[has] = values[idx[has]]
+    fresh = np.zeros(len(instants), dtype=bool)
+    fresh[has] = times[idx[has]] > instants[has] - lookback
+    return vals, fresh
+
+
+def _increase_over(times: np.ndarray, values: np.ndarray, instants: np.ndarray,
+                   range_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Reset-aware, extrapolated increase over [T - range, T) for each T,
+    with the same rules as the batch ``counter_increase``."""
+    out = np.full(len(instants), np.nan)
+    if len(times) < 2:
+        return out, np.zeros(len(instants), dtype=bool)
+    step_delta = np.where(values[1:] < values[:-1], values[1:], values[1:] - values[:-1])
+    cum = np.concatenate([[0.0], np.cumsum(step_delta)])     # cum[i]: deltas up to sample i
+    lo = np.searchsorted(times, instants - range_us, side="left")
+    hi = np.searchsorted(times, instants, side="left")
+    ok = (hi - lo) >= 2
+    lo, hi, t = lo[ok], hi[ok], instants[ok]
+    n = hi - lo
+    raw = cum[hi - 1] - cum[lo]
+    t_first, t_last, v_first = times[lo], times[hi - 1], values[lo]
+    span = (t_last - t_first) / ts.US
+    gap = span / (n - 1)
+    head = (t_first - (t - range_us)) / ts.US
+    tail = (t - t_last) / ts.US
+    capped = (raw > 0) & (v_first >= 0)
+    head = np.where(capped, np.minimum(head, span * v_first / np.where(raw > 0, raw, 1.0)), head)
+    head = np.where(head >= 1.1 * gap, gap / 2, head)
+    tail = np.where(tail >= 1.1 * gap, gap / 2, tail)
+    out[ok] = raw * (span + head + tail) / span
+    return out, ok
+
+
 def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
+                  expression: str = "value", range_s: int = 60, scale: float = 1.0,
                   lookback_s: int = ts.LOOKBACK_S, step_s: int = ts.STEP_S):
     """Build the per-series state function for ``applyInPandasWithState``.
 
-    ``condition`` maps an array of instant values to a boolean array.
+    ``expression`` is 'value' (latest sample within the lookback),
+    'increase' or 'rate' (over the trailing ``range_s``); the result is
+    multiplied by ``scale`` before ``condition`` (array to boolean array)
+    decides which instants breach.
     """
     step = step_s * ts.US
     lookback = lookback_s * ts.US
+    range_us = range_s * ts.US
+    keep_us = lookback if expression == "value" else range_us
+
+    def expr_at(times, values, instants):
+        if expression == "value":
+            vals, valid = _latest_within(times, values, instants, lookback)
+        else:
+            vals, valid = _increase_over(times, values, instants, range_us)
+            if expression == "rate":
+                vals = vals / range_s
+        return vals * scale, valid
 
     def evaluate(key: tuple, batches: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
@@ -52,8 +107,8 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
             new_v = df["value"].to_numpy(np.float64)
             if next_t is not None:
                 # Instants already evaluated are final; a late sample is kept
-                # only if it can still be the latest one for a later instant.
-                keep = new_t > next_t - lookback
+                # only if it can still matter for a later instant.
+                keep = new_t >= next_t - keep_us
                 new_t, new_v = new_t[keep], new_v[keep]
             times = np.concatenate([times, new_t])
             values = np.concatenate([values, new_v])
@@ -70,13 +125,8 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
         out = []
         if last_t >= next_t:
             instants = np.arange(next_t, last_t + step, step, dtype=np.int64)
-            idx = np.searchsorted(times, instants, side="right") - 1
-            has = idx >= 0
-            vals = np.full(len(instants), np.nan)
-            vals[has] = values[idx[has]]
-            fresh = np.zeros(len(instants), dtype=bool)
-            fresh[has] = times[idx[has]] > instants[has] - lookback
-            breach = fresh & condition(np.where(fresh, vals, 0.0))
+            vals, valid = expr_at(times, values, instants)
+            breach = valid & condition(np.where(valid, vals, 0.0))
             b_t, b_v = instants[breach], vals[breach]
             if len(b_t):
                 prev = np.concatenate([[last_breach if last_breach is not None else -step * 2],
@@ -93,7 +143,7 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
                 out.append(pd.DataFrame({"series_key": series_key, "t_us": b_t,
                                          "value": b_v, "run_us": runs}))
             next_t = int(last_t + step)
-            keep = times > next_t - lookback
+            keep = times >= next_t - keep_us
             times, values = times[keep], values[keep]
 
         if len(times) == 0:
@@ -106,14 +156,19 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
     return evaluate
 
 
-def lag_alert_stream(samples: DataFrame, threshold: float = 1000.0, hold_s: int = 120,
-                     severity: str = "critical", metric: str = "kafka_consumergroup_lag_sum",
-                     lookback_s: int = ts.LOOKBACK_S) -> DataFrame:
-    """Streaming consumer-lag alert: breaching instants with run start,
-    pending/firing state and severity."""
-    prepared = ts.select_series(ts.prepare_samples(samples), metric)
-    timed = prepared.withWatermark("ts", f"{lookback_s} seconds")
-    fn = run_evaluator(lambda v: v > threshold, lookback_s=lookback_s)
+def alert_stream(samples: DataFrame, metric: str, op: str, threshold: float, hold_s: int,
+                 severity: str, expression: str = "value", range_s: int = 60,
+                 scale: float = 1.0, equal: dict[str, str] | None = None,
+                 delay_s: int = ts.LOOKBACK_S) -> DataFrame:
+    """An alert rule over a sample stream: breaching instants with run
+    start, pending/firing state and severity.  Instants are evaluated once
+    the watermark (latest sample minus ``delay_s``) has passed them."""
+    prepared = ts.select_series(ts.prepare_samples(samples), metric, equal=equal)
+    timed = prepared.withWatermark("ts", f"{delay_s} seconds")
+    compare = {">": np.greater, ">=": np.greater_equal, "<": np.less, "<=": np.less_equal,
+               "==": np.equal, "!=": np.not_equal}[op]
+    fn = run_evaluator(lambda v: compare(v, threshold), expression=expression,
+                       range_s=range_s, scale=scale)
     runs = (timed.select("group_key", "ts_us", "value", "ts").groupBy("group_key")
             .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
@@ -124,11 +179,24 @@ def lag_alert_stream(samples: DataFrame, threshold: float = 1000.0, hold_s: int
                        F.lit(severity).alias("severity"))
 
 
-def start_lag_alerts(samples: DataFrame, path: str, checkpoint: str,
-                     trigger: str | None = "15 seconds", available_now: bool = False) -> StreamingQuery:
-    """Write lag alert rows to ``path`` as they are decided."""
-    writer = (lag_alert_stream(samples).writeStream.format("parquet").outputMode("append")
+def start_alerts(alerts: DataFrame, path: str, checkpoint: str,
+                 trigger: str | None = "15 seconds", available_now: bool = False) -> StreamingQuery:
+    """Write alert rows to ``path`` as they are decided."""
+    writer = (alerts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=trigger)
     return writer.start(path)
+
+
+def lag_alert_stream(samples: DataFrame, threshold: float = 1000.0, hold_s: int = 120,
+                     severity: str = "critical", metric: str = "kafka_consumergroup_lag_sum",
+                     lookback_s: int = ts.LOOKBACK_S) -> DataFrame:
+    """Streaming consumer-lag alert: lag value above the threshold."""
+    return alert_stream(samples, metric, ">", threshold, hold_s, severity, delay_s=lookback_s)
+
+
+def start_lag_alerts(samples: DataFrame, path: str, checkpoint: str,
+                     trigger: str | None = "15 seconds", available_now: bool = False) -> StreamingQuery:
+    """Write lag alert rows to ``path`` as they are decided."""
+    return start_alerts(lag_alert_stream(samples), path, checkpoint, trigger, available_now)

@@ -45,6 +45,11 @@ def sf001(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     # The odd tables sit beside the scale folders.

@@ -117,3 +117,14 @@ def test_runs_across_small_chunks(spark, seed):
     got = {r.t_us // ts.US: (int(r.run_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.state)
            for r in states.collect()}
     assert got == _simple_runs(seconds, 120)
+
+
+ALERTS = ["alert_consumer_lag", "alert_extreme_move", "alert_silent_feed", "alert_container_cpu",
+          "alert_container_memory"]
+
+
+@pytest.mark.parametrize("name", ALERTS)
+def test_alerts_at_larger_scale(spark, sf01, name):
+    df = getattr(mon, name)(spark, sf01)
+    assert df.where("state = 'firing'").count() > 0
+    assert_matches_sql(df, sf01, getattr(mon, name.upper() + "_SQL"))

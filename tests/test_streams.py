@@ -13,7 +13,8 @@ from marketlake.sources import history
 from support import assert_matches_sql, assert_same_rows, rows_of
 
 SQL_CASES = ["stream_normalize_frames", "stream_sliding_price_stats", "stream_sliding_rsi",
-             "stream_symbol_counters", "stream_consumer_lag_alert"]
+             "stream_symbol_counters", "stream_consumer_lag_alert", "stream_extreme_move_alert",
+             "stream_silent_feed_alert", "stream_container_cpu_alert"]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -151,3 +152,15 @@ def test_lag_alert_restart_adds_nothing(spark, sf001, scratch):
     first = streams.stream_consumer_lag_alert(spark, sf001, out_dir=scratch).count()
     again = streams.stream_consumer_lag_alert(spark, sf001, out_dir=scratch).count()
     assert first == again > 0
+
+
+ALERT_STREAMS = ["stream_consumer_lag_alert", "stream_extreme_move_alert",
+                 "stream_silent_feed_alert", "stream_container_cpu_alert"]
+
+
+@pytest.mark.parametrize("name", ALERT_STREAMS)
+def test_alert_streams_at_larger_scale(spark, sf01, name):
+    # At this scale every rule both fires and stays pending somewhere.
+    df = getattr(streams, name)(spark, sf01)
+    assert df.where("state = 'firing'").count() > 0
+    assert_matches_sql(df, sf01, getattr(streams, name.upper() + "_SQL"))
