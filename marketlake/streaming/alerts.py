@@ -1,11 +1,14 @@
 """Alert rules on sample streams, with run state kept per series.
 
+A rule's expression is a series' latest value within the lookback, or its
+reset-aware increase or rate over a trailing range; the rule breaches where
+the expression passes a threshold, and fires once it has held long enough.
 An instant T is evaluated once the watermark (latest sample time minus the
-lookback) has passed it, because no sample that could still change the
-value at T can arrive after that.  Each series keeps only the samples still
-inside the lookback of its next instant and the open run (its start and last
-breaching instant), so state stays bounded however long the stream runs.
-The evaluation of a batch of instants is vectorised with numpy.
+allowed delay) has passed it, because no sample that could still change the
+expression at T is expected after that.  Each series keeps only the samples
+still inside the lookback or range of its next instant and the open run (its
+start and last breaching instant), so state stays bounded however long the
+stream runs.  The evaluation of a batch of instants is vectorised with numpy.
 """
 
 from __future__ import annotations
