@@ -157,6 +157,21 @@ def stream_container_cpu_alert(spark: SparkSession, folder: str, out_dir: str |
                         hold_s=300, severity="warning", expression="rate", range_s=60,
                         scale=100.0, equal={_mon.PROJECT_LABEL: _mon.PROJECT})
 
+
+def stream_container_memory_alert(spark: SparkSession, folder: str, out_dir: str | None = None,
+                                  available_now: bool = True) -> DataFrame:
+    """Warning when a project container's memory use stays above 90% of its
+    limit for three minutes, evaluated on a sample stream; an unset (zero)
+    limit never fires."""
+    root = _root(spark, "container-memory-stream", out_dir)
+    samples = streams.read_table_stream(spark, folder, "metric_samples", METRIC_SAMPLE)
+    rule = alerts.ratio_alert_stream(samples, "container_memory_usage_bytes",
+                                     "container_spec_memory_limit_bytes", ">", 0.9, 180,
+                                     "warning", numerator_equal={_mon.PROJECT_LABEL: _mon.PROJECT})
+    alerts.start_alerts(rule, f"{root}/alerts", f"{root}/checkpoint",
+                        available_now=available_now).awaitTermination()
+    return spark.read.parquet(f"{root}/alerts")
+
 # DuckDB statements of the final results.
 
 STREAM_NORMALIZE_FRAMES_SQL = _feed.NORMALIZE_TICK_FRAMES_SQL
@@ -207,3 +222,9 @@ STREAM_CONTAINER_CPU_ALERT_SQL = _stream_cut(
     _mon.ALERT_CONTAINER_CPU_SQL,
     "metric = 'container_cpu_usage_seconds_total' AND coalesce(CAST(labels::JSON AS "
     f"MAP(VARCHAR, VARCHAR))['{_mon.PROJECT_LABEL}'], '') = '{_mon.PROJECT}'")
+
+STREAM_CONTAINER_MEMORY_ALERT_SQL = _stream_cut(
+    _mon.ALERT_CONTAINER_MEMORY_SQL,
+    "((metric = 'container_memory_usage_bytes' AND coalesce(CAST(labels::JSON AS "
+    f"MAP(VARCHAR, VARCHAR))['{_mon.PROJECT_LABEL}'], '') = '{_mon.PROJECT}') "
+    "OR metric = 'container_spec_memory_limit_bytes')")

@@ -132,16 +132,7 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
             breach = valid & condition(np.where(valid, vals, 0.0))
             b_t, b_v = instants[breach], vals[breach]
             if len(b_t):
-                prev = np.concatenate([[last_breach if last_breach is not None else -step * 2],
-                                       b_t[:-1]])
-                starts = (b_t - prev) != step
-                run_id = np.cumsum(starts)
-                first_of_run = b_t[starts]
-                if not starts[0]:
-                    first_of_run = np.concatenate([[run_start], first_of_run])
-                    runs = first_of_run[run_id]
-                else:
-                    runs = first_of_run[run_id - 1]
+                runs = _runs(b_t, last_breach, run_start, step)
                 run_start, last_breach = int(runs[-1]), int(b_t[-1])
                 out.append(pd.DataFrame({"series_key": series_key, "t_us": b_t,
                                          "value": b_v, "run_us": runs}))
@@ -159,6 +150,124 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
     return evaluate
 
 
+RATIO_STATE_SCHEMA = ("num_ts array<bigint>, num_val array<double>, den_ts array<bigint>, "
+                      "den_val array<double>, next_t bigint, run_start bigint, "
+                      "last_breach bigint")
+
+
+def _runs(b_t: np.ndarray, last_breach, run_start, step: int) -> np.ndarray:
+    """Run start of each breaching instant, continuing an open run."""
+    prev = np.concatenate([[last_breach if last_breach is not None else -step * 2], b_t[:-1]])
+    starts = (b_t - prev) != step
+    run_id = np.cumsum(starts)
+    first_of_run = b_t[starts]
+    if not starts[0]:
+        return np.concatenate([[run_start], first_of_run])[run_id]
+    return first_of_run[run_id - 1]
+
+
+def ratio_evaluator(condition: Callable[[np.ndarray], np.ndarray], numerator: str,
+                    lookback_s: int = ts.LOOKBACK_S, step_s: int = ts.STEP_S):
+    """State function for a rule on numerator / denominator of two series
+    with identical labels (rows of metric ``numerator`` and of any other
+    metric).  Both latest values must lie within the lookback; a zero
+    denominator gives no value and never breaches."""
+    step = step_s * ts.US
+    lookback = lookback_s * ts.US
+
+    def merge(t, v, new_t, new_v, next_t):
+        if next_t is not None:
+            keep = new_t > next_t - lookback
+            new_t, new_v = new_t[keep], new_v[keep]
+        t, first = np.unique(np.concatenate([t, new_t]), return_index=True)
+        return t, np.concatenate([v, new_v])[first]
+
+    def evaluate(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+        (series_key,) = key
+        if state.exists:
+            n_t, n_v, d_t, d_v, next_t, run_start, last_breach = state.get
+            n_t, d_t = np.asarray(n_t or [], np.int64), np.asarray(d_t or [], np.int64)
+            n_v, d_v = np.asarray(n_v or [], np.float64), np.asarray(d_v or [], np.float64)
+        else:
+            n_t = d_t = np.empty(0, np.int64)
+            n_v = d_v = np.empty(0, np.float64)
+            next_t = run_start = last_breach = None
+        new = [b for b in batches if len(b)]
+        if new:
+            df = pd.concat(new)
+            is_num = (df["metric"] == numerator).to_numpy()
+            t_all = df["ts_us"].to_numpy(np.int64)
+            v_all = df["value"].to_numpy(np.float64)
+            n_t, n_v = merge(n_t, n_v, t_all[is_num], v_all[is_num], next_t)
+            d_t, d_v = merge(d_t, d_v, t_all[~is_num], v_all[~is_num], next_t)
+        if next_t is None:
+            if len(n_t) + len(d_t) == 0:
+                return
+            first = min(int(x[0]) for x in (n_t, d_t) if len(x))
+            next_t = int(-(-first // step) * step)
+
+        watermark = state.getCurrentWatermarkMs() * 1000
+        last_t = (watermark // step) * step
+        out = []
+        if last_t >= next_t:
+            instants = np.arange(next_t, last_t + step, step, dtype=np.int64)
+            num, has_num = _latest_within(n_t, n_v, instants, lookback)
+            den, has_den = _latest_within(d_t, d_v, instants, lookback)
+            valid = has_num & has_den & (den != 0)
+            vals = np.where(valid, num / np.where(valid, den, 1.0), np.nan)
+            breach = valid & condition(np.where(valid, vals, 0.0))
+            b_t, b_v = instants[breach], vals[breach]
+            if len(b_t):
+                runs = _runs(b_t, last_breach, run_start, step)
+                run_start, last_breach = int(runs[-1]), int(b_t[-1])
+                out.append(pd.DataFrame({"series_key": series_key, "t_us": b_t,
+                                         "value": b_v, "run_us": runs}))
+            next_t = int(last_t + step)
+            n_keep, d_keep = n_t > next_t - lookback, d_t > next_t - lookback
+            n_t, n_v, d_t, d_v = n_t[n_keep], n_v[n_keep], d_t[d_keep], d_v[d_keep]
+
+        if len(n_t) + len(d_t) == 0:
+            state.remove()
+        else:
+            state.update((n_t.tolist(), n_v.tolist(), d_t.tolist(), d_v.tolist(), next_t,
+                          run_start, last_breach))
+            state.setTimeoutTimestamp(max(next_t // 1000 - 1, state.getCurrentWatermarkMs() + 1))
+        yield from out
+
+    return evaluate
+
+
+def ratio_alert_stream(samples: DataFrame, numerator: str, denominator: str, op: str,
+                       threshold: float, hold_s: int, severity: str,
+                       numerator_equal: dict[str, str] | None = None,
+                       delay_s: int = ts.LOOKBACK_S) -> DataFrame:
+    """An alert rule on numerator / denominator of series with identical
+    labels over a sample stream (for example memory use over its limit)."""
+    prepared = ts.prepare_samples(samples)
+    num = ts.select_series(prepared, numerator, equal=numerator_equal)
+    den = ts.select_series(prepared, denominator)
+    both = num.unionByName(den).withWatermark("ts", f"{delay_s} seconds")
+    compare = _COMPARE[op]
+    fn = ratio_evaluator(lambda v: compare(v, threshold), numerator)
+    runs = (both.select("group_key", "metric", "ts_us", "value", "ts").groupBy("group_key")
+            .applyInPandasWithState(fn, OUTPUT_SCHEMA, RATIO_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+    return _with_states(runs, hold_s, severity)
+
+
+_COMPARE = {">": np.greater, ">=": np.greater_equal, "<": np.less, "<=": np.less_equal,
+            "==": np.equal, "!=": np.not_equal}
+
+
+def _with_states(runs: DataFrame, hold_s: int, severity: str) -> DataFrame:
+    state = F.when(F.col("t_us") - F.col("run_us") >= F.lit(hold_s * ts.US), F.lit("firing")) \
+        .otherwise(F.lit("pending"))
+    return runs.select("series_key", F.timestamp_micros("t_us").alias("eval_ts"), "value",
+                       F.timestamp_micros("run_us").alias("run_start"), state.alias("state"),
+                       F.lit(severity).alias("severity"))
+
+
 def alert_stream(samples: DataFrame, metric: str, op: str, threshold: float, hold_s: int,
                  severity: str, expression: str = "value", range_s: int = 60,
                  scale: float = 1.0, equal: dict[str, str] | None = None,
@@ -168,18 +277,13 @@ def alert_stream(samples: DataFrame, metric: str, op: str, threshold: float, hol
     the watermark (latest sample minus ``delay_s``) has passed them."""
     prepared = ts.select_series(ts.prepare_samples(samples), metric, equal=equal)
     timed = prepared.withWatermark("ts", f"{delay_s} seconds")
-    compare = {">": np.greater, ">=": np.greater_equal, "<": np.less, "<=": np.less_equal,
-               "==": np.equal, "!=": np.not_equal}[op]
+    compare = _COMPARE[op]
     fn = run_evaluator(lambda v: compare(v, threshold), expression=expression,
                        range_s=range_s, scale=scale)
     runs = (timed.select("group_key", "ts_us", "value", "ts").groupBy("group_key")
             .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
-    state = F.when(F.col("t_us") - F.col("run_us") >= F.lit(hold_s * ts.US), F.lit("firing")) \
-        .otherwise(F.lit("pending"))
-    return runs.select("series_key", F.timestamp_micros("t_us").alias("eval_ts"), "value",
-                       F.timestamp_micros("run_us").alias("run_start"), state.alias("state"),
-                       F.lit(severity).alias("severity"))
+    return _with_states(runs, hold_s, severity)
 
 
 def start_alerts(alerts: DataFrame, path: str, checkpoint: str,

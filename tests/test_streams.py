@@ -14,7 +14,8 @@ from support import assert_matches_sql, assert_same_rows, rows_of
 
 SQL_CASES = ["stream_normalize_frames", "stream_sliding_price_stats", "stream_sliding_rsi",
              "stream_symbol_counters", "stream_consumer_lag_alert", "stream_extreme_move_alert",
-             "stream_silent_feed_alert", "stream_container_cpu_alert"]
+             "stream_silent_feed_alert", "stream_container_cpu_alert",
+             "stream_container_memory_alert"]
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -155,7 +156,8 @@ def test_lag_alert_restart_adds_nothing(spark, sf001, scratch):
 
 
 ALERT_STREAMS = ["stream_consumer_lag_alert", "stream_extreme_move_alert",
-                 "stream_silent_feed_alert", "stream_container_cpu_alert"]
+                 "stream_silent_feed_alert", "stream_container_cpu_alert",
+                 "stream_container_memory_alert"]
 
 
 @pytest.mark.parametrize("name", ALERT_STREAMS)
