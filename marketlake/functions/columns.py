@@ -24,9 +24,19 @@ def event_time(ms: str | Column = "event_ms") -> Column:
     return F.timestamp_millis(col(ms))
 
 
+_DAY_MS = 86_400_000
+_HOUR_MS = 3_600_000
+
+
 def utc_date(ms: str | Column = "event_ms") -> Column:
-    """UTC date of an epoch-millisecond time; the session must be on UTC."""
-    return F.to_date(event_time(ms))
+    """UTC date of an epoch-millisecond time, by integer arithmetic, so it
+    does not depend on the session time zone."""
+    return F.date_from_unix_date(F.floor(col(ms) / F.lit(_DAY_MS)).cast("int"))
+
+
+def utc_hour(ms: str | Column = "event_ms") -> Column:
+    """UTC hour 0-23 of an epoch-millisecond time, whatever the session zone."""
+    return F.pmod(F.floor(col(ms) / F.lit(_HOUR_MS)), F.lit(24)).cast("int")
 
 
 def bar_time(ms: str | Column = "open_ms") -> Column:

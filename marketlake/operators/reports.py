@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import (
     EXTREME_MOVE_PCT, bar_time, event_time, extreme_candidate, finite,
-    is_extreme, move_direction, shown_symbol, utc_date)
+    is_extreme, move_direction, shown_symbol, utc_date, utc_hour)
 
 
 def enrich_ticks(ticks: DataFrame, threshold: float = EXTREME_MOVE_PCT) -> DataFrame:
@@ -100,7 +100,7 @@ def hourly_change(ticks: DataFrame, ordered: bool = False) -> DataFrame:
     ignoring null and NaN changes.  ``ordered`` sorts by symbol, date, hour."""
     c = finite("change_pct")
     out = (_daily_keys(ticks)
-           .withColumn("hour", F.hour(event_time("event_ms")))
+           .withColumn("hour", utc_hour("event_ms"))
            .groupBy("symbol", "trade_date", "hour")
            .agg(F.avg(c).alias("change_mean"),
                 F.max(F.abs(c)).alias("change_max_abs")))

@@ -92,3 +92,17 @@ def test_top_k_plans(spark, sf001, name):
     df = getattr(market, name)(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_reports_do_not_depend_on_session_zone(spark, sf001):
+    from marketlake.operators import reports
+    from support import rows_of
+    ticks = spark.read.parquet(f"{sf001}/ticks.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = rows_of([tuple(r) for r in reports.hourly_change(ticks).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    utc = rows_of([tuple(r) for r in reports.hourly_change(ticks).collect()])
+    assert sorted(tokyo, key=str) == sorted(utc, key=str)
