@@ -39,14 +39,38 @@ def utc_hour(ms: str | Column = "event_ms") -> Column:
     return F.pmod(F.floor(col(ms) / F.lit(_HOUR_MS)), F.lit(24)).cast("int")
 
 
+def _floor_div(x: Column, d: int) -> Column:
+    # Exact integer floor division of a long (pmod is exact on longs).
+    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
+
+
+def _two(x: Column) -> Column:
+    return F.lpad(x.cast("string"), 2, "0")
+
+
+def _utc_text(us: Column, sep: str) -> Column:
+    """UTC ``yyyy-MM-dd<sep>HH:mm:ss`` of epoch microseconds, computed from
+    the integer so that it does not depend on the session time zone."""
+    seconds = _floor_div(us, 1_000_000)
+    day = _floor_div(seconds, 86_400)
+    clock = F.pmod(seconds, F.lit(86_400))
+    return F.concat(F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd"),
+                    F.lit(sep), _two(_floor_div(clock, 3600)), F.lit(":"),
+                    _two(_floor_div(F.pmod(clock, F.lit(3600)), 60)), F.lit(":"),
+                    _two(F.pmod(clock, F.lit(60))))
+
+
 def bar_time(ms: str | Column = "open_ms") -> Column:
     """Epoch milliseconds as UTC text ``yyyy-MM-dd HH:mm:ss``, cut to the second."""
-    return F.date_format(event_time(ms), "yyyy-MM-dd HH:mm:ss")
+    return _utc_text(col(ms) * F.lit(1000), " ")
 
 
 def iso_utc(ts: str | Column) -> Column:
-    """A timestamp as ISO text with microseconds and an explicit +00:00."""
-    return F.date_format(col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    """A timestamp as UTC ISO text with microseconds and an explicit +00:00."""
+    us = F.unix_micros(col(ts))
+    return F.concat(_utc_text(us, "T"), F.lit("."),
+                    F.lpad(F.pmod(us, F.lit(1_000_000)).cast("string"), 6, "0"),
+                    F.lit("+00:00"))
 
 
 def is_pump(change: str | Column = "change_pct",

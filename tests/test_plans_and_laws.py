@@ -106,3 +106,24 @@ def test_reports_do_not_depend_on_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", zone)
     utc = rows_of([tuple(r) for r in reports.hourly_change(ticks).collect()])
     assert sorted(tokyo, key=str) == sorted(utc, key=str)
+
+
+def test_text_times_do_not_depend_on_session_zone(spark, odd):
+    from marketlake.plans import feed
+    from support import rows_of
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    jobs = [market.busiest_candles, market.candle_sma20, feed.normalize_tick_frames]
+    utc = [sorted(rows_of([tuple(r) for r in job(spark, odd).collect()]), key=str) for job in jobs]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # Read without the session being reset to UTC by the table readers.
+        from marketlake.operators import feed as feed_ops
+        from marketlake.operators import reports
+        candles = spark.read.parquet(f"{odd}/candles.parquet")
+        frames = spark.read.parquet(f"{odd}/feed_frames.parquet")
+        here = [reports.busiest_candles(candles),
+                feed_ops.normalize_tick_frames(frames)]
+        got = [sorted(rows_of([tuple(r) for r in df.collect()]), key=str) for df in here]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got[0] == utc[0] and got[1] == utc[2]
