@@ -127,3 +127,17 @@ def test_text_times_do_not_depend_on_session_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got[0] == utc[0] and got[1] == utc[2]
+
+
+def test_command_line_lists_every_job():
+    from marketlake.__main__ import jobs
+    names = set(jobs())
+    assert {"daily_symbol_summary", "alert_consumer_lag", "stream_consumer_lag_alert",
+            "frames_to_history", "panel_host_cpu"} <= names
+    assert len(names) >= 69
+
+
+def test_command_line_writes_a_result(spark, sf001, scratch):
+    from marketlake.__main__ import main
+    main(["tick_counts", sf001, "--out", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
