@@ -39,8 +39,9 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return ts.prepare_samples(tables.metric_samples(spark, folder))
 
 
-def _out(df: DataFrame, key: str = "group_key", extra: Sequence[str] = ()) -> DataFrame:
-    return df.select(*extra, F.col(key).alias("series_key"), "eval_ts", "value")
+def _out(df: DataFrame) -> DataFrame:
+    # Panels show each series by its labels without the bucket bound.
+    return df.select(F.col("group_key").alias("series_key"), "eval_ts", "value")
 
 
 def _gauge_panel(spark, folder, metric, scale: float = 1.0, **matchers) -> DataFrame:
