@@ -181,6 +181,7 @@ WHERE lower(trim(t.symbol, ' \t')) IN (SELECT pair FROM watched)
 # Gauges and counters recomputed from the histories and logs.
 
 def latest_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Price gauge: each symbol's price at its latest tick (greatest event time, then seq)."""
     return metrics.latest_price(tables.ticks(spark, folder))
 
 
@@ -195,6 +196,7 @@ LATEST_PRICE_SQL = _LATEST.format(v="price")
 
 
 def latest_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume gauge: each symbol's rolling 24-hour volume at its latest tick."""
     return metrics.latest_volume(tables.ticks(spark, folder))
 
 
@@ -202,6 +204,7 @@ LATEST_VOLUME_SQL = _LATEST.format(v="volume")
 
 
 def tick_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed-records counter: ticks per symbol, repeats counted."""
     return metrics.tick_counts(tables.ticks(spark, folder))
 
 
@@ -209,6 +212,7 @@ TICK_COUNTS_SQL = "SELECT symbol, count(*) AS ticks FROM ticks WHERE symbol IS N
 
 
 def move_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pump and dump counter: flagged ticks per symbol and direction."""
     return metrics.move_counts(tables.ticks(spark, folder))
 
 
@@ -221,6 +225,7 @@ GROUP BY 1, 2
 
 
 def message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered and failed sends per topic and symbol, from the send log."""
     return metrics.message_counts(tables.deliveries(spark, folder))
 
 
@@ -232,6 +237,7 @@ FROM deliveries GROUP BY 1, 2
 
 
 def send_latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative send-latency histogram per topic, with sum and count."""
     return metrics.send_latency_histogram(tables.deliveries(spark, folder))
 
 
@@ -250,6 +256,7 @@ FROM g CROSS JOIN b
 
 
 def batch_duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative duration histogram of non-empty tick micro-batches per run."""
     return metrics.batch_duration_histogram(tables.stream_batches(spark, folder))
 
 
@@ -269,6 +276,7 @@ FROM g CROSS JOIN b
 
 
 def feed_error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed connection errors per connection label (comma-joined pairs)."""
     return metrics.feed_error_counts(tables.feed_errors(spark, folder))
 
 
@@ -278,6 +286,7 @@ SELECT array_to_string(symbols, ',') AS pairs_label, count(*) AS errors FROM fee
 
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Micro-batches run, non-empty batches, rows and last batch id per run."""
     return metrics.batch_counts(tables.stream_batches(spark, folder))
 
 
@@ -289,4 +298,5 @@ FROM stream_batches GROUP BY 1, 2
 
 
 def delivery_latency_p95(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p95 of successful send latency per topic (rank error under 1%)."""
     return metrics.delivery_latency_p95(tables.deliveries(spark, folder))
