@@ -13,10 +13,12 @@ stream runs.  The evaluation of a batch of instants is vectorised with numpy.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlake.operators import timeseries as ts
 
+# The state functions run in Python workers, which may not have this package
+# installed: ship this module's functions by value.  Their globals hold only
+# numbers, numpy and pandas, never other modules of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_US = 1_000_000
+
 STATE_SCHEMA = ("buf_ts array<bigint>, buf_val array<double>, next_t bigint, "
                 "run_start bigint, last_breach bigint")
 OUTPUT_SCHEMA = "series_key string, t_us bigint, value double, run_us bigint"
@@ -57,10 +66,10 @@ def _increase_over(times: np.ndarray, values: np.ndarray, instants: np.ndarray,
     n = hi - lo
     raw = cum[hi - 1] - cum[lo]
     t_first, t_last, v_first = times[lo], times[hi - 1], values[lo]
-    span = (t_last - t_first) / ts.US
+    span = (t_last - t_first) / _US
     gap = span / (n - 1)
-    head = (t_first - (t - range_us)) / ts.US
-    tail = (t - t_last) / ts.US
+    head = (t_first - (t - range_us)) / _US
+    tail = (t - t_last) / _US
     capped = (raw > 0) & (v_first >= 0)
     head = np.where(capped, np.minimum(head, span * v_first / np.where(raw > 0, raw, 1.0)), head)
     head = np.where(head >= 1.1 * gap, gap / 2, head)

@@ -166,3 +166,23 @@ def test_alert_streams_at_larger_scale(spark, sf01, name):
     df = getattr(streams, name)(spark, sf01)
     assert df.where("state = 'firing'").count() > 0
     assert_matches_sql(df, sf01, getattr(streams, name.upper() + "_SQL"))
+
+
+def test_state_functions_load_without_the_package(scratch):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from marketlake.streaming import alerts
+    fns = [alerts.run_evaluator(lambda v: v > 1.0, expression="increase", range_s=60),
+           alerts.ratio_evaluator(lambda v: v > 0.9, "usage")]
+    path = f"{scratch}/fns.pkl"
+    with open(path, "wb") as f:
+        cloudpickle.dump(fns, f)
+    # A worker without the package on its path must still load them.
+    code = ("import pickle, sys; sys.path = [p for p in sys.path if 'repo' not in p]; "
+            f"fns = pickle.load(open({path!r}, 'rb')); print(len(fns))")
+    out = subprocess.run([sys.executable, "-c", code], cwd="/", capture_output=True, text=True)
+    assert out.returncode == 0, out.stderr
+    assert out.stdout.strip() == "2"
