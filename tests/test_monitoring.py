@@ -128,3 +128,11 @@ def test_alerts_at_larger_scale(spark, sf01, name):
     df = getattr(mon, name)(spark, sf01)
     assert df.where("state = 'firing'").count() > 0
     assert_matches_sql(df, sf01, getattr(mon, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", ALERTS)
+def test_alert_summaries(spark, sf01, name):
+    df = getattr(mon, name)(spark, sf01, with_summary=True)
+    rows = df.limit(20).collect()
+    assert rows and all(r.summary and "{" not in r.summary for r in rows)
+    assert df.count() == getattr(mon, name)(spark, sf01).count()
