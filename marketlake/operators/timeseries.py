@@ -93,12 +93,24 @@ def select_series(samples: DataFrame, metrics: Sequence[str] | str,
 
 def grid_bounds(selected: DataFrame, step_s: int = STEP_S) -> tuple[Column, Column]:
     """First and last evaluation instant (epoch microseconds): the multiples
-    of the step from the earliest to the latest selected sample.  Both come
-    from one scalar subquery, so the samples are scanned once for them."""
+    of the step from the earliest to the latest selected sample.
+
+    The two numbers come from one small aggregate run before the job, so the
+    job plan holds them as literals: no repeated subquery, and time filters
+    built from them can reach the Parquet scan.  No samples give an empty
+    grid.
+    """
     step = step_s * US
-    span = selected.select(F.struct(F.min("ts_us").alias("lo"),
-                                    F.max("ts_us").alias("hi"))).scalar()
-    return ceil_to_step(span["lo"], step), floor_to_step(span["hi"], step)
+    lo, hi = selected.agg(F.min("ts_us"), F.max("ts_us")).first()
+    if lo is None:
+        return F.lit(0).cast("long"), F.lit(-1).cast("long")
+    return F.lit(-(-lo // step) * step).cast("long"), F.lit(hi // step * step).cast("long")
+
+
+def _since(t_us: Column) -> Column:
+    """Samples strictly after ``t_us`` (a literal), written on the stored
+    timestamp so that Parquet can skip older row groups."""
+    return F.col("ts") > F.timestamp_micros(t_us)
 
 
 def floor_to_step(t_us: Column, step_us: int) -> Column:
@@ -150,20 +162,21 @@ def instant_values(selected: DataFrame, keys: Sequence[str] = SERIES,
     """
     if bounds is None:
         bounds = grid_bounds(selected, step_s)
-    else:
-        # Instants start at bounds[0]: older samples cannot be the latest in
-        # any lookback.
-        selected = selected.where(F.col("ts_us") > bounds[0] - F.lit(lookback_s * US))
+    # Instants start at bounds[0]: older samples cannot be the latest in any
+    # lookback.
+    selected = selected.where(_since(bounds[0] - F.lit(lookback_s * US)))
     return _sample_series(selected, keys, bounds, lookback_s, step_s)
 
 
 def latest_values(selected: DataFrame, keys: Sequence[str] = SERIES,
                   lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Value of each series at T_end, the latest selected sample time: its
-    latest sample within the lookback.  Only samples inside the lookback are
-    aggregated, so a long history is not reduced for one instant."""
-    t_end = selected.select(F.max("ts_us")).scalar()
-    recent = selected.where(F.col("ts_us") > t_end - F.lit(lookback_s * US))
+    latest sample within the lookback.  T_end is found first; only samples
+    inside its lookback are read and aggregated, so a long history is not
+    reduced for one instant."""
+    last = selected.agg(F.max("ts_us")).first()[0]
+    t_end = F.lit(last if last is not None else 0).cast("long")
+    recent = selected.where(_since(t_end - F.lit(lookback_s * US)))
     latest = (recent.groupBy(*keys)
               .agg(F.max_by("value", "ts_us").alias("value"), F.max("ts_us").alias("ts_us")))
     return (latest.withColumn("t_us", t_end)
@@ -174,7 +187,8 @@ def latest_values(selected: DataFrame, keys: Sequence[str] = SERIES,
 # ---------------------------------------------------------------------------
 # Counter increases and rates.
 
-def with_previous(selected: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def with_previous(selected: DataFrame, keys: Sequence[str] = SERIES,
+                  keep_hour: bool = False) -> DataFrame:
     """Add the previous sample of the same series (prev_us, prev_value) when
     it lies within the last hour, which covers every range used here, and
     drop repeated copies of a sample.
@@ -195,7 +209,7 @@ def with_previous(selected: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
             .withColumn("prev_us", F.lag("ts_us").over(w))
             .withColumn("prev_value", F.lag("value").over(w))
             .where(~F.col("_carry") & ~F.coalesce(F.col("prev_us") == F.col("ts_us"), F.lit(False)))
-            .drop("_carry", "_hour"))
+            .drop("_carry", *([] if keep_hour else ["_hour"])))
 
 
 def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SERIES,
@@ -210,28 +224,44 @@ def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SE
     spacing (half of it beyond 1.1 spacings), and the start is not
     extrapolated below a zero counter.
 
-    Each sample is offered to the r / step instants whose range holds it, and
-    everything is summed in one partial aggregate per (series, T).
+    Samples are first summarised per 15-second slot (count, first and last
+    sample, sum of the deltas inside the slot, and the first sample's delta
+    and predecessor time).  That grouping refines the (series, hour)
+    partitions of the previous-sample window, so it needs no shuffle.  Each
+    slot is then offered to the r / step instants whose range holds it, and
+    the slots are combined in one partial aggregate per (series, T): a
+    slot's inner deltas always count, its first delta only when the
+    predecessor lies in range.
     Returns ``keys + [t_us, eval_ts, n, raw, increase, rate]``.
     """
     step = step_s * US
     r = range_s * US
     bounds = bounds or grid_bounds(selected, step_s)
-    s = with_previous(selected, keys)
+    s = with_previous(selected, keys, keep_hour=True)
     delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")) \
         .otherwise(F.col("value") - F.col("prev_value"))
-    first_t = F.expr(f"ts_us div {step}") * F.lit(step)
-    offered = (s.withColumn("_delta", delta)
-               .select(*keys, "ts_us", "value", "prev_us", "_delta",
-                       F.explode(F.sequence(F.lit(1), F.lit(range_s // step_s))).alias("_j"))
-               .withColumn("t_us", first_t + F.col("_j").cast("long") * F.lit(step))
+    slot = F.expr(f"ts_us div {step}") * F.lit(step)
+    slots = (s.withColumn("_delta", delta).withColumn("_slot", slot)
+             .groupBy(*keys, "_hour", "_slot")
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.min("ts_us").alias("_t_first"), F.max("ts_us").alias("_t_last"),
+                  F.min_by("value", "ts_us").alias("_v_first"),
+                  F.sum(F.when(F.col("prev_us") >= F.col("_slot"), F.col("_delta")))
+                  .alias("_inner"),
+                  F.min_by("_delta", "ts_us").alias("_first_delta"),
+                  F.min_by("prev_us", "ts_us").alias("_first_prev")))
+    offered = (slots.select("*", F.explode(F.sequence(F.lit(1), F.lit(range_s // step_s)))
+                            .alias("_j"))
+               .withColumn("t_us", F.col("_slot") + F.col("_j").cast("long") * F.lit(step))
                .where(_in_grid(bounds)))
-    in_range = F.col("prev_us") >= F.col("t_us") - F.lit(r)
+    first_in_range = F.col("_first_prev") >= F.col("t_us") - F.lit(r)
     agg = (offered.groupBy(*keys, "t_us")
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.min("ts_us").alias("t_first"), F.max("ts_us").alias("t_last"),
-                F.min_by("value", "ts_us").alias("v_first"),
-                F.coalesce(F.sum(F.when(in_range, F.col("_delta"))), F.lit(0.0)).alias("raw"))
+           .agg(F.sum("_n").alias("n"),
+                F.min("_t_first").alias("t_first"), F.max("_t_last").alias("t_last"),
+                F.min_by("_v_first", "_t_first").alias("v_first"),
+                (F.coalesce(F.sum("_inner"), F.lit(0.0))
+                 + F.coalesce(F.sum(F.when(first_in_range, F.col("_first_delta"))), F.lit(0.0)))
+                .alias("raw"))
            .where(F.col("n") >= F.lit(2)))
     span = (F.col("t_last") - F.col("t_first")) / F.lit(float(US))
     gap = span / (F.col("n") - F.lit(1))

@@ -107,9 +107,12 @@ def panel_price_trend(spark: SparkSession, folder: str,
     """Price of the chosen pairs over the last 30 minutes."""
     sel = ts.select_series(_samples(spark, folder), "market_precio_actual").where(
         ts.label("par").isin(list(pairs)))
-    t_end = sel.select(F.max("ts_us")).scalar()
-    start = t_end - F.lit(minutes * 60 * ts.US)
-    bounds = (ts.ceil_to_step(start, STEP_US), ts.floor_to_step(t_end, STEP_US))
+    last = sel.agg(F.max("ts_us")).first()[0]
+    if last is None:
+        return _out(ts.instant_values(sel, keys=["metric", "group_key"]))
+    start = last - minutes * 60 * ts.US
+    bounds = (F.lit(-(-start // STEP_US) * STEP_US).cast("long"),
+              F.lit(last // STEP_US * STEP_US).cast("long"))
     return _out(ts.instant_values(sel, keys=["metric", "group_key"], bounds=bounds))
 
 

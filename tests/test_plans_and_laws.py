@@ -141,3 +141,9 @@ def test_command_line_writes_a_result(spark, sf001, scratch):
     from marketlake.__main__ import main
     main(["tick_counts", sf001, "--out", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_trend_time_filter_reaches_the_scan(spark, sf001):
+    plan = monitoring.panel_price_trend(spark, sf001)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "GreaterThan(ts," in plan and "Subquery" not in plan
