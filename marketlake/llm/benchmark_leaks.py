@@ -28,7 +28,7 @@ EDIT_SHARE = 0.2
 TARGET_RECALL = 0.995
 #: Items under this many words occur by chance and are not searched.
 LEAST_WORDS = 8
-SAMPLES, STEPS = 3, 6
+SAMPLES, STEPS = 6, 6
 #: Items looked up in one pass over the corpus; more items take more passes.
 ITEMS_A_PASS = 20_000
 HEAD_BITS = 20
@@ -128,6 +128,8 @@ def leaks_in(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> list[tupl
         slack = int(len(words) * EDIT_SHARE)
         low = max(int(offsets[row]), start - slack)
         high = min(int(offsets[row + 1]), start + len(words) + slack)
+        if np.isin(words, hashes[low:high]).sum() < len(words) - slack:
+            continue  # every word that is missing costs an edit
         edits, a, b = nearest_passage(words, hashes[low:high])
         if edits <= slack:
             best.setdefault((row, item), []).append((edits, low + a - int(offsets[row]), b - a))
