@@ -21,17 +21,25 @@ def col(c: str | Column) -> Column:
 
 def event_time(ms: str | Column = "event_ms") -> Column:
     """Epoch milliseconds as a timestamp (exact, unlike a division)."""
-    return F.timestamp_millis(col(ms))
+    return F.timestamp_millis(in_range(ms))
 
 
 _DAY_MS = 86_400_000
 _HOUR_MS = 3_600_000
+# The last millisecond of year 9999, the latest time that Spark formats.
+_LAST_MS = 253_402_300_799_999
+
+
+def in_range(ms: str | Column) -> Column:
+    """The time, or null if it is more than 8,000 years from 1970: one absurd
+    time would otherwise overflow and stop the whole job."""
+    return F.when(F.abs(F.greatest(col(ms), F.lit(-_LAST_MS - 1))) <= F.lit(_LAST_MS), col(ms))
 
 
 def utc_date(ms: str | Column = "event_ms") -> Column:
     """UTC date of an epoch-millisecond time, by integer arithmetic, so it
     does not depend on the session time zone."""
-    return F.date_from_unix_date(F.floor(col(ms) / F.lit(_DAY_MS)).cast("int"))
+    return F.date_from_unix_date(F.floor(in_range(ms) / F.lit(_DAY_MS)).cast("int"))
 
 
 def utc_hour(ms: str | Column = "event_ms") -> Column:

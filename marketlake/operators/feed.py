@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import iso_utc
-from marketlake.operators.joins import broadcast_if_small
 from marketlake.schemas import CANDLE_RECORD, KLINE_TOPIC, TICK_RECORD, TICKER_TOPIC
 
 TICKER_EVENT = "24hrMiniTicker"
@@ -30,6 +29,9 @@ TICKER_NUMBERS = [("c", "price"), ("o", "open"), ("h", "high"), ("l", "low"),
 KLINE_NUMBERS = [("o", "open"), ("h", "high"), ("l", "low"), ("c", "close"), ("v", "volume")]
 KLINE_INTEGERS = [("t", "open_ms"), ("T", "close_ms"), ("n", "trade_count")]
 
+# Numbers as the venue writes them, quoted or bare.
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 REASON_INVALID_JSON = "invalid_json"
 REASON_BAD_NUMBER = "bad_number"
 REASON_BAD_TIME = "bad_time"
@@ -44,12 +46,18 @@ def _present(path: str) -> Column:
     return _node(path).isNotNull()
 
 
+def _decimal(path: str, kind: str) -> Column:
+    # A cast alone would also take true, "NaN", "Infinity" and "1.5d".
+    text = F.try_variant_get(F.col("_ev"), path, "string")
+    return F.when(text.rlike(DECIMAL), F.try_variant_get(F.col("_ev"), path, kind))
+
+
 def _number(path: str) -> Column:
-    return F.try_variant_get(F.col("_ev"), path, "double")
+    return _decimal(path, "double")
 
 
 def _integer(path: str) -> Column:
-    return F.try_variant_get(F.col("_ev"), path, "bigint")
+    return _decimal(path, "bigint")
 
 
 def _bad_number(path: str) -> Column:
@@ -285,9 +293,9 @@ def watched_pairs(watchlist: DataFrame, list_name: str = "default") -> DataFrame
 def select_symbols(rows: DataFrame, watchlist: DataFrame, list_name: str = "default") -> DataFrame:
     """Rows whose symbol, trimmed and ignoring case, is on the watchlist.
 
-    The pair list is configuration and small; it is broadcast after a size
-    check, so the rows are filtered in place without a shuffle.
+    Spark broadcasts the pair list while it is small, so the rows are then
+    filtered in place without a shuffle.
     """
-    pairs = broadcast_if_small(watched_pairs(watchlist, list_name))
-    key = F.lower(F.regexp_replace(F.col("symbol"), r"^[ \t]+|[ \t]+$", ""))
+    pairs = watched_pairs(watchlist, list_name)
+    key = F.lower(F.btrim("symbol", F.lit(" \t")))
     return (rows.join(pairs, key == F.col("_pair"), "left_semi"))

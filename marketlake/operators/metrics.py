@@ -10,8 +10,9 @@ series.  Each is one shuffle on its group key after a partial aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import EXTREME_MOVE_PCT, is_dump, is_pump
@@ -25,21 +26,18 @@ DEFAULT_BOUNDS = ["0.005", "0.01", "0.025", "0.05", "0.075", "0.1", "0.25", "0.5
                   "0.75", "1", "2.5", "5", "7.5", "10", "+Inf"]
 
 
-def _latest(value_cols: Sequence[str]) -> list:
-    # The latest row is the greatest (event_ms, seq); a null event_ms sorts
-    # below every value inside the struct ordering.
-    order = F.struct("event_ms", "seq")
-    picked = F.max_by(F.struct(*value_cols, "event_ms", "seq"), order)
-    return [picked.alias("latest")]
+def arrival_order() -> Column:
+    """(event_ms, seq) as one number, nulls first: a plain number keeps the
+    aggregation hashed, where a struct would make Spark sort all rows."""
+    least = F.lit(-(1 << 63))
+    time = F.coalesce("event_ms", least).cast("decimal(19,0)")
+    return (time * F.lit(Decimal(10 ** 19)) + F.coalesce("seq", least)).cast("decimal(38,0)")
 
 
 def latest_value(ticks: DataFrame, value: str) -> DataFrame:
     """Per symbol, ``value`` of the latest tick and the row's (event_ms, seq)."""
-    return (ticks.where(F.col("symbol").isNotNull())
-            .groupBy("symbol").agg(*_latest([value]))
-            .select("symbol", F.col(f"latest.{value}").alias(value),
-                    F.col("latest.event_ms").alias("event_ms"),
-                    F.col("latest.seq").alias("seq")))
+    return (ticks.where(F.col("symbol").isNotNull()).groupBy("symbol")
+            .agg(*(F.max_by(c, arrival_order()).alias(c) for c in (value, "event_ms", "seq"))))
 
 
 def latest_price(ticks: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ sample of the preceding hour carried in.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,15 +137,16 @@ def _as_eval(df: DataFrame) -> DataFrame:
 
 def _sample_series(selected: DataFrame, keys: Sequence[str],
                    bounds: tuple[Column, Column], lookback_s: int, step_s: int) -> DataFrame:
-    step = step_s * US
-    n = lookback_s // step_s
-    slot = F.expr(f"(ts_us + {step - 1}) div {step}") * F.lit(step)
+    step, unit = step_s * US, math.gcd(step_s, lookback_s) * US
+    n = lookback_s // step_s + 1
+    slot = F.expr(f"(ts_us + {unit - 1}) div {unit}") * F.lit(unit)
     slots = (selected.withColumn("slot_us", slot)
              .groupBy(*keys, "slot_us")
              .agg(F.max_by("value", "ts_us").alias("value"), F.max("ts_us").alias("ts_us")))
     offered = (slots.select(*keys, "slot_us", "value", "ts_us",
                             F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j"))
-               .withColumn("t_us", F.col("slot_us") + F.col("_j").cast("long") * F.lit(step))
+               .withColumn("t_us", ceil_to_step(F.col("slot_us"), step) + F.col("_j").cast("long") * F.lit(step))
+               .where(F.col("t_us") <= F.col("slot_us") + F.lit(lookback_s * US - unit))
                .where(_in_grid(bounds)))
     return _as_eval(offered.groupBy(*keys, "t_us").agg(F.max_by("value", "ts_us").alias("value")))
 
@@ -188,17 +190,16 @@ def latest_values(selected: DataFrame, keys: Sequence[str] = SERIES,
 # Counter increases and rates.
 
 def with_previous(selected: DataFrame, keys: Sequence[str] = SERIES,
-                  keep_hour: bool = False) -> DataFrame:
+                  keep_hour: bool = False, chunk_us: int = _HOUR_US) -> DataFrame:
     """Add the previous sample of the same series (prev_us, prev_value) when
-    it lies within the last hour, which covers every range used here, and
-    drop repeated copies of a sample.
+    it lies at most ``chunk_us`` back, and drop repeated copies of a sample.
 
-    Partitions are (series, hour), so no task holds more than an hour of one
-    series.  The last sample of the preceding hour is carried in as an extra
-    row so the first sample of each hour still finds its predecessor.  A row
+    Partitions are (series, chunk), so no task holds more than a chunk of one
+    series.  The last sample of the preceding chunk is carried in as an extra
+    row so the first sample of each chunk still finds its predecessor.  A row
     whose predecessor has the same time is a copy and is dropped.
     """
-    hour = F.floor(F.col("ts_us") / F.lit(_HOUR_US)).cast("long")
+    hour = F.floor(F.col("ts_us") / F.lit(chunk_us)).cast("long")
     rows = selected.select(*keys, "ts_us", "value", hour.alias("_hour"), F.lit(False).alias("_carry"))
     carry = (rows.groupBy(*keys, "_hour")
              .agg(F.max("ts_us").alias("ts_us"), F.max_by("value", "ts_us").alias("value"))
@@ -224,7 +225,7 @@ def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SE
     spacing (half of it beyond 1.1 spacings), and the start is not
     extrapolated below a zero counter.
 
-    Samples are first summarised per 15-second slot (count, first and last
+    Samples are first summarised per slot of 15 seconds or less (count, first and last
     sample, sum of the deltas inside the slot, and the first sample's delta
     and predecessor time).  That grouping refines the (series, hour)
     partitions of the previous-sample window, so it needs no shuffle.  Each
@@ -237,10 +238,13 @@ def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SE
     step = step_s * US
     r = range_s * US
     bounds = bounds or grid_bounds(selected, step_s)
-    s = with_previous(selected, keys, keep_hour=True)
+    # Slots fill both the range and the step; chunks are at least a range long.
+    unit = math.gcd(step_s, range_s) * US
+    chunk = -(-max(_HOUR_US, r) // step) * step
+    s = with_previous(selected, keys, keep_hour=True, chunk_us=chunk)
     delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")) \
         .otherwise(F.col("value") - F.col("prev_value"))
-    slot = F.expr(f"ts_us div {step}") * F.lit(step)
+    slot = F.expr(f"ts_us div {unit}") * F.lit(unit)
     slots = (s.withColumn("_delta", delta).withColumn("_slot", slot)
              .groupBy(*keys, "_hour", "_slot")
              .agg(F.count(F.lit(1)).alias("_n"),
@@ -250,9 +254,10 @@ def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SE
                   .alias("_inner"),
                   F.min_by("_delta", "ts_us").alias("_first_delta"),
                   F.min_by("prev_us", "ts_us").alias("_first_prev")))
-    offered = (slots.select("*", F.explode(F.sequence(F.lit(1), F.lit(range_s // step_s)))
-                            .alias("_j"))
-               .withColumn("t_us", F.col("_slot") + F.col("_j").cast("long") * F.lit(step))
+    offered = (slots.select("*", F.explode(F.sequence(F.lit(0), F.lit(range_s // step_s))).alias("_j"))
+               .withColumn("t_us", ceil_to_step(F.col("_slot") + F.lit(unit), step)
+                           + F.col("_j").cast("long") * F.lit(step))
+               .where(F.col("t_us") <= F.col("_slot") + F.lit(r))
                .where(_in_grid(bounds)))
     first_in_range = F.col("_first_prev") >= F.col("t_us") - F.lit(r)
     agg = (offered.groupBy(*keys, "t_us")

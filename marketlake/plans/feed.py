@@ -23,9 +23,13 @@ def normalize_candle_frames(spark: SparkSession, folder: str) -> DataFrame:
     return feed.normalize_candle_frames(tables.feed_frames(spark, folder))
 
 
-def reject_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Frames that cannot become ticks or candles, with the reason."""
-    return feed.reject_frames(tables.feed_frames(spark, folder))
+def reject_frames(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the frames that cannot become ticks or candles, with the reason,
+    and return them as stored."""
+    rejected = feed.reject_frames(tables.feed_frames(spark, folder))
+    path = out_dir or new_output_dir(spark, "rejected-frames")
+    rejected.write.mode("append").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def _store_records(spark: SparkSession, records: DataFrame, root: str,
@@ -37,7 +41,7 @@ def _store_records(spark: SparkSession, records: DataFrame, root: str,
     if servers:
         streams.write_records(records, servers)
     records.write.mode("append").partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select("topic", "key", "value")
+    return spark.read.schema(records.schema).parquet(path).select("topic", "key", "value")
 
 
 def publish_records(spark: SparkSession, folder: str, out_dir: str | None = None,

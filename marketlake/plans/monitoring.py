@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import timeseries as ts
+from marketlake.session import new_output_dir
 from marketlake.sources import tables
 
 STEP_US = ts.STEP_S * ts.US
@@ -224,12 +225,14 @@ def _alert(expr: DataFrame, condition: tuple[str, float], hold_s: int, severity:
            summary: str, prepared: DataFrame, with_summary: bool) -> DataFrame:
     breaches = ts.threshold_series(expr, *condition)
     states = ts.alert_states(breaches, hold_s, keys=["group_key"])
-    if not with_summary:
-        return states.withColumn("severity", F.lit(severity)).select(
-            F.col("group_key").alias("series_key"), *ALERT_COLUMNS[1:])
     labels = ts.series_labels(prepared, keys=["group_key"])
     annotated = ts.annotate(states.join(labels, ["group_key"], "left"), severity, summary)
-    return annotated.select(F.col("group_key").alias("series_key"), *ALERT_COLUMNS[1:], "summary")
+    annotated = annotated.select(F.col("group_key").alias("series_key"), *ALERT_COLUMNS[1:], "summary")
+    # The annotated alerts are what a notifier picks up; reports need no text.
+    path = new_output_dir(prepared.sparkSession, "alerts")
+    annotated.write.parquet(path)
+    stored = prepared.sparkSession.read.schema(annotated.schema).parquet(path)
+    return stored if with_summary else stored.drop("summary")
 
 
 def alert_consumer_lag(spark: SparkSession, folder: str, with_summary: bool = False) -> DataFrame:
@@ -246,7 +249,7 @@ def alert_extreme_move(spark: SparkSession, folder: str, with_summary: bool = Fa
     inc = ts.counter_increase(sel, 300, keys=["metric", "group_key"]).withColumn(
         "value", F.col("increase"))
     return _alert(inc, (">", 0), 0, "warning",
-                  "Extreme {tipo} move detected on {par}", sel, with_summary)
+                  "{par}: {value} new {tipo} alerts in the last five minutes", sel, with_summary)
 
 
 def alert_silent_feed(spark: SparkSession, folder: str, with_summary: bool = False) -> DataFrame:
@@ -256,7 +259,7 @@ def alert_silent_feed(spark: SparkSession, folder: str, with_summary: bool = Fal
     inc = ts.counter_increase(sel, 120, keys=["metric", "group_key"]).withColumn(
         "value", F.col("increase"))
     return _alert(inc, ("==", 0), 120, "critical",
-                  "No messages sent for {par} on {topic} in two minutes", sel, with_summary)
+                  "{topic}: {value} messages about {par} in the last two minutes", sel, with_summary)
 
 
 def alert_container_cpu(spark: SparkSession, folder: str, project: str = PROJECT,
@@ -282,7 +285,7 @@ def alert_container_memory(spark: SparkSession, folder: str, project: str = PROJ
     lim = ts.instant_values(limit, keys=["metric", "group_key"], bounds=bounds)
     ratio = ts.series_ratio(u, lim, keys=["group_key"])
     return _alert(ratio, (">", 0.9), 180, "warning",
-                  "Container {name} uses over 90% of its memory limit", usage, with_summary)
+                  "{name}: memory use is {value} of the limit", usage, with_summary)
 
 
 # ---------------------------------------------------------------------------

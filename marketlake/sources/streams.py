@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlake.sources.tables import table_path
+
 
 def read_record_stream(spark: SparkSession, servers: str, topics: Sequence[str],
                        starting_offsets: str = "latest") -> DataFrame:
@@ -38,7 +40,15 @@ def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       schema: T.StructType) -> DataFrame:
-    """Stream the stored table ``name`` of ``folder`` as it is written."""
+    """Stream the stored table ``name`` of ``folder`` as it is written.
+
+    A table is a folder of part files, which is streamed itself, or one file,
+    which is picked by its name: a stream cannot start on a file's own path.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return read_file_stream(spark, table_path(folder, name), schema)
     return read_file_stream(spark, folder, schema, file_glob=f"{name}.parquet")
 
 

@@ -149,7 +149,8 @@ def run_evaluator(condition: Callable[[np.ndarray], np.ndarray],
             keep = times >= next_t - keep_us
             times, values = times[keep], values[keep]
 
-        if len(times) == 0:
+        # An open run outlives its samples: a late one may still carry it on.
+        if len(times) == 0 and last_breach != next_t - step:
             state.remove()
         else:
             state.update((times.tolist(), values.tolist(), next_t, run_start, last_breach))
@@ -236,7 +237,7 @@ def ratio_evaluator(condition: Callable[[np.ndarray], np.ndarray], numerator: st
             n_keep, d_keep = n_t > next_t - lookback, d_t > next_t - lookback
             n_t, n_v, d_t, d_v = n_t[n_keep], n_v[n_keep], d_t[d_keep], d_v[d_keep]
 
-        if len(n_t) + len(d_t) == 0:
+        if len(n_t) + len(d_t) == 0 and last_breach != next_t - step:
             state.remove()
         else:
             state.update((n_t.tolist(), n_v.tolist(), d_t.tolist(), d_v.tolist(), next_t,

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.columns import is_dump, is_pump
 from marketlake.operators import feed, indicators, reports
-from marketlake.schemas import HISTORY_PARTITIONS
+from marketlake.operators.metrics import arrival_order
+from marketlake.schemas import FRAME, HISTORY_PARTITIONS
 
 # Trigger intervals of the live queries.
 TICK_TRIGGER = "10 seconds"
@@ -82,22 +83,19 @@ def run_together(spark: SparkSession, queries: Sequence[StreamingQuery],
 
     A failure stops the others and is raised.  With ``one_shot`` (queries
     triggered to process the available input and end), each query is left
-    to finish its own input instead of being cut short.
+    to finish its own input instead of being cut short.  Other streams of the
+    session are neither waited for nor stopped.
     """
-    spark.streams.resetTerminated()
     try:
-        spark.streams.awaitAnyTermination()
-    except Exception:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
+        for q in queries:
+            if one_shot or not q.isActive:
+                q.awaitTermination()  # raises what the query failed with
+    finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        raise
-    for q in queries:
-        if one_shot:
-            q.awaitTermination()
-        elif q.isActive:
-            q.stop()
-    spark.streams.resetTerminated()
 
 
 # ---------------------------------------------------------------------------
@@ -118,7 +116,9 @@ def start_frame_normalizer(frames: DataFrame, path: str, checkpoint: str,
 def read_normalized(spark: SparkSession, path: str, output: str) -> DataFrame:
     """One output ('ticks', 'candles' or 'rejected') of the frame normaliser;
     the partition filter reads only its folder."""
-    return feed.routed_output(spark.read.parquet(path), output)
+    # Named columns, so that a stream without a single frame reads as empty.
+    empty = feed.routed_rows(feed.classify_frames(spark.createDataFrame([], FRAME)))
+    return feed.routed_output(spark.read.schema(empty.schema).parquet(path), output)
 
 
 # ---------------------------------------------------------------------------
@@ -127,14 +127,13 @@ def read_normalized(spark: SparkSession, path: str, output: str) -> DataFrame:
 def symbol_counters(ticks: DataFrame) -> DataFrame:
     """Latest price and volume, ticks processed and pump/dump counts per
     symbol.  A streaming aggregate: state is one row per symbol."""
-    latest = F.max_by(F.struct("price", "volume"), F.struct("event_ms", "seq"))
+    newest = arrival_order()
     return (ticks.where(F.col("symbol").isNotNull()).groupBy("symbol")
-            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("tick_count"),
+            .agg(F.max_by("price", newest).alias("latest_price"),
+                 F.max_by("volume", newest).alias("latest_volume"), F.count(F.lit(1)).alias("tick_count"),
                  F.count_if(is_pump("change_pct")).alias("pump_count"),
                  F.count_if(is_dump("change_pct")).alias("dump_count"))
-            .select("symbol", F.col("latest.price").alias("latest_price"),
-                    F.col("latest.volume").alias("latest_volume"),
-                    "tick_count", "pump_count", "dump_count"))
+            .select("symbol", "latest_price", "latest_volume", "tick_count", "pump_count", "dump_count"))
 
 
 def start_symbol_counters(ticks: DataFrame, out_dir: str, checkpoint: str,

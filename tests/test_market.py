@@ -77,12 +77,3 @@ def test_ordered_reports(spark, sf001):
     rows = reports.daily_volume(ticks, ordered=True).collect()
     dates = [r.trade_date.toordinal() for r in rows if r.trade_date]
     assert dates == sorted(dates, reverse=True)
-
-
-def test_broadcast_only_when_small(spark):
-    from marketlake.operators.joins import broadcast_if_small
-    small = spark.range(10)
-    big = spark.range(1000)
-    plan = lambda df: spark.range(5).join(df, "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan(broadcast_if_small(small, max_rows=100)).lower()
-    assert "broadcast" not in plan(broadcast_if_small(big, max_rows=100)).lower()

@@ -186,3 +186,35 @@ def test_state_functions_load_without_the_package(scratch):
     out = subprocess.run([sys.executable, "-c", code], cwd="/", capture_output=True, text=True)
     assert out.returncode == 0, out.stderr
     assert out.stdout.strip() == "2"
+
+
+def test_table_of_part_files_streams_whole(spark, sf001, scratch):
+    from marketlake.schemas import TICK
+    from marketlake.sources import streams as sources
+    from marketlake.sources import tables
+    tables.ticks(spark, sf001).repartition(3).write.parquet(f"{scratch}/in/ticks.parquet")
+    stream = sources.read_table_stream(spark, f"{scratch}/in", "ticks", TICK)
+    (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/check")
+     .trigger(availableNow=True).start(f"{scratch}/out").awaitTermination())
+    assert spark.read.parquet(f"{scratch}/out").count() == tables.ticks(spark, sf001).count() > 0
+
+
+def test_run_together_watches_only_its_own_queries(spark, sf001, scratch):
+    import threading
+
+    from marketlake.schemas import TOPIC_RECORD
+    from marketlake.sources import streams as sources
+    from marketlake.streaming import jobs
+    records = sources.read_table_stream(spark, sf001, "topic_records", TOPIC_RECORD)
+    own = jobs.start_tick_ingest(records, f"{scratch}/t", f"{scratch}/ct", trigger="1 second")
+    stopped = jobs.start_candle_ingest(records, f"{scratch}/c", f"{scratch}/cc", trigger="1 second")
+    other = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    threading.Timer(2.0, other.stop).start()
+    threading.Timer(6.0, stopped.stop).start()
+    seen = []
+    threading.Timer(4.0, lambda: seen.append(own.isActive and stopped.isActive)).start()
+    jobs.run_together(spark, [own, stopped])
+    assert seen == [True] and not own.isActive
+    again = jobs.start_tick_ingest(records, f"{scratch}/t", f"{scratch}/ct", trigger="1 second")
+    jobs.run_together(spark, [stopped, again])  # one had stopped before the call
+    assert not again.isActive

@@ -85,7 +85,7 @@ def _brute_values(rows, lookback_s=300):
 
 
 @pytest.mark.parametrize("seed", [7, 8])
-@pytest.mark.parametrize("range_s", [60, 300])
+@pytest.mark.parametrize("range_s", [60, 100, 300, 10_800])
 def test_increase_matches_definition(spark, seed, range_s):
     rows = _made_up_series(seed)
     got = {(r.labels_key, r.t_us): (r.raw, r.increase)
