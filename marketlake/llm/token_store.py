@@ -146,8 +146,9 @@ class WordEncoder:
             new = list(chunks)
         stems, words = {}, set()
         for chunk in new:
-            stem = chunk.rstrip(".,")
-            if stem and stem.lower().isalpha() and unicodedata.is_normalized("NFC", stem):
+            # The model lower-cases letter by letter, which for a last sigma Python does not.
+            stem = chunk.rstrip(".,").lower()
+            if stem.isalpha() and "Σ" not in chunk and unicodedata.is_normalized("NFC", chunk):
                 stems[chunk] = stem
                 words.add(stem)
             elif chunk:
