@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.words import MULTIPLIER, mix, text_bytes, text_slices
-from marketlake.session import new_output_dir
 from marketlake.sources.tables import read_table
 
 LENGTH, SEED = 50, 16
@@ -217,9 +216,9 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in text_slices(whole, "text"):
             rows = []
-            for doc_id, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
+            for doc_id, text, key, spans in zip(*(c.to_pylist() for c in batch.columns)):
                 data, at, count, kept = (text or "").encode(), 0, 0, []
-                for span in sorted((s["begin"], s["end"]) for s in spans or ()):
+                for span in sorted((s["begin"], s["end"]) for s in spans or () if s["text_key"] == key):
                     if span[0] > at or not count:
                         count += 1
                         kept.append(data[at:span[0]])
@@ -236,20 +235,18 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     n_spans, kept_sha256``.  Null texts are empty, documents without id come
     last, and rows with one id never count as earlier than each other.
     """
-    spark = documents.sparkSession
     documents = documents.select("doc_id", "text").withColumns(
         {"owner": F.coalesce("doc_id", F.lit(LAST_ID)), "text_key": F.xxhash64("text")})
-    path = new_output_dir(spark, "repeated-text")
-    documents.select("doc_id", "text").mapInArrow(_keys, "key long, owner long").distinct().write.parquet(f"{path}/keys")
-    keys = spark.read.schema("key long, owner long").parquet(f"{path}/keys")
+    # Keys and texts are dealt out once each; both uses of either share that exchange.
+    keys = documents.select("doc_id", "text").mapInArrow(_keys, "key long, owner long").repartition("key")
     shared = keys.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high")
-    wanted = keys.join(shared.select("key"), "key").groupBy("owner").agg(F.collect_list("key").alias("keys"))
+    wanted = keys.join(shared.select("key"), "key").groupBy("owner").agg(F.collect_set("key").alias("keys"))
     fragments = documents.join(wanted, "owner").select("doc_id", "text", "text_key", "keys").mapInArrow(
         _fragments, "key long, owner long, text_key long, start long, fragment binary")
     spans = (fragments.repartition("key").sortWithinPartitions("key")
              .mapInArrow(_covered, "owner long, text_key long, begin long, end long")
-             .groupBy("owner", "text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
-    return (documents.join(spans, ["owner", "text_key"], "left").select("doc_id", "text", "spans")
+             .groupBy("owner").agg(F.collect_list(F.struct("text_key", "begin", "end")).alias("spans")))
+    return (documents.join(spans, "owner", "left").select("doc_id", "text", "text_key", "spans")
             .mapInArrow(_strip, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 
