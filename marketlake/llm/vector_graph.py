@@ -26,6 +26,8 @@ DEGREE, BUILD_BEAM, QUERY_BEAM = 32, 64, 256
 #: A candidate is dropped if a kept neighbour is nearer to it by this factor.
 RELAXATION = 1.2
 AT_ONCE = 256
+#: Points that a search expands in one step.
+STRIDE = 4
 NEIGHBOURS = "query_id long, vec_id long, score double"
 
 
@@ -58,20 +60,28 @@ class Graph:
         fresh = np.zeros((count, beam), bool)
         places[:, 0], fresh[:, 0] = self.start, True
         far[:, 0] = ((targets - self.points[self.start]) ** 2).sum(1)
-        seen = np.zeros((count, len(self.points)), bool)
-        seen[:, self.start] = True
+        seen = np.zeros((count, len(self.points)), np.int16)
+        seen[:, self.start] = 1
+        slots = np.arange(1, STRIDE * DEGREE + 1, dtype=np.int16)
+        live = rows
         while True:
-            ahead = np.where(fresh, far, np.inf)
-            best = ahead.argmin(1)
-            live = np.flatnonzero(np.isfinite(ahead[rows, best]))
+            ahead = np.where(fresh[live], far[live], np.inf)
+            best = np.argpartition(ahead, STRIDE - 1, 1)[:, :STRIDE]
+            open_ = np.isfinite(np.take_along_axis(ahead, best, 1))
+            going = open_.any(1)
+            live, best, open_ = live[going], best[going], open_[going]
             if not len(live):
                 return places, far
-            fresh[live, best[live]] = False
-            new = self.edges[places[live, best[live]]]
-            usable = (new >= 0) & ~seen[live[:, None], new]
-            seen[live[:, None], np.where(usable, new, self.start)] = True
-            gap = ((self.points[new] - targets[live, None]) ** 2).sum(2)
-            gap[~usable] = np.inf
+            fresh[live[:, None], best] = False
+            new = np.where(open_[:, :, None], self.edges[places[live[:, None], best]], -1).reshape(len(live), -1)
+            usable = (new >= 0) & (seen[live[:, None], new] == 0)
+            # Two expanded points may share a neighbour: the last slot to sign for it keeps it.
+            seen[live[:, None], np.where(usable, new, self.start)] = slots
+            usable &= seen[live[:, None], new] == slots
+            row, slot = np.nonzero(usable)
+            between = self.points[new[row, slot]] - targets[live[row]]
+            gap = np.full(new.shape, np.inf, np.float32)
+            gap[row, slot] = np.einsum("ij,ij->i", between, between)
             joined = np.hstack([far[live], gap])
             pick = np.argpartition(joined, beam - 1, 1)[:, :beam]
             far[live] = np.take_along_axis(joined, pick, 1)
