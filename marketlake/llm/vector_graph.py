@@ -26,8 +26,8 @@ DEGREE, BUILD_BEAM, QUERY_BEAM = 32, 64, 256
 #: A candidate is dropped if a kept neighbour is nearer to it by this factor.
 RELAXATION = 1.2
 AT_ONCE = 256
-#: Points that a search expands in one step.
-STRIDE = 4
+#: A search expands one in this many points of its beam in each step.
+STEP_SHARE = 16
 NEIGHBOURS = "query_id long, vec_id long, score double"
 
 
@@ -62,11 +62,12 @@ class Graph:
         far[:, 0] = ((targets - self.points[self.start]) ** 2).sum(1)
         seen = np.zeros((count, len(self.points)), np.int16)
         seen[:, self.start] = 1
-        slots = np.arange(1, STRIDE * DEGREE + 1, dtype=np.int16)
+        step = beam // STEP_SHARE
+        slots = np.arange(1, step * DEGREE + 1, dtype=np.int16)
         live = rows
         while True:
             ahead = np.where(fresh[live], far[live], np.inf)
-            best = np.argpartition(ahead, STRIDE - 1, 1)[:, :STRIDE]
+            best = np.argpartition(ahead, step - 1, 1)[:, :step]
             open_ = np.isfinite(np.take_along_axis(ahead, best, 1))
             going = open_.any(1)
             live, best, open_ = live[going], best[going], open_[going]
