@@ -11,11 +11,10 @@ Evaluation instants are the multiples of ``step`` (15 s) between the
 earliest and latest selected sample.  Times are handled as epoch
 microseconds (``_us`` columns) so window arithmetic is exact.
 
-Scale: nothing here sorts a whole series in one task.  Lookbacks are
-computed by bucketing samples to the evaluation grid and aggregating
-(partial aggregates absorb hot series); the previous-sample lookup that
-counter increases need runs in (series, hour) partitions with the last
-sample of the preceding hour carried in.
+Scale: nothing here sorts a whole series in one task.  Samples are put in
+order within (series, chunk of time) partitions; the few samples that reach
+from one chunk into the next are dealt to both, so neither lookbacks nor
+previous samples need a join.
 """
 
 from __future__ import annotations
@@ -135,20 +134,16 @@ def _as_eval(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Instant values.
 
-def _sample_series(selected: DataFrame, keys: Sequence[str],
-                   bounds: tuple[Column, Column], lookback_s: int, step_s: int) -> DataFrame:
-    step, unit = step_s * US, math.gcd(step_s, lookback_s) * US
-    n = lookback_s // step_s + 1
-    slot = F.expr(f"(ts_us + {unit - 1}) div {unit}") * F.lit(unit)
-    slots = (selected.withColumn("slot_us", slot)
-             .groupBy(*keys, "slot_us")
-             .agg(F.max_by("value", "ts_us").alias("value"), F.max("ts_us").alias("ts_us")))
-    offered = (slots.select(*keys, "slot_us", "value", "ts_us",
-                            F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j"))
-               .withColumn("t_us", ceil_to_step(F.col("slot_us"), step) + F.col("_j").cast("long") * F.lit(step))
-               .where(F.col("t_us") <= F.col("slot_us") + F.lit(lookback_s * US - unit))
-               .where(_in_grid(bounds)))
-    return _as_eval(offered.groupBy(*keys, "t_us").agg(F.max_by("value", "ts_us").alias("value")))
+def _in_chunks(selected: DataFrame, keys: Sequence[str], chunk_us: int, reach_us: int) -> DataFrame:
+    """Deal samples to chunks of time, ``_from`` being the chunk's start.
+
+    A sample less than ``reach_us`` before a chunk's start is dealt to that
+    chunk too, so each (series, chunk) holds all it needs from before.
+    """
+    first = floor_to_step(F.col("ts_us"), chunk_us)
+    last = floor_to_step(F.col("ts_us") + F.lit(reach_us - 1), chunk_us)
+    return selected.select(*keys, "ts_us", "value",
+                           F.explode(F.sequence(first, last, F.lit(chunk_us).cast("long"))).alias("_from"))
 
 
 def instant_values(selected: DataFrame, keys: Sequence[str] = SERIES,
@@ -157,17 +152,26 @@ def instant_values(selected: DataFrame, keys: Sequence[str] = SERIES,
     """Value of each series at every grid instant T: its latest sample with
     T - lookback < ts <= T; instants without one give no row.
 
-    Two aggregates, no range join: first the latest sample per series and
-    step slot (T - step, T]; then each slot result is offered to the
-    ``lookback / step`` instants it can serve and the latest one wins.
+    A sample serves the instants from its own time until the next sample or
+    the end of its lookback.  Samples are put in order within (series, chunk)
+    partitions, in one shuffle, and each gives only the instants it serves.
     Returns ``keys + [t_us, value, eval_ts]``.
     """
     if bounds is None:
         bounds = grid_bounds(selected, step_s)
+    step, lookback = step_s * US, lookback_s * US
+    chunk = max(_HOUR_US, lookback)
     # Instants start at bounds[0]: older samples cannot be the latest in any
     # lookback.
-    selected = selected.where(_since(bounds[0] - F.lit(lookback_s * US)))
-    return _sample_series(selected, keys, bounds, lookback_s, step_s)
+    dealt = _in_chunks(selected.where(_since(bounds[0] - F.lit(lookback))), keys, chunk, lookback)
+    following = F.lead("ts_us").over(Window.partitionBy(*keys, "_from").orderBy("ts_us"))
+    end = F.least(following, F.col("ts_us") + F.lit(lookback), F.col("_from") + F.lit(chunk), bounds[1] + F.lit(1))
+    served = (dealt.withColumn("_end", end)
+              .withColumn("_first", ceil_to_step(F.greatest("ts_us", "_from", bounds[0]), step))
+              .withColumn("_last", floor_to_step(F.col("_end") - F.lit(1), step))
+              .where(F.col("_first") <= F.col("_last")))
+    instants = F.sequence("_first", "_last", F.lit(step).cast("long"))
+    return _as_eval(served.select(*keys, F.explode(instants).alias("t_us"), "value"))
 
 
 def latest_values(selected: DataFrame, keys: Sequence[str] = SERIES,
@@ -189,28 +193,21 @@ def latest_values(selected: DataFrame, keys: Sequence[str] = SERIES,
 # ---------------------------------------------------------------------------
 # Counter increases and rates.
 
-def with_previous(selected: DataFrame, keys: Sequence[str] = SERIES,
-                  keep_hour: bool = False, chunk_us: int = _HOUR_US) -> DataFrame:
+def with_previous(selected: DataFrame, keys: Sequence[str], reach_us: int,
+                  chunk_us: int = _HOUR_US) -> DataFrame:
     """Add the previous sample of the same series (prev_us, prev_value) when
-    it lies at most ``chunk_us`` back, and drop repeated copies of a sample.
+    it lies less than ``reach_us`` back, and drop repeated copies of a sample.
 
     Partitions are (series, chunk), so no task holds more than a chunk of one
-    series.  The last sample of the preceding chunk is carried in as an extra
-    row so the first sample of each chunk still finds its predecessor.  A row
+    series and what reaches into it.  ``_from`` is the chunk's start.  A row
     whose predecessor has the same time is a copy and is dropped.
     """
-    hour = F.floor(F.col("ts_us") / F.lit(chunk_us)).cast("long")
-    rows = selected.select(*keys, "ts_us", "value", hour.alias("_hour"), F.lit(False).alias("_carry"))
-    carry = (rows.groupBy(*keys, "_hour")
-             .agg(F.max("ts_us").alias("ts_us"), F.max_by("value", "ts_us").alias("value"))
-             .select(*keys, "ts_us", "value", (F.col("_hour") + F.lit(1)).alias("_hour"),
-                     F.lit(True).alias("_carry")))
-    w = Window.partitionBy(*keys, "_hour").orderBy("ts_us", "_carry")
-    return (rows.unionByName(carry)
+    w = Window.partitionBy(*keys, "_from").orderBy("ts_us")
+    return (_in_chunks(selected, keys, chunk_us, reach_us)
             .withColumn("prev_us", F.lag("ts_us").over(w))
             .withColumn("prev_value", F.lag("value").over(w))
-            .where(~F.col("_carry") & ~F.coalesce(F.col("prev_us") == F.col("ts_us"), F.lit(False)))
-            .drop("_carry", *([] if keep_hour else ["_hour"])))
+            .where((F.col("ts_us") >= F.col("_from"))
+                   & ~F.coalesce(F.col("prev_us") == F.col("ts_us"), F.lit(False))))
 
 
 def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SERIES,
@@ -227,7 +224,7 @@ def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SE
 
     Samples are first summarised per slot of 15 seconds or less (count, first and last
     sample, sum of the deltas inside the slot, and the first sample's delta
-    and predecessor time).  That grouping refines the (series, hour)
+    and predecessor time).  That grouping refines the (series, chunk)
     partitions of the previous-sample window, so it needs no shuffle.  Each
     slot is then offered to the r / step instants whose range holds it, and
     the slots are combined in one partial aggregate per (series, T): a
@@ -241,12 +238,13 @@ def counter_increase(selected: DataFrame, range_s: int, keys: Sequence[str] = SE
     # Slots fill both the range and the step; chunks are at least a range long.
     unit = math.gcd(step_s, range_s) * US
     chunk = -(-max(_HOUR_US, r) // step) * step
-    s = with_previous(selected, keys, keep_hour=True, chunk_us=chunk)
+    # The first range begins at bounds[0] - r: older samples are in none.
+    s = with_previous(selected.where(_since(bounds[0] - F.lit(r + 1))), keys, r, chunk)
     delta = F.when(F.col("value") < F.col("prev_value"), F.col("value")) \
         .otherwise(F.col("value") - F.col("prev_value"))
     slot = F.expr(f"ts_us div {unit}") * F.lit(unit)
     slots = (s.withColumn("_delta", delta).withColumn("_slot", slot)
-             .groupBy(*keys, "_hour", "_slot")
+             .groupBy(*keys, "_from", "_slot")
              .agg(F.count(F.lit(1)).alias("_n"),
                   F.min("ts_us").alias("_t_first"), F.max("ts_us").alias("_t_last"),
                   F.min_by("value", "ts_us").alias("_v_first"),

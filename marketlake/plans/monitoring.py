@@ -223,16 +223,21 @@ ALERT_COLUMNS = ["series_key", "eval_ts", "value", "run_start", "state", "severi
 
 def _alert(expr: DataFrame, condition: tuple[str, float], hold_s: int, severity: str,
            summary: str, prepared: DataFrame, with_summary: bool) -> DataFrame:
-    breaches = ts.threshold_series(expr, *condition)
+    path = new_output_dir(prepared.sparkSession, "alerts")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return prepared.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+    # Alert states read the few breaches twice; the samples are worked through once.
+    breaches = stored(ts.threshold_series(expr, *condition).select("group_key", "t_us", "eval_ts", "value"), "breaches")
     states = ts.alert_states(breaches, hold_s, keys=["group_key"])
     labels = ts.series_labels(prepared, keys=["group_key"])
     annotated = ts.annotate(states.join(labels, ["group_key"], "left"), severity, summary)
     annotated = annotated.select(F.col("group_key").alias("series_key"), *ALERT_COLUMNS[1:], "summary")
     # The annotated alerts are what a notifier picks up; reports need no text.
-    path = new_output_dir(prepared.sparkSession, "alerts")
-    annotated.write.parquet(path)
-    stored = prepared.sparkSession.read.schema(annotated.schema).parquet(path)
-    return stored if with_summary else stored.drop("summary")
+    alerts = stored(annotated, "annotated")
+    return alerts if with_summary else alerts.drop("summary")
 
 
 def alert_consumer_lag(spark: SparkSession, folder: str, with_summary: bool = False) -> DataFrame:

@@ -29,6 +29,8 @@ CANDLE_TRIGGER = "30 seconds"
 INDICATOR_DELAY = "1 minute"
 # Completed micro-batches whose checkpoint metadata is kept.
 BATCHES_TO_RETAIN = 5
+# Records of one (symbol, date) that a single task writes at most, per topic partition.
+BLOCK_RECORDS = 100_000
 
 
 def _start(writer, path: str | None, checkpoint: str, trigger: str | None,
@@ -48,8 +50,10 @@ def retain_batches(spark: SparkSession, batches: int = BATCHES_TO_RETAIN) -> Non
 
 def _history_writer(rows: DataFrame):
     # Rows of one micro-batch are grouped by partition folder before writing,
-    # so each trigger adds few files per (symbol, date).
-    return (rows.repartition(*HISTORY_PARTITIONS).writeStream.format("parquet")
+    # so each trigger adds few files per (symbol, date); blocks of the arrival
+    # order spread a busy (symbol, date) over several tasks.
+    block = F.floor(F.col("seq") / F.lit(BLOCK_RECORDS))
+    return (rows.repartition(*HISTORY_PARTITIONS, block).writeStream.format("parquet")
             .outputMode("append").partitionBy(*HISTORY_PARTITIONS))
 
 
