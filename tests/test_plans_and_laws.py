@@ -28,6 +28,17 @@ def test_plans_stay_in_the_jvm(spark, sf001, module, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+@pytest.mark.parametrize("operator", ["instant_values", "counter_increase"])
+def test_samples_are_scanned_once_and_ordered_once(spark, sf001, operator):
+    from marketlake.operators import timeseries as ts
+    samples = ts.prepare_samples(spark.read.parquet(f"{sf001}/metric_samples.parquet"))
+    more = {"range_s": 300} if operator == "counter_increase" else {}
+    plan = getattr(ts, operator)(samples, **more)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    # Growth adds one more shuffle, of what the slots give to each instant.
+    assert plan.count("Exchange hashpartitioning") == 1 + len(more)
+
+
 def test_extreme_filter_reaches_the_scan(spark, sf001):
     plan = market.extreme_move_events(spark, sf001)._jdf.queryExecution() \
         .executedPlan().toString()

@@ -68,7 +68,35 @@ def test_decoded_history_layout(spark, sf001, scratch):
     streams.ingest_tick_stream(spark, sf001, out_dir=scratch)
     df = history.read_tick_history(spark, f"{scratch}/history")
     plan = df.where(F.col("symbol") == "QUVAUSD")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    assert "PartitionFilters: [isnotnull(symbol" in plan
+
+
+def test_restart_takes_new_input_and_splits_a_busy_day(spark, scratch, monkeypatch):
+    import glob
+    import json
+
+    from marketlake.schemas import TOPIC_RECORD
+    from marketlake.sources import streams as sources
+    from marketlake.streaming import jobs
+    monkeypatch.setattr(jobs, "BLOCK_RECORDS", 50)
+
+    def ingest(first, last):  # records of one made-up pair on one day
+        value = json.dumps({"kind": "ticker", "symbol": "AAAUSD", "price": 2.5, "event_ms": 1741000000000})
+        rows = [("market.ticker", 0, i, None, b"AAAUSD", value.encode()) for i in range(first, last)]
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        records = sources.read_file_stream(spark, f"{scratch}/in", TOPIC_RECORD)
+        jobs.start_tick_ingest(records, f"{scratch}/out", f"{scratch}/check", available_now=True).awaitTermination()
+        stored = history.read_tick_history(spark, f"{scratch}/out").collect()
+        assert sorted(r.seq for r in stored) == list(range(last))
+
+    # So few rows would be packed into one task again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest(0, 400)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{scratch}/out/symbol=AAAUSD/trade_date=*/*.parquet")) > 1
+    ingest(400, 500)
 
 
 def test_normalizer_outputs_and_restart(spark, odd, scratch):
