@@ -53,13 +53,19 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(column: pa.Array, ascii_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(64-bit hash of every word, first word of each row plus the total).
 
+    With ``ascii_case`` only A-Z are lower-cased.
+
     Works through the bytes in blocks cut between words, so memory stays near
     the size of the text however long one text is.
     """
-    data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), "")))
+    if ascii_case:
+        data, offsets = text_bytes(column)
+        data = data + np.uint8(32) * ((data >= ord("A")) & (data <= ord("Z")))
+    else:
+        data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(column.cast(pa.large_string()), "")))
     up, down = _powers(BLOCK_BYTES + 1)
     found, places = [], []
     at, total = 0, len(data)
