@@ -27,7 +27,6 @@ TICKER_NUMBERS = [("c", "price"), ("o", "open"), ("h", "high"), ("l", "low"),
                   ("v", "volume"), ("q", "quote_volume"), ("P", "change_pct")]
 # Bar keys of a kline event, read from its "k" object.
 KLINE_NUMBERS = [("o", "open"), ("h", "high"), ("l", "low"), ("c", "close"), ("v", "volume")]
-KLINE_INTEGERS = [("t", "open_ms"), ("T", "close_ms"), ("n", "trade_count")]
 
 # Numbers as the venue writes them, quoted or bare.
 DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -92,8 +91,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     event = (F.when(e == F.lit(TICKER_EVENT), F.lit("ticker"))
              .when(e == F.lit(KLINE_EVENT), F.lit("kline")))
     ticker_bad = _any([_bad_number(f"$.{key}") for key, _ in TICKER_NUMBERS])
-    kline_bad = _any([_bad_number(f"$.k.{key}") for key, _ in KLINE_NUMBERS]
-                     + [_bad_integer(f"$.k.{key}") for key, _ in KLINE_INTEGERS])
+    kline_bad = _any([_bad_number(f"$.k.{key}") for key, _ in KLINE_NUMBERS])
     bad_number = (F.when(F.col("event") == "ticker", ticker_bad)
                   .when(F.col("event") == "kline", kline_bad))
     reason = (F.when(~F.col("_object"), F.lit(REASON_INVALID_JSON))
@@ -145,15 +143,20 @@ def _tick_fields(derive_change: bool = False) -> list[tuple[str, Column]]:
             ("seq", F.col("seq"))]
 
 
+def _whole(path: str) -> Column:
+    """An integer that never rejects its frame: anything else gives null."""
+    return F.when(~_bad_integer(path), _integer(path))
+
+
 def _candle_fields() -> list[tuple[str, Column]]:
     zero = F.lit(0.0)
     prices = {name: _defaulted(f"$.k.{key}", zero) for key, name in KLINE_NUMBERS}
     closed = F.when(_present("$.k.x"),
                     F.try_variant_get(F.col("_ev"), "$.k.x", "boolean")).otherwise(F.lit(False))
-    trades = F.when(_present("$.k.n"), _integer("$.k.n")).otherwise(F.lit(0).cast("long"))
+    trades = F.when(_present("$.k.n"), _whole("$.k.n")).otherwise(F.lit(0).cast("long"))
     return [("kind", F.lit("kline")), ("symbol", _symbol()),
             ("bar_interval", F.try_variant_get(F.col("_ev"), "$.k.i", "string")),
-            ("open_ms", _integer("$.k.t")), ("close_ms", _integer("$.k.T")),
+            ("open_ms", _whole("$.k.t")), ("close_ms", _whole("$.k.T")),
             *[(name, prices[name]) for name in ("open", "high", "low", "close", "volume")],
             ("is_closed", closed), ("trade_count", trades),
             ("event_ms", _event_ms()), ("ingested_at", iso_utc("received_at")),

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import (
-    EXTREME_MOVE_PCT, bar_time, event_time, extreme_candidate, finite,
+    EXTREME_MOVE_PCT, bar_time, event_time, extreme_candidate, finite, in_range,
     is_extreme, move_direction, shown_symbol, utc_date, utc_hour)
+from marketlake.operators.metrics import arrival_order
 
 
 def enrich_ticks(ticks: DataFrame, threshold: float = EXTREME_MOVE_PCT) -> DataFrame:
@@ -170,6 +171,30 @@ def closed_candles(candles: DataFrame) -> DataFrame:
     return candles.where(F.col("symbol").isNotNull() & (F.col("is_closed") == F.lit(True)))
 
 
+def final_bars(candles: DataFrame) -> DataFrame:
+    """One row per (symbol, open_ms): the latest closed update of the bar, by
+    event time and then arrival.  Open updates and repeats change nothing."""
+    values = ["open", "high", "low", "close", "volume", "trade_count"]
+    placed = closed_candles(candles).where(F.col("open_ms").isNotNull()).withColumn("_order", arrival_order())
+    return (placed.groupBy("symbol", "open_ms")
+            .agg(*[F.max_by(c, "_order").alias(c) for c in values]))
+
+
+def hourly_candles(candles: DataFrame) -> DataFrame:
+    """Roll final one-minute bars up into one bar per symbol and UTC hour.
+
+    The first and last bars are found by aggregates, not by sorting a symbol,
+    so a busy one is combined within each task first.  Null and NaN values
+    count in ``bars`` alone; missing minutes are not filled.
+    """
+    hour = F.timestamp_millis(in_range(F.col("open_ms") - F.pmod("open_ms", F.lit(3_600_000))))
+    return (final_bars(candles).groupBy("symbol", hour.alias("hour_start"))
+            .agg(F.min_by("open", "open_ms").alias("open"), F.max(finite("high")).alias("high"),
+                 F.min(finite("low")).alias("low"), F.max_by("close", "open_ms").alias("close"),
+                 F.sum(finite("volume")).alias("volume"), F.sum("trade_count").alias("trade_count"),
+                 F.count(F.lit(1)).alias("bars")))
+
+
 def busiest_candles(candles: DataFrame, k: int = 20) -> DataFrame:
     """The k closed candles with the most trades across all symbols, as a
     top-k; ties break by symbol, bar open time and arrival order."""

@@ -71,10 +71,11 @@ def feed_to_topics(spark: SparkSession, folder: str, out_dir: str | None = None,
         routed.unpersist()
 
 
-def frames_to_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def frames_to_history(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      day: str | None = None) -> DataFrame:
     """Frames straight to the enriched, partitioned tick history (no broker
-    hop).  Rejects are quarantined beside the history.  Returns the history
-    as read back."""
+    hop), of all trade dates or only of ``day``.  Rejects are quarantined
+    beside the history.  Returns the history as read back."""
     root = out_dir or new_output_dir(spark, "frames-to-history")
     # Frames are parsed once: the routed rows (typed output columns only, no
     # parsed documents) are kept for the two writes, spilling to disk when
@@ -85,6 +86,8 @@ def frames_to_history(spark: SparkSession, folder: str, out_dir: str | None = No
     try:
         feed.routed_output(routed, "rejected").write.mode("append").parquet(f"{root}/rejected")
         enriched = reports.enrich_ticks(feed.routed_output(routed, "ticks"))
+        if day:
+            enriched = enriched.where(F.col("trade_date") == F.lit(day).cast("date"))
         history.write_history(enriched, f"{root}/ticks")
     finally:
         routed.unpersist()
@@ -131,13 +134,13 @@ def _bad_int(path: str) -> str:
 
 
 _TICKER_CHECK = " OR ".join(_bad_num(f"$.{key}") for key, _ in feed.TICKER_NUMBERS)
-_KLINE_CHECK = " OR ".join([_bad_num(f"$.k.{key}") for key, _ in feed.KLINE_NUMBERS]
-                           + [_bad_int(f"$.k.{key}") for key, _ in feed.KLINE_INTEGERS])
+_KLINE_CHECK = " OR ".join(_bad_num(f"$.k.{key}") for key, _ in feed.KLINE_NUMBERS)
 _CHECKS = (f"CASE WHEN kind = '24hrMiniTicker' THEN {_TICKER_CHECK} "
            f"WHEN kind = 'kline' THEN {_KLINE_CHECK} END")
 _FRAMES_SQL = _FRAMES.replace("{checks}", _CHECKS)
 
 _NUM = "coalesce(TRY_CAST(ev->>'{p}' AS DOUBLE), 0.0)"
+_INT = "CASE WHEN NOT {bad} THEN TRY_CAST(TRY_CAST(ev->>'{p}' AS DOUBLE) AS BIGINT) END"
 _EVENT_MS = ("CASE WHEN json_extract(ev, '$.E') IS NULL THEN epoch_us(received_at) // 1000 "
              "ELSE TRY_CAST(TRY_CAST(ev->>'$.E' AS DOUBLE) AS BIGINT) END")
 _INGESTED = "strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S.%f+00:00')"
@@ -152,12 +155,13 @@ FROM c WHERE kind = '24hrMiniTicker' AND NOT bad_number AND NOT bad_time
 
 NORMALIZE_CANDLE_FRAMES_SQL = _FRAMES_SQL + f"""
 SELECT 'kline' AS kind, {_SYMBOL} AS symbol, ev->>'$.k.i' AS bar_interval,
-       TRY_CAST(TRY_CAST(ev->>'$.k.t' AS DOUBLE) AS BIGINT) AS open_ms,
-       TRY_CAST(TRY_CAST(ev->>'$.k.T' AS DOUBLE) AS BIGINT) AS close_ms,
+       {_INT.format(p='$.k.t', bad=_bad_int('$.k.t'))} AS open_ms,
+       {_INT.format(p='$.k.T', bad=_bad_int('$.k.T'))} AS close_ms,
        {', '.join(_NUM.format(p='$.k.' + key) + ' AS ' + name for key, name in feed.KLINE_NUMBERS)},
        CASE WHEN json_extract(ev, '$.k.x') IS NULL THEN false
             ELSE TRY_CAST(ev->>'$.k.x' AS BOOLEAN) END AS is_closed,
-       coalesce(TRY_CAST(TRY_CAST(ev->>'$.k.n' AS DOUBLE) AS BIGINT), 0) AS trade_count,
+       CASE WHEN json_extract(ev, '$.k.n') IS NULL THEN 0
+            ELSE {_INT.format(p='$.k.n', bad=_bad_int('$.k.n'))} END AS trade_count,
        {_EVENT_MS} AS event_ms, {_INGESTED} AS ingested_at, seq
 FROM c WHERE kind = 'kline' AND NOT bad_number AND NOT bad_time
 """

@@ -3,13 +3,15 @@ them as catalog tables and read chosen partitions."""
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import reports
+from marketlake.plans import feed
+from marketlake.schemas import TICK_HISTORY
 from marketlake.session import new_output_dir
 from marketlake.sources import history, tables
 
@@ -31,14 +33,21 @@ def backfill_candle_history(spark: SparkSession, folder: str,
     return history.read_candle_history(spark, path)
 
 
+def history_database(spark: SparkSession, root: str, name: str | None = None) -> str:
+    """The catalog database of the histories under ``root``, made if absent.
+    Its name follows from the folder, so every run over it finds the same tables."""
+    name = name or f"marketlake_{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/catalog'")
+    return name
+
+
 def register_history_tables(spark: SparkSession, folder: str, out_dir: str | None = None,
                             database: str | None = None) -> DataFrame:
     """Backfill both histories, declare them as external tables (if absent)
     and register their partitions; report rows per partition as the catalog
     sees them."""
     root = out_dir or new_output_dir(spark, "histories")
-    db = database or f"marketlake_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog'")
+    db = history_database(spark, root, database)
     backfill_tick_history(spark, folder, f"{root}/ticks")
     backfill_candle_history(spark, folder, f"{root}/candles")
     history.declare_tick_table(spark, f"{db}.tick_history", f"{root}/ticks")
@@ -61,6 +70,26 @@ def read_history(spark: SparkSession, folder: str, symbols: Sequence[str] = ("QU
                                      first_date, last_date)
 
 
+def repair_day(spark: SparkSession, folder: str, table: str, day: str, out_dir: str) -> None:
+    """Replace what tick history ``table`` holds for one trade date, for all
+    symbols, by the rows of the captured frames.  Symbols without such frames
+    lose the day.  ``out_dir`` must be new; rejected frames are kept there too."""
+    feed.frames_to_history(spark, folder, out_dir, day)
+    history.replace_partitions(spark, table, TICK_HISTORY, f"{out_dir}/ticks", day)
+
+
+def reprocess_day(spark: SparkSession, folder: str, day: str = "2025-03-05",
+                  out_dir: str | None = None) -> DataFrame:
+    """Build the tick history from the stored ticks, then repair one day of it
+    from the frames.  Returns the whole history as read back."""
+    root = out_dir or new_output_dir(spark, "repaired-history")
+    backfill_tick_history(spark, folder, f"{root}/history")
+    table = f"{history_database(spark, root)}.tick_history"
+    history.declare_tick_table(spark, table, f"{root}/history")
+    repair_day(spark, folder, table, day, new_output_dir(spark, "repair"))
+    return spark.table(table).select(*TICK_HISTORY.names)
+
+
 _TICK_HISTORY_COLS = """kind, nullif(symbol, '') AS symbol, price, open, high, low, volume,
        quote_volume, change_pct, event_ms, ingested_at, seq,
        make_timestamp(event_ms * 1000) AS event_time,
@@ -91,3 +120,10 @@ READ_HISTORY_SQL = f"""
 SELECT * FROM (SELECT {_TICK_HISTORY_COLS} FROM ticks WHERE symbol IS NOT NULL)
 WHERE symbol IN ('QUVAUSD') AND trade_date BETWEEN DATE '2025-03-04' AND DATE '2025-03-05'
 """
+
+REPROCESS_DAY_SQL = f"""
+SELECT {_TICK_HISTORY_COLS} FROM ticks
+WHERE symbol IS NOT NULL AND cast(make_timestamp(event_ms * 1000) AS date) IS DISTINCT FROM DATE '2025-03-05'
+UNION ALL
+SELECT * FROM ({feed.FRAMES_TO_HISTORY_SQL}) WHERE trade_date = DATE '2025-03-05'
+"""

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import indicators
+from marketlake.operators import indicators, reports
+from marketlake.operators.asof import with_latest
+from marketlake.session import new_output_dir
 from marketlake.sources import tables
 
 
@@ -38,6 +40,28 @@ def panel_sma(spark: SparkSession, folder: str, pairs: Sequence[str] = ("QUVAUSD
     return stats.select("symbol", "window_end", "sma_5m")
 
 
+def extreme_move_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pump or dump tick with the moving average, volatility and RSI that
+    were known at that moment: those of the symbol's latest windows that had
+    ended by then.  Later ticks and candles never change a row."""
+    path = new_output_dir(spark, "move-context")
+
+    def stored(windows: DataFrame, name: str) -> DataFrame:
+        # Read twice by the join; working them out is the costly part.
+        windows.write.parquet(f"{path}/{name}")
+        return spark.read.schema(windows.schema).parquet(f"{path}/{name}")
+
+    stats = sliding_price_stats(spark, folder).select(
+        "symbol", F.unix_millis("window_end").alias("_end"), "sma_5m", "volatility_5m",
+        F.col("window_end").alias("stats_at"))
+    ended = F.col("window_start") + F.expr("INTERVAL 14 MINUTES")
+    rsi = sliding_rsi(spark, folder).select("symbol", F.unix_millis(ended).alias("_end"), "rsi", ended.alias("rsi_at"))
+    moves = reports.extreme_move_events(tables.ticks(spark, folder))
+    for known, name in ((stats, "stats"), (rsi, "rsi")):
+        moves = with_latest(moves, stored(known, name), ["symbol"], "event_ms", "_end")
+    return moves
+
+
 _TICK_WINDOWS = """
 WITH t AS (SELECT symbol, event_ms, price, volume FROM ticks
            WHERE symbol IS NOT NULL AND event_ms IS NOT NULL{extra}),
@@ -80,3 +104,15 @@ SELECT symbol, window_start, rsi,
             WHEN rsi IS NOT NULL THEN 'below_30' END AS band
 FROM x
 """
+
+EXTREME_MOVE_CONTEXT_SQL = f"""
+WITH m AS (SELECT symbol, event_ms, seq, price, change_pct,
+                  CASE WHEN change_pct > 3 THEN 'PUMP' ELSE 'DUMP' END AS direction,
+                  make_timestamp(event_ms * 1000) AS at
+           FROM ticks WHERE symbol IS NOT NULL AND NOT isnan(change_pct) AND abs(change_pct) > 3),
+s AS ({SLIDING_PRICE_STATS_SQL}),
+r AS (SELECT symbol, rsi, window_start + INTERVAL 14 MINUTE AS rsi_at FROM ({SLIDING_RSI_SQL}))
+SELECT m.symbol, event_ms, seq, price, change_pct, direction, sma_5m, volatility_5m, window_end AS stats_at, rsi, rsi_at
+FROM m ASOF LEFT JOIN s ON m.symbol = s.symbol AND m.at >= s.window_end
+       ASOF LEFT JOIN r ON m.symbol = r.symbol AND m.at >= r.rsi_at
+"""

@@ -138,6 +138,24 @@ ORDER BY rank LIMIT 20
 """
 
 
+def rollup_hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly bars per symbol from the final one-minute bars."""
+    return reports.hourly_candles(tables.candles(spark, folder))
+
+
+ROLLUP_HOURLY_CANDLES_SQL = """
+WITH u AS (SELECT *, row_number() OVER (PARTITION BY symbol, open_ms
+                                        ORDER BY event_ms DESC NULLS LAST, seq DESC) AS age
+           FROM candles WHERE is_closed AND symbol IS NOT NULL AND open_ms IS NOT NULL),
+b AS (SELECT *, CASE WHEN NOT isnan(high) THEN high END AS h, CASE WHEN NOT isnan(low) THEN low END AS l,
+             CASE WHEN NOT isnan(volume) THEN volume END AS v FROM u WHERE age = 1)
+SELECT symbol, make_timestamp((open_ms // 3600000) * 3600000000) AS hour_start,
+       arg_min_null(open, open_ms) AS open, max(h) AS high, min(l) AS low, arg_max_null(close, open_ms) AS close,
+       sum(v) AS volume, cast(sum(trade_count) AS BIGINT) AS trade_count, count(*) AS bars
+FROM b GROUP BY 1, 2
+"""
+
+
 def candle_sma20(spark: SparkSession, folder: str, ordered: bool = False) -> DataFrame:
     """Twenty-bar moving average of close over closed candles; ``ordered``
     sorts by symbol and bar time."""

@@ -8,7 +8,9 @@ in Hive's default partition and reads back as null.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +83,64 @@ def declare_tick_table(spark: SparkSession, name: str, location: str) -> None:
 
 def declare_candle_table(spark: SparkSession, name: str, location: str) -> None:
     declare_table(spark, name, CANDLE_HISTORY, location)
+
+
+# ---------------------------------------------------------------------------
+# Upkeep.  A declared table says which folder holds each partition.  Repairs
+# write new folders and then point the table at them, so readers always see a
+# whole partition and earlier files stay where they are.
+
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_names(spark: SparkSession, name: str, day: str | None = None) -> set[str]:
+    only = f" PARTITION (trade_date = '{day}')" if day else ""
+    return {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}{only}").toLocalIterator()}
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_clause(partition: str) -> str:
+    """The clause naming a partition, from its folder name ``symbol=../trade_date=..``."""
+    pairs = [part.split("=", 1) for part in partition.split("/")]
+    return "PARTITION (" + ", ".join(
+        f"{column} = {'null' if value == NO_VALUE else _text(unquote(value))}" for column, value in pairs) + ")"
+
+
+def replace_partitions(spark: SparkSession, name: str, schema: T.StructType, folder: str,
+                       day: str | None = None) -> None:
+    """Let table ``name`` hold exactly the partitions written to ``folder``, or,
+    with ``day``, hold them for that trade date and keep all others.
+
+    Partitions are switched one at a time and no file is changed or removed.
+    If this is cut short, each partition shows its old or its new rows whole,
+    and calling it again completes it.
+    """
+    staged = f"{name}_{uuid.uuid4().hex[:12]}"
+    declare_table(spark, staged, schema, folder)
+    new = _partition_names(spark, staged)
+    spark.sql(f"DROP TABLE {staged}")  # external: its files stay
+    old = _partition_names(spark, name, day)
+    for partition in sorted(new):
+        clause, location = _partition_clause(partition), _text(f"{folder}/{partition}")
+        if partition in old:
+            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {location}")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clause} LOCATION {location}")
+    for partition in sorted(old - new):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition_clause(partition)}")
+
+
+def clean_history(spark: SparkSession, name: str, schema: T.StructType, folder: str) -> None:
+    """Rewrite the history table ``name`` into the new ``folder``: few files for
+    each partition, and each snapshot once.
+
+    Rows equal in all columns but ``seq`` are one snapshot stored again; the
+    smallest ``seq`` stays.  Nulls equal each other, and so do NaNs.
+    """
+    rows = spark.table(name)
+    snapshots = rows.groupBy(*[c for c in rows.columns if c != "seq"]).agg(F.min("seq").alias("seq"))
+    write_history(snapshots, folder)
+    replace_partitions(spark, name, schema, folder)

@@ -52,7 +52,7 @@ def _event(rng, kind):
                     k[key] = _number_value(rng) if rng.random() < 0.2 else str(rng.uniform(1, 9))
             for key in ["t", "T", "n"]:
                 if rng.random() < 0.85:
-                    k[key] = _integer_value(rng) if rng.random() < 0.2 else rng.randint(1, 10**12)
+                    k[key] = rng.choice([_integer_value(rng), True]) if rng.random() < 0.3 else rng.randint(1, 10**12)
             if rng.random() < 0.85:
                 k["x"] = rng.choice([True, False, None])
             if rng.random() < 0.8:
@@ -118,12 +118,9 @@ def _expected(raw):
     k = ev.get("k") if isinstance(ev.get("k"), dict) else {}
     if kind == "24hrMiniTicker":
         numbers = [(ev, key) for key in ["c", "o", "h", "l", "v", "q", "P"]]
-        integers = []
     else:
         numbers = [(k, key) for key in ["o", "h", "l", "c", "v"]]
-        integers = [(k, key) for key in ["t", "T", "n"]]
-    if any(key in obj and not _is_number(obj[key]) for obj, key in numbers) or \
-            any(key in obj and not _is_integer(obj[key]) for obj, key in integers):
+    if any(key in obj and not _is_number(obj[key]) for obj, key in numbers):
         return "rejected", "bad_number"
     if "E" in ev and not _is_integer(ev["E"]):
         return "rejected", "bad_time"
@@ -134,7 +131,9 @@ def _expected(raw):
         return float(obj[key]) if key in obj else 0.0
 
     def integer(obj, key, default):
-        return int(float(obj[key])) if key in obj else default
+        if key in obj:
+            return int(float(obj[key])) if _is_integer(obj[key]) else None
+        return default
     if kind == "24hrMiniTicker":
         return "ticks", ("ticker", symbol, *[num(ev, key) for key in "cohlvqP"], event_ms,
                          INGESTED)
