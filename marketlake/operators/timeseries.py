@@ -75,9 +75,16 @@ def select_series(samples: DataFrame, metrics: Sequence[str] | str,
                   not_match: dict[str, str] | None = None) -> DataFrame:
     """Keep samples of the given metrics whose labels pass every matcher.
 
-    Regex matchers are anchored to the whole value.  The metric test is on a
-    stored column, so it is pushed to the Parquet scan.
+    The metric test is on a stored column, so it is pushed to the Parquet scan.
     """
+    return samples.where(in_series(metrics, equal, not_equal, match, not_match))
+
+
+def in_series(metrics: Sequence[str] | str, equal: dict[str, str] | None = None,
+              not_equal: dict[str, str] | None = None, match: dict[str, str] | None = None,
+              not_match: dict[str, str] | None = None) -> Column:
+    """Whether a sample is of one of the metrics and passes every label
+    matcher.  Regex matchers are anchored to the whole value."""
     names = [metrics] if isinstance(metrics, str) else list(metrics)
     cond = F.col("metric").isin(names)
     for k, v in (equal or {}).items():
@@ -88,7 +95,7 @@ def select_series(samples: DataFrame, metrics: Sequence[str] | str,
         cond = cond & label(k).rlike(f"^(?:{v})$")
     for k, v in (not_match or {}).items():
         cond = cond & ~label(k).rlike(f"^(?:{v})$")
-    return samples.where(cond)
+    return cond
 
 
 def grid_bounds(selected: DataFrame, step_s: int = STEP_S) -> tuple[Column, Column]:
@@ -379,13 +386,14 @@ def value_band(value: str | Column, steps: Sequence[tuple[float, str]]) -> Colum
     return step_band(value, steps)
 
 
-def alert_states(breaches: DataFrame, hold_s: int, keys: Sequence[str] = ("series_key",),
+def alert_states(breaches: DataFrame, hold_s: int | Column, keys: Sequence[str] = ("series_key",),
                  step_s: int = STEP_S, chunk_steps: int = 5760) -> DataFrame:
     """Pending or firing state of breaching evaluations.
 
     ``breaches`` holds one row per breaching (series, t_us).  A run is a
     sequence of breaching instants exactly one step apart; any missing or
-    non-breaching instant ends it.  A row fires once ``t - run_start >= hold``.
+    non-breaching instant ends it.  A row fires once ``t - run_start >= hold``;
+    the hold may be a column, so that rows of several rules are taken together.
 
     Runs are found as gaps and islands (instant index minus row number is
     constant along a run) inside (series, chunk) partitions of
@@ -450,3 +458,12 @@ def annotate(alerts: DataFrame, severity: str, summary: str) -> DataFrame:
 def series_labels(prepared: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One label map per series, for filling alert texts."""
     return prepared.groupBy(*keys).agg(F.first("lab").alias("lab"))
+
+
+def fired_runs(states: DataFrame, keys: Sequence[str] = ("series_key",)) -> DataFrame:
+    """One row per run that reached 'firing': when it fired, its last breaching
+    instant and the value at which it fired."""
+    firing = states.where(F.col("state") == F.lit("firing"))
+    return (firing.groupBy(*keys, "run_start")
+            .agg(F.min("eval_ts").alias("fired_at"), F.max("eval_ts").alias("last_at"),
+                 F.min_by("value", "t_us").alias("value")))

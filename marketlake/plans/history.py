@@ -70,7 +70,7 @@ def read_history(spark: SparkSession, folder: str, symbols: Sequence[str] = ("QU
                                      first_date, last_date)
 
 
-def repair_day(spark: SparkSession, folder: str, table: str, day: str, out_dir: str) -> None:
+def repair_day(spark: SparkSession, table: str, day: str, folder: str, out_dir: str) -> None:
     """Replace what tick history ``table`` holds for one trade date, for all
     symbols, by the rows of the captured frames.  Symbols without such frames
     lose the day.  ``out_dir`` must be new; rejected frames are kept there too."""
@@ -86,7 +86,7 @@ def reprocess_day(spark: SparkSession, folder: str, day: str = "2025-03-05",
     backfill_tick_history(spark, folder, f"{root}/history")
     table = f"{history_database(spark, root)}.tick_history"
     history.declare_tick_table(spark, table, f"{root}/history")
-    repair_day(spark, folder, table, day, new_output_dir(spark, "repair"))
+    repair_day(spark, table, day, folder, new_output_dir(spark, "repair"))
     return spark.table(table).select(*TICK_HISTORY.names)
 
 

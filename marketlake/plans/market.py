@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import bar_time, shown_symbol, utc_date
-from marketlake.operators import metrics, reports
+from marketlake.operators import exporter, metrics, reports
 from marketlake.operators.feed import select_symbols
 from marketlake.operators.indicators import candle_sma
+from marketlake.plans import indicators as _ind
 from marketlake.sources import tables
+from marketlake.streaming.jobs import symbol_counters
 
 # Shared SQL fragments: UTC date and hour of an epoch-millisecond time.
 _DATE = "cast(make_timestamp(event_ms * 1000) as date)"
@@ -318,3 +320,53 @@ FROM stream_batches GROUP BY 1, 2
 def delivery_latency_p95(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p95 of successful send latency per topic (rank error under 1%)."""
     return metrics.delivery_latency_p95(tables.deliveries(spark, folder))
+
+
+def export_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared metric as labelled samples, computed from the stored data."""
+    return exporter.all_samples(
+        symbol_counters(tables.ticks(spark, folder)), tables.candles(spark, folder), tables.deliveries(spark, folder),
+        tables.feed_errors(spark, folder), tables.stream_batches(spark, folder))
+
+
+def _samples_sql(metric: str, source: str, value: str, **labels: str) -> str:
+    pairs = " || ',' || ".join(f"""'"{name}":' || to_json(coalesce({column}, ''))"""
+                               for name, column in sorted(labels.items()))
+    text = f"'{{' || {pairs} || '}}'" if labels else "'{}'"
+    return f"SELECT '{metric}' AS metric, {text} AS labels, cast({value} AS DOUBLE) AS value FROM ({source})"
+
+
+_LE = "CASE WHEN le = '+Inf' THEN le ELSE cast(cast(le AS DOUBLE) AS VARCHAR) END"
+_SENDS = f"SELECT * FROM ({SEND_LATENCY_HISTOGRAM_SQL}) WHERE obs_count > 0"
+_DURATIONS = " UNION ALL ".join(
+    f"SELECT '{le}' AS le, count(*) FILTER (WHERE duration_s <= '{le.strip('+')}'::DOUBLE) AS bucket_count, "
+    "coalesce(sum(duration_s), 0) AS obs_sum, count(*) AS obs_count FROM stream_batches WHERE query = 'ticks' AND rows > 0"
+    for le in metrics.DEFAULT_BOUNDS)
+# The average at the last row of each symbol, and the first window that holds its last candle.
+_LAST_SMA = """SELECT symbol, avg(close) AS sma_20 FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY open_ms DESC NULLS LAST, seq DESC) AS age
+  FROM candles WHERE is_closed AND symbol IS NOT NULL) WHERE age <= 20 GROUP BY 1"""
+_LAST_RSI = f"""SELECT w.symbol, min_by(w.rsi, w.window_start) AS rsi
+FROM ({_ind.SLIDING_RSI_SQL}) w JOIN (SELECT symbol, make_timestamp(max(event_ms) * 1000) AS newest FROM candles
+                                      WHERE is_closed AND symbol IS NOT NULL GROUP BY 1) c ON w.symbol = c.symbol
+WHERE w.window_start <= c.newest AND c.newest < w.window_start + INTERVAL 14 MINUTE GROUP BY 1"""
+
+EXPORT_METRICS_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _samples_sql("market_precio_actual", LATEST_PRICE_SQL, "price", par="symbol"),
+    _samples_sql("spark_precio_actual", LATEST_PRICE_SQL, "price", par="symbol"),
+    _samples_sql("market_volumen_24h", LATEST_VOLUME_SQL, "volume", par="symbol"),
+    _samples_sql("spark_registros_total", TICK_COUNTS_SQL, "ticks", par="symbol"),
+    _samples_sql("spark_pump_dump_alertas_total", MOVE_COUNTS_SQL, "moves", par="symbol", tipo="direction"),
+    _samples_sql("producer_mensajes_total", f"SELECT * FROM ({MESSAGE_COUNTS_SQL}) WHERE delivered > 0", "delivered",
+                 par="symbol", topic="topic"),
+    _samples_sql("producer_errores_ws_total", FEED_ERROR_COUNTS_SQL, "errors", par="pairs_label"),
+    _samples_sql("producer_kafka_latency_seconds_bucket", _SENDS, "bucket_count", le=_LE, topic="topic"),
+    *[_samples_sql(f"producer_kafka_latency_seconds_{part}", f"{_SENDS} AND le = '+Inf'", f"obs_{part}", topic="topic")
+      for part in ("sum", "count")],
+    _samples_sql("spark_microbatches_total", f"SELECT * FROM ({_DURATIONS}) WHERE le = '+Inf'", "obs_count"),
+    _samples_sql("spark_batch_duration_seconds_bucket", _DURATIONS, "bucket_count", le=_LE),
+    *[_samples_sql(f"spark_batch_duration_seconds_{part}", f"SELECT * FROM ({_DURATIONS}) WHERE le = '+Inf'", f"obs_{part}")
+      for part in ("sum", "count")],
+    _samples_sql("spark_sma20", _LAST_SMA, "sma_20", par="symbol"),
+    _samples_sql("spark_rsi", _LAST_RSI, "rsi", par="symbol"),
+]) + ") WHERE value IS NOT NULL"

@@ -10,9 +10,10 @@ are fine for checking but not how the Spark jobs run).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import timeseries as ts
@@ -240,57 +241,148 @@ def _alert(expr: DataFrame, condition: tuple[str, float], hold_s: int, severity:
     return alerts if with_summary else alerts.drop("summary")
 
 
+@dataclass(frozen=True)
+class AlertRule:
+    """What a rule watches, the expression over it, and when and how it fires."""
+
+    selected: Callable[[], Column]
+    expression: Callable[[DataFrame], DataFrame]
+    condition: tuple[str, float]
+    hold_s: int
+    severity: str
+    summary: str
+
+
+def _instant(selected: DataFrame) -> DataFrame:
+    return ts.instant_values(selected, keys=["metric", "group_key"])
+
+
+def _growth(range_s: int) -> Callable[[DataFrame], DataFrame]:
+    return lambda selected: ts.counter_increase(selected, range_s, keys=["metric", "group_key"]).withColumn(
+        "value", F.col("increase"))
+
+
+def _cpu_percent(selected: DataFrame) -> DataFrame:
+    return ts.scale_series(ts.counter_rate(selected, 60, keys=["metric", "group_key"]), factor=100.0)
+
+
+def _memory_share(selected: DataFrame) -> DataFrame:
+    bounds = ts.grid_bounds(selected)
+    used, limit = (ts.instant_values(selected.where(F.col("metric") == F.lit(metric)), keys=["metric", "group_key"],
+                                     bounds=bounds) for metric in (MEMORY_USED, MEMORY_LIMIT))
+    return ts.series_ratio(used, limit, keys=["group_key"])
+
+
+MEMORY_USED, MEMORY_LIMIT = "container_memory_usage_bytes", "container_spec_memory_limit_bytes"
+
+
+def alert_rules(project: str = PROJECT) -> dict[str, AlertRule]:
+    """The alert rules by name; the container rules watch one compose project."""
+    own = {PROJECT_LABEL: project}
+    return {
+        "alert_consumer_lag": AlertRule(
+            lambda: ts.in_series("kafka_consumergroup_lag_sum"), _instant, (">", 1000), 120, "critical",
+            "Consumer group {consumergroup} is {value} messages behind"),
+        "alert_extreme_move": AlertRule(
+            lambda: ts.in_series("spark_pump_dump_alertas_total"), _growth(300), (">", 0), 0, "warning",
+            "{par}: {value} new {tipo} alerts in the last five minutes"),
+        "alert_silent_feed": AlertRule(
+            lambda: ts.in_series("producer_mensajes_total"), _growth(120), ("==", 0), 120, "critical",
+            "{topic}: {value} messages about {par} in the last two minutes"),
+        "alert_container_cpu": AlertRule(
+            lambda: ts.in_series("container_cpu_usage_seconds_total", equal=own), _cpu_percent, (">", 80), 300,
+            "warning", "High CPU in container {name}: {value}%"),
+        "alert_container_memory": AlertRule(
+            lambda: ts.in_series(MEMORY_USED, equal=own) | ts.in_series(MEMORY_LIMIT), _memory_share, (">", 0.9), 180,
+            "warning", "{name}: memory use is {value} of the limit"),
+    }
+
+
+def _run_rule(rule: AlertRule, samples: DataFrame, with_summary: bool) -> DataFrame:
+    selected = samples.where(rule.selected())
+    return _alert(rule.expression(selected), rule.condition, rule.hold_s, rule.severity, rule.summary, selected,
+                  with_summary)
+
+
 def alert_consumer_lag(spark: SparkSession, folder: str, with_summary: bool = False) -> DataFrame:
     """Critical: consumer-group lag above 1000 messages for two minutes."""
-    sel = ts.select_series(_samples(spark, folder), "kafka_consumergroup_lag_sum")
-    v = ts.instant_values(sel, keys=["metric", "group_key"])
-    return _alert(v, (">", 1000), 120, "critical",
-                  "Consumer group {consumergroup} is {value} messages behind", sel, with_summary)
+    return _run_rule(alert_rules()["alert_consumer_lag"], _samples(spark, folder), with_summary)
 
 
 def alert_extreme_move(spark: SparkSession, folder: str, with_summary: bool = False) -> DataFrame:
     """Warning: a pump/dump alert counter grew within five minutes."""
-    sel = ts.select_series(_samples(spark, folder), "spark_pump_dump_alertas_total")
-    inc = ts.counter_increase(sel, 300, keys=["metric", "group_key"]).withColumn(
-        "value", F.col("increase"))
-    return _alert(inc, (">", 0), 0, "warning",
-                  "{par}: {value} new {tipo} alerts in the last five minutes", sel, with_summary)
+    return _run_rule(alert_rules()["alert_extreme_move"], _samples(spark, folder), with_summary)
 
 
 def alert_silent_feed(spark: SparkSession, folder: str, with_summary: bool = False) -> DataFrame:
     """Critical: a message counter has not grown over two minutes, for two
     minutes.  A series that stops reporting has no value and does not fire."""
-    sel = ts.select_series(_samples(spark, folder), "producer_mensajes_total")
-    inc = ts.counter_increase(sel, 120, keys=["metric", "group_key"]).withColumn(
-        "value", F.col("increase"))
-    return _alert(inc, ("==", 0), 120, "critical",
-                  "{topic}: {value} messages about {par} in the last two minutes", sel, with_summary)
+    return _run_rule(alert_rules()["alert_silent_feed"], _samples(spark, folder), with_summary)
 
 
 def alert_container_cpu(spark: SparkSession, folder: str, project: str = PROJECT,
                         with_summary: bool = False) -> DataFrame:
     """Warning: a project container above 80% CPU (one-minute rate) for five minutes."""
-    sel = ts.select_series(_samples(spark, folder), "container_cpu_usage_seconds_total",
-                           equal={PROJECT_LABEL: project})
-    rate = ts.scale_series(ts.counter_rate(sel, 60, keys=["metric", "group_key"]), factor=100.0)
-    return _alert(rate, (">", 80), 300, "warning",
-                  "High CPU in container {name}: {value}%", sel, with_summary)
+    return _run_rule(alert_rules(project)["alert_container_cpu"], _samples(spark, folder), with_summary)
 
 
 def alert_container_memory(spark: SparkSession, folder: str, project: str = PROJECT,
                            with_summary: bool = False) -> DataFrame:
     """Warning: a project container's memory use above 90% of its limit for
     three minutes.  An unset limit (0) gives no value and never fires."""
-    samples = _samples(spark, folder)
-    usage = ts.select_series(samples, "container_memory_usage_bytes",
-                             equal={PROJECT_LABEL: project})
-    limit = ts.select_series(samples, "container_spec_memory_limit_bytes")
-    bounds = ts.grid_bounds(usage.unionByName(limit))
-    u = ts.instant_values(usage, keys=["metric", "group_key"], bounds=bounds)
-    lim = ts.instant_values(limit, keys=["metric", "group_key"], bounds=bounds)
-    ratio = ts.series_ratio(u, lim, keys=["group_key"])
-    return _alert(ratio, (">", 0.9), 180, "warning",
-                  "{name}: memory use is {value} of the limit", usage, with_summary)
+    return _run_rule(alert_rules(project)["alert_container_memory"], _samples(spark, folder), with_summary)
+
+
+def evaluate_rules(samples: DataFrame, rules: dict[str, AlertRule], path: str) -> DataFrame:
+    """Append every alert that fired to the log under ``path`` and return the log.
+
+    ``samples`` are prepared samples.  They are read once: each is filed under
+    the rule that watches it, and a rule then reads its own part.  The breaches
+    of all rules, few rows, are followed through their runs together.
+    """
+    spark = samples.sparkSession
+    watched = None
+    for name, rule in rules.items():
+        own = rule.selected()
+        watched = F.when(own, F.lit(name)) if watched is None else watched.when(own, F.lit(name))
+    (samples.withColumn("rule", watched).where(F.col("rule").isNotNull())
+     .select("rule", "metric", "group_key", "ts", "ts_us", "value", "lab")
+     .write.partitionBy("rule").parquet(f"{path}/samples"))
+    filed = spark.read.schema("metric string, group_key string, ts timestamp, ts_us long, value double, "
+                              "lab map<string,string>, rule string").parquet(f"{path}/samples")
+
+    breaches = None
+    for name, rule in rules.items():
+        found = ts.threshold_series(rule.expression(filed.where(F.col("rule") == F.lit(name))), *rule.condition)
+        found = found.select(F.lit(name).alias("rule"), F.lit(rule.hold_s * ts.US).alias("hold_us"), "group_key",
+                             "t_us", "eval_ts", "value")
+        breaches = found if breaches is None else breaches.unionByName(found)
+    breaches.write.parquet(f"{path}/breaches")
+    breaches = spark.read.schema(breaches.schema).parquet(f"{path}/breaches")
+
+    runs = ts.fired_runs(ts.alert_states(breaches, F.col("hold_us") / F.lit(ts.US), keys=["rule", "group_key"]),
+                         ["rule", "group_key"])
+    labelled = runs.join(ts.series_labels(filed, ["rule", "group_key"]), ["rule", "group_key"], "left")
+    log = None
+    for name, rule in rules.items():
+        own = ts.annotate(labelled.where(F.col("rule") == F.lit(name)), rule.severity, rule.summary)
+        log = own if log is None else log.unionByName(own)
+    # Whichever of these labels the text leaves out is added to it.
+    rest = F.concat_ws(", ", *[F.when(~F.contains("summary", F.col("lab")[n]), F.concat(F.lit(f"{n} "), F.col("lab")[n]))
+                               for n in ("par", "tipo", "topic", "name")])
+    log = (log.withColumn("summary", F.when(rest != F.lit(""), F.concat("summary", F.lit(" ("), rest, F.lit(")")))
+                          .otherwise(F.col("summary")))
+           .select("rule", F.col("group_key").alias("series_key"), "run_start", "fired_at", "last_at", "value",
+                   "severity", "summary"))
+    log.write.mode("append").parquet(f"{path}/log")
+    return spark.read.schema(log.schema).parquet(f"{path}/log")
+
+
+def run_alert_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """All alert rules over the samples they watch: one row per alert that
+    fired, with its text, as kept in the alert log."""
+    samples = ts.prepare_samples(tables.read_table(spark, folder, "alert_samples"))
+    return evaluate_rules(samples, alert_rules(), new_output_dir(spark, "alert-rules"))
 
 
 # ---------------------------------------------------------------------------
@@ -534,3 +626,18 @@ x AS (SELECT u.k, u.t_us, u.value / nullif(l.value, 0) AS value
       WHERE u.metric = 'container_memory_usage_bytes'
         AND l.metric = 'container_spec_memory_limit_bytes')"""
     + _runs("x", "value > 0.9", 180, "warning"), "")
+
+
+def _fired_sql(rule: str, states: str) -> str:
+    return f"""
+SELECT '{rule}' AS rule, series_key, run_start, min(eval_ts) AS fired_at, max(eval_ts) AS last_at,
+       arg_min(value, eval_ts) AS value, any_value(severity) AS severity
+FROM ({states.replace("FROM metric_samples", "FROM alert_samples")})
+WHERE state = 'firing' GROUP BY series_key, run_start"""
+
+
+# All columns but the text.
+RUN_ALERT_RULES_SQL = " UNION ALL ".join(_fired_sql(rule, sql) for rule, sql in (
+    ("alert_consumer_lag", ALERT_CONSUMER_LAG_SQL), ("alert_extreme_move", ALERT_EXTREME_MOVE_SQL),
+    ("alert_silent_feed", ALERT_SILENT_FEED_SQL), ("alert_container_cpu", ALERT_CONTAINER_CPU_SQL),
+    ("alert_container_memory", ALERT_CONTAINER_MEMORY_SQL)))

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["ticks", "candles", "feed_frames", "topic_records", "watchlist", "metric_samples",
+TABLES = ["ticks", "candles", "feed_frames", "topic_records", "watchlist", "metric_samples", "alert_samples",
           "deliveries", "feed_errors", "stream_batches"]
 
 

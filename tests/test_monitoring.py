@@ -136,3 +136,46 @@ def test_alert_summaries(spark, sf01, name):
     rows = df.limit(20).collect()
     assert rows and all(r.summary and "{" not in r.summary for r in rows)
     assert df.count() == getattr(mon, name)(spark, sf01).count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_exported_metrics_match_sql(spark, request, which):
+    from marketlake.plans import market
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(market.export_metrics(spark, folder), folder, market.EXPORT_METRICS_SQL)
+
+
+def test_metrics_of_empty_logs(spark, odd, scratch):
+    from marketlake.plans import market
+    from marketlake.sources import tables
+    for name in ("ticks", "candles", "deliveries", "feed_errors", "stream_batches"):
+        tables.read_table(spark, odd, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    found = {(r.metric, r.labels): r.value for r in market.export_metrics(spark, scratch).collect()}
+    assert found["spark_microbatches_total", "{}"] == found["spark_batch_duration_seconds_count", "{}"] == 0
+    assert {metric.rsplit("_", 1)[0] for metric, _ in found} == {"spark_microbatches", "spark_batch_duration_seconds"}
+    assert ("spark_batch_duration_seconds_bucket", '{"le":"1.0"}') in found
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_alert_log_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    log = mon.run_alert_rules(spark, folder)
+    assert_matches_sql(log.drop("summary"), folder, mon.RUN_ALERT_RULES_SQL)
+    rows = log.collect()
+    assert {r.rule for r in rows} == set(mon.alert_rules())
+    for r in rows:
+        assert (r.fired_at - r.run_start).total_seconds() == mon.alert_rules()[r.rule].hold_s
+        labels = dict(pair.split("=", 1) for pair in r.series_key.split(","))
+        assert f"{r.value:,.2f}" in r.summary
+        assert all(labels[n] in r.summary for n in ("par", "tipo", "topic", "name") if n in labels)
+
+
+def test_alert_log_ignores_order_and_repeats(spark, sf001, scratch):
+    from marketlake.operators import timeseries as ts
+    from marketlake.sources import tables
+    from support import assert_same_rows, rows_of
+    samples = tables.read_table(spark, sf001, "alert_samples")
+    twice = samples.orderBy("value").unionAll(samples)
+    logs = [mon.evaluate_rules(ts.prepare_samples(s), mon.alert_rules(), f"{scratch}/{i}")
+            for i, s in enumerate((samples, twice))]
+    assert_same_rows(*[rows_of([tuple(r) for r in log.collect()]) for log in logs])
