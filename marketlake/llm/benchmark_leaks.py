@@ -4,9 +4,13 @@ Texts are compared as sequences of words.  The CGK embedding walks through a
 sequence and, after each step, a random bit drawn for that step and word says
 whether to move on; two walks over slightly edited sequences fall back into
 step, which turns edit distance into Hamming distance.  Locality-sensitive
-hashing then samples a few places of the embedding.  Every repetition starts
-its item-sized windows at another word of the item, and all windows of the
+hashing then samples a few places of the embedding.  Embedding a window of an
+item's size at every word of a corpus would cost its words times the item's
+length, so the walks are short and their starts are spread over the whole item
+instead: every repetition starts at another part of it.  All starts in the
 corpus are looked up; an exact word edit distance settles each hit.
+
+Items of a few words have no room for edits and are looked up word for word.
 """
 
 from __future__ import annotations
@@ -14,33 +18,37 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm.words import hash_words, mix, text_slices
+from marketlake.llm.words import MULTIPLIER, hash_words, mix, text_slices
 from marketlake.sources.tables import read_table
 
 #: A passage is a leak if at most this share of the item's words must be edited.
 EDIT_SHARE = 0.2
 TARGET_RECALL = 0.995
-#: Items under this many words occur by chance and are not searched.
+#: Items under this many words are found only as exact copies.
 LEAST_WORDS = 8
-SAMPLES, STEPS = 6, 6
+SAMPLES, STEPS = 5, 4
 #: Items looked up in one pass over the corpus; more items take more passes.
 ITEMS_A_PASS = 20_000
 HEAD_BITS = 20
+PLACES_AT_ONCE = 1 << 14
 LEAKS = "doc_id long, item_id long, start_word long, n_words long, edits long"
 
 
 def repetitions(edit_share: float = EDIT_SHARE, recall: float = TARGET_RECALL) -> int:
     """Lookups needed so that one of them meets no edit with probability ``recall``.
 
-    A walk of STEPS steps reads about STEPS / 2 + 1 words.
+    A walk reads one word and another for every step that moves on, half of them.
+    Evenly spread edits are the hardest: they leave the shortest clean stretches,
+    and of those a walk of k words fits into a share of ``1 - k * edit_share``.
     """
-    hit = (1 - edit_share) ** (STEPS / 2 + 1)
+    hit = sum(comb(STEPS, moves) / 2 ** STEPS * max(0.0, 1 - (moves + 1) * edit_share) for moves in range(STEPS + 1))
     return int(np.ceil(np.log(1 - recall) / np.log(1 - hit)))
 
 
@@ -58,6 +66,15 @@ def window_keys(words: np.ndarray, starts: np.ndarray, repetition: int) -> np.nd
     return key
 
 
+def run_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every run of ``size`` words."""
+    count = max(0, len(words) - size + 1)
+    key = np.full(count, size, np.uint64)
+    for i in range(size):
+        key = mix(key + words[i:i + count])
+    return key
+
+
 @dataclass
 class Index:
     """Benchmark items with the sampled embeddings of every repetition."""
@@ -67,18 +84,60 @@ class Index:
     heads: np.ndarray  # for the low bits of a word: the repetitions in which some item starts with it
     keys: list[np.ndarray]  # sorted, one array a repetition
     owners: list[np.ndarray]  # (item, word it starts at) of each key
+    members: np.ndarray  # marks the words of each item; words of others are rarely marked too
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # for each length: sorted hashes of short items, and the items
+
+
+def _mark(words: np.ndarray, items: np.ndarray | int, size: int) -> np.ndarray:
+    return ((words + np.uint64(1)) * (np.uint64(2) * np.uint64(items) + np.uint64(MULTIPLIER))
+            >> np.uint64(64 - size.bit_length() + 1)).astype(np.int64)
+
+
+def _marks(items: list[np.ndarray]) -> np.ndarray:
+    marks = np.zeros(1 << max(16, (32 * sum(map(len, items))).bit_length()), bool)
+    for i, words in enumerate(items):
+        marks[_mark(words, i, len(marks))] = True
+    return marks
+
+
+def likely(index: Index, hashes: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Which supposed places of items hold enough of the item's words.
+
+    Every word of an item that is kept stands somewhere around its place, so no
+    passage within the allowed edits is ruled out.
+    """
+    sizes = np.array([len(x) for x in index.items])[items]
+    slack = (sizes * EDIT_SHARE).astype(np.int64)
+    low, high = np.maximum(starts - slack, 0), np.minimum(starts + sizes + slack, len(hashes))
+    out = np.zeros(len(starts), bool)
+    for at in range(0, len(starts), PLACES_AT_ONCE):
+        own = slice(at, at + PLACES_AT_ONCE)
+        width = high[own] - low[own]
+        ends = np.cumsum(width)
+        places = np.arange(ends[-1]) + np.repeat(low[own] - ends + width, width)
+        held = index.members[_mark(hashes[places], np.repeat(items[own], width), len(index.members))]
+        held = np.concatenate([[0], np.cumsum(held)])
+        out[own] = held[ends] - held[ends - width] >= sizes[own] - slack[own]
+    return out
 
 
 def build_index(item_ids: list, texts: list[str | None]) -> Index:
     hashes, offsets = hash_words(pa.array(texts, pa.string()))
-    chosen = [(i, hashes[a:b]) for i, a, b in zip(item_ids, offsets, offsets[1:]) if b - a >= LEAST_WORDS]
+    chosen = [(i, hashes[a:b]) for i, a, b in zip(item_ids, offsets, offsets[1:]) if b > a]
     ids, items = [x[0] for x in chosen], [x[1] for x in chosen]
+    short = {}
+    for size in {len(x) for x in items if len(x) < LEAST_WORDS}:
+        own = np.array([i for i, x in enumerate(items) if len(x) == size])
+        keys = np.concatenate([run_keys(items[i], size) for i in own])
+        short[size] = np.sort(keys), own[np.argsort(keys)]
     words, counts = np.unique(hashes, return_counts=True)
     count = repetitions()
-    index = Index(ids, items, np.zeros(1 << HEAD_BITS, np.uint64), [], [])
+    index = Index(ids, items, np.zeros(1 << HEAD_BITS, np.uint64), [], [], _marks(items), short)
     for r in range(count):
         keys, owners = [], []
         for i, item in enumerate(items):
+            if len(item) < LEAST_WORDS:
+                continue
             room = max(1, len(item) - STEPS)
             low = r * room // count
             part = item[low:max(low + 1, (r + 1) * room // count)]
@@ -108,7 +167,7 @@ def nearest_passage(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]
 
 def leaks_in(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """(row, item, first word, words, edits) of every leak; the best of those that overlap."""
-    hits = set()
+    hits = [np.empty((0, 3), np.int64)]
     marks = index.heads[hashes & np.uint64((1 << HEAD_BITS) - 1)]
     begins = np.flatnonzero(marks)
     marks = marks[begins]
@@ -118,12 +177,15 @@ def leaks_in(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> list[tupl
             continue
         found = window_keys(hashes, starts, r)
         low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
-        for k in np.flatnonzero(high > low):
-            for item, ahead in index.owners[r][low[k]:high[k]]:
-                row = int(np.searchsorted(offsets, starts[k], "right")) - 1
-                hits.add((row, int(item), int(starts[k] - ahead)))
+        count = high - low
+        place = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        items, ahead = index.owners[r][place].T
+        met = np.repeat(starts, count)
+        hits.append(np.stack([np.searchsorted(offsets, met, "right") - 1, items, met - ahead], 1))
+    hits = np.concatenate(hits)
+    hits = np.unique(hits[likely(index, hashes, hits[:, 2], hits[:, 1])], axis=0)
     best: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-    for row, item, start in sorted(hits):
+    for row, item, start in hits.tolist():
         words = index.items[item]
         slack = int(len(words) * EDIT_SHARE)
         low = max(int(offsets[row]), start - slack)
@@ -140,6 +202,19 @@ def leaks_in(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> list[tupl
             if all(start >= stop or start + size <= begin for begin, stop in taken):
                 taken.append((start, start + size))
                 out.append((row, item, start, size, edits))
+    return out + exact_copies(index, hashes, offsets)
+
+
+def exact_copies(index: Index, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Every word-for-word copy of the short items."""
+    out = []
+    for size, (known, items) in index.short.items():
+        keys = run_keys(hashes, size)
+        low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
+        for start in np.flatnonzero(high > low).tolist():
+            row = int(np.searchsorted(offsets, start, "right")) - 1
+            if start + size <= offsets[row + 1]:
+                out += [(row, int(i), start - int(offsets[row]), size, 0) for i in items[low[start]:high[start]]]
     return out
 
 

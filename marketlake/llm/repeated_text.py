@@ -238,7 +238,9 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text").withColumns(
         {"owner": F.coalesce("doc_id", F.lit(LAST_ID)), "text_key": F.xxhash64("text")})
     # Keys and texts are dealt out once each; both uses of either share that exchange.
-    keys = documents.select("doc_id", "text").mapInArrow(_keys, "key long, owner long").repartition("key")
+    keys = documents.select("doc_id", "text").mapInArrow(_keys, "key long, owner long")
+    # Both uses below drop nulls, of which there are none; dropped here, the exchange is the same for both.
+    keys = keys.where("key is not null and owner is not null").repartition("key")
     shared = keys.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high")
     wanted = keys.join(shared.select("key"), "key").groupBy("owner").agg(F.collect_set("key").alias("keys"))
     fragments = documents.join(wanted, "owner").select("doc_id", "text", "text_key", "keys").mapInArrow(

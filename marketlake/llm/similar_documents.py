@@ -31,6 +31,8 @@ TRIES, DEPTH = 16, 8
 #: Shingles of the texts that one comparison task holds at most (but for a
 #: single text that has more).
 BLOCK_SHINGLES = 1 << 20
+#: Texts that meet in one comparison task at most; its memory grows with their square.
+BLOCK_TEXTS = 1 << 12
 SIGNED = "doc_id long, text_id long, n_shingles long, prefixes array<long>"
 
 
@@ -71,7 +73,7 @@ def set_ids(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sign_documents(documents: DataFrame, threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> DataFrame:
-    """Set id, size and trie prefixes of every text that has a word."""
+    """Set id, size and trie prefixes of every text; no id and prefixes without a word."""
     depth = prefix_length(threshold, recall)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,10 +87,10 @@ def sign_documents(documents: DataFrame, threshold: float = THRESHOLD, recall: f
                     for factor in factors[trie]:
                         least = np.minimum.reduceat((values * factor) >> np.uint64(20), starts[used])
                         prefixes[:, trie] = mix(prefixes[:, trie] + least + np.uint64(trie))
+                ends = np.concatenate([[0], np.cumsum(np.diff(starts) > 0)]) * TRIES
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(used)), pa.array(set_ids(values, starts)[used]),
-                     pa.array(np.diff(starts)[used]),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1) * TRIES, pa.int32()),
+                    [batch.column("doc_id"), pa.array(set_ids(values, starts), mask=np.diff(starts) == 0),
+                     pa.array(np.diff(starts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                               pa.array(prefixes.view(np.int64).ravel()))],
                     names=["doc_id", "text_id", "n_shingles", "prefixes"])
 
@@ -140,16 +142,18 @@ def _compare(threshold: float):
 def group_similar(documents: DataFrame, threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> DataFrame:
     """Near-duplicate groups of ``documents`` (``doc_id, text``).
 
-    Returns a row for each text that has a word: ``doc_id``, ``text_id`` (equal
-    for equal sets of shingles), ``class_id`` (smallest doc_id of the group that
-    links connect) and ``n_links`` (other documents at or above the threshold,
-    equal ones included).  Documents without a word are left out.  Repeated
-    rows count as copies; a text under five words is one shingle.
+    Returns a row for each document: ``doc_id``, ``text_id`` (equal for equal
+    sets of shingles), ``class_id`` (smallest doc_id of the group that links
+    connect) and ``n_links`` (other documents at or above the threshold, equal
+    ones included).  A document without a word has no ``text_id`` and no links
+    and is a class of its own.  Repeated rows count as copies; a text under
+    five words is one shingle.
     """
     spark = documents.sparkSession
     path = new_output_dir(spark, "similar-documents")
     sign_documents(documents, threshold, recall).write.parquet(f"{path}/signed")
-    signed = spark.read.schema(SIGNED).parquet(f"{path}/signed")
+    every = spark.read.schema(SIGNED).parquet(f"{path}/signed")
+    signed = every.where("text_id is not null")
     texts = signed.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                                           F.max("n_shingles").alias("n_shingles"))
     ends = signed.select("text_id", F.explode("prefixes").alias("prefix"))
@@ -160,8 +164,8 @@ def group_similar(documents: DataFrame, threshold: float = THRESHOLD, recall: fl
     members = groups.unionAll(groups.select("parent", "parent").distinct()).toDF("text_id", "group")
     members = members.join(texts, "text_id")
     # A group too large for one task is cut into parts, and each two parts meet once.
-    parts = F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
-    cuts = members.groupBy("group").agg(F.when(F.sum("n_shingles") > BLOCK_SHINGLES, parts).otherwise(1).alias("parts"))
+    fill = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)
+    cuts = members.groupBy("group").agg(F.when(fill > 1, F.ceil(2 * fill)).otherwise(1).cast("int").alias("parts"))
     blocks = (members.join(cuts, "group")
               .withColumn("part", F.expr("cast(pmod(xxhash64(text_id), parts) as int)"))
               .withColumn("_met", F.explode(F.expr("sequence(0, parts - 1)")))
@@ -182,7 +186,10 @@ def group_similar(documents: DataFrame, threshold: float = THRESHOLD, recall: fl
     least = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     known = known.join(least, "root").select(
         "text_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return signed.select("doc_id", "text_id").join(known, "text_id").select("doc_id", "text_id", "class_id", "n_links")
+    wordless = every.where("text_id is null").select(
+        "doc_id", "text_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    return (signed.select("doc_id", "text_id").join(known, "text_id")
+            .select("doc_id", "text_id", "class_id", "n_links").unionByName(wordless))
 
 
 def with_text_id(documents: DataFrame) -> DataFrame:

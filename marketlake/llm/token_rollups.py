@@ -76,22 +76,29 @@ def _path(spark: SparkSession, name: str):
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _committed(fs, marker) -> bool:
+    # A driver that died while committing leaves an empty file, which counts for nothing.
+    return fs.exists(marker) and fs.getFileStatus(marker).getLen() > 0
+
+
 def commit_batch(spark: SparkSession, store: str, batch_id: str, counts: DataFrame) -> bool:
-    """Add a batch of signed counts to the store; False if it was there already."""
+    """Add a batch of signed counts to the store; False if it was there already.
+
+    The commit file names one set of counts.  If a batch is committed again
+    after a failure, or by two drivers at once, one set counts and the others
+    are never read.
+    """
     if not re.fullmatch(r"[\w.-]+", batch_id):
         raise ValueError(f"a batch id is letters, digits, '_', '.' and '-': {batch_id!r}")
     marker, fs = _path(spark, f"{store}/commits/{batch_id}")
-    if fs.exists(marker):
+    if _committed(fs, marker):
         return False
     attempt = f"{batch_id}-{uuid.uuid4().hex}"
     (counts.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in TOTALS))
      .coalesce(1).write.parquet(f"{store}/deltas/{attempt}"))
-    try:
-        out = fs.create(marker, False)
-    except Exception:
-        if fs.exists(marker):  # another driver committed the same batch meanwhile
-            return False
-        raise
+    if _committed(fs, marker):  # another driver committed the same batch meanwhile
+        return False
+    out = fs.create(marker, True)
     out.write(bytearray(attempt.encode()))
     out.close()
     return True
@@ -105,6 +112,7 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
         stream = fs.open(status.getPath())
         attempts.append(bytes(stream.readAllBytes()).decode())
         stream.close()
+    attempts = [a for a in attempts if a]
     if not attempts:
         return spark.createDataFrame([], SCHEMA)
     deltas = spark.read.schema(SCHEMA).parquet(*(f"{store}/deltas/{a}" for a in sorted(attempts)))

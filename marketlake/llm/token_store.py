@@ -19,6 +19,7 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from marketlake.sources.tables import read_table
 
 SEGMENT_TOKENS = 1 << 20
 CACHED_WORDS = 400_000
+CACHED_CHARACTERS = 12_000_000
 STORE_SCHEMA = ("shard int, shard_start long, doc_ids array<long>, lengths array<long>, "
                 "n_tokens long, planes array<binary>")
 
@@ -126,6 +128,7 @@ class WordEncoder:
         self.closes = np.zeros(1 << self.bits, bool)
         self.closes[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
+        self.held = 0
 
     def _one(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
@@ -141,9 +144,11 @@ class WordEncoder:
 
     def learn(self, chunks: set[str]) -> None:
         new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
+        self.held += sum(map(len, new))
+        if len(self.known) + len(new) > CACHED_WORDS or self.held > CACHED_CHARACTERS:
             self.known = {"": b""}
             new = list(chunks)
+            self.held = sum(map(len, new))
         stems, words = {}, set()
         for chunk in new:
             # The model lower-cases letter by letter, which for a last sigma Python does not.
@@ -170,6 +175,12 @@ class WordEncoder:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32)
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode ``doc_id, text`` and write the store to a new folder ``path``.
 
@@ -178,7 +189,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, total = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, total = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         ids, sizes, tokens, held = [], [], [], 0
         kinds = pa.schema([("shard", pa.int32()), ("shard_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                            ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()),

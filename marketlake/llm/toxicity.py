@@ -5,14 +5,15 @@ whole embedding with another only if both hashes collide.  Filters of several
 widths slide over the words, each keeps its largest response over the whole
 text, and a logistic layer turns the responses into a score.  The network is
 trained in numpy on a bounded sample of labelled documents; thresholds for
-rejecting a document are then calibrated for each language on rows that took
-no part in the training.
+rejecting a document are then calibrated for each language on all labelled
+rows that took no part in the training.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,11 @@ SLOTS = 1 << 16
 # At most this many labelled rows and bytes of text reach the training.
 SAMPLE_ROWS = 6000
 SAMPLE_BYTES = 24 << 20
+# Longer texts take no part in the training; they are scored like all others.
+SAMPLE_TEXT = 200_000
+# Steps between possible thresholds, and the rows of either label that a language needs for its own.
+STEPS = 1000
+LEAST_ROWS = 20
 WORDS_AT_ONCE = 1 << 17
 
 
@@ -43,9 +49,10 @@ class Model:
     weights: np.ndarray
     bias: float
     thresholds: dict = field(default_factory=dict)
+    common_threshold: float = 0.5
 
     def threshold(self, lang: str | None) -> float:
-        return self.thresholds.get(lang, 0.5)
+        return self.thresholds.get(lang, self.common_threshold)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -142,54 +149,75 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 6, rate: float = 0
     return model
 
 
-def calibrate(model: Model, texts: list[str], labels: np.ndarray, langs: list, least: int = 20) -> None:
-    """Set each language's threshold to the middle of the scores that part its
-    labels with the fewest errors; languages with under ``least`` rows of
-    either label keep 0.5."""
-    hashes, offsets = hash_words(pa.array(texts, pa.string()))
-    slots = _slots(hashes)
-    scores = np.array([_score(model, slots[a:b]) for a, b in zip(offsets, offsets[1:])])
-    for lang in set(langs):
-        own = np.array([x == lang for x in langs])
-        value, label = scores[own], labels[own]
-        if min(label.sum(), (1 - label).sum()) < least:
-            continue
-        order = np.argsort(value)
-        value, label = value[order], label[order]
-        errors = np.concatenate([[0], np.cumsum(label)]) + np.concatenate([np.cumsum((1 - label)[::-1])[::-1], [0]])
-        errors = errors[1:-1] + (value[1:] == value[:-1]) * len(value)  # no cut between equal scores
-        best = np.flatnonzero(errors == errors.min())
-        cut = best[np.argmax(value[best + 1] - value[best])]
-        model.thresholds[lang] = float((value[cut] + value[cut + 1]) / 2)
+def _train_on(most_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, toxic, size = [], [], 0
+    for batch in batches:
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            if size + len(text or "") <= most_bytes:
+                size += len(text or "")
+                texts.append(text or "")
+                toxic.append(label)
+    model = train(texts, np.array(toxic, float))
+    yield pa.RecordBatch.from_arrays([pa.array([cloudpickle.dumps(model)], pa.binary())], names=["model"])
+
+
+def best_threshold(counts: np.ndarray) -> float:
+    """The threshold with the fewest errors; the middle one, if several are next to each other.
+
+    ``counts`` has the clean and the toxic rows for each step of the score.
+    """
+    missed = np.concatenate([[0], np.cumsum(counts[1])])
+    wronged = np.concatenate([np.cumsum(counts[0][::-1])[::-1], [0]])
+    errors = missed + wronged
+    first = int(np.argmin(errors))
+    last = first + int(np.argmax(np.append(errors[first:] != errors[first], True))) - 1
+    return (first + last) / 2 / (counts.shape[1] - 1)
+
+
+def calibrate(model: Model, documents: DataFrame, labels: DataFrame) -> None:
+    """Set each language's threshold from all labelled ``documents`` given.
+
+    Spark scores the documents and counts them by language, label and step of
+    the score, so only counts reach the driver.  Languages with few rows of
+    either label share the threshold of all rows together.
+    """
+    scored = score_documents(documents.select("doc_id", "text", "lang").join(labels, "doc_id")
+                             .select("text", "lang", F.col("toxic").alias("label")), model)
+    step = F.floor(F.col("toxicity_score") * STEPS).cast("int")
+    counts: dict[str | None, np.ndarray] = {}
+    for lang, label, at, count in scored.groupBy("lang", "label", step).count().toLocalIterator():
+        counts.setdefault(lang, np.zeros((2, STEPS + 1), np.int64))[label, at] += count
+    total = sum(counts.values(), np.zeros((2, STEPS + 1), np.int64))
+    if total.sum(1).all():
+        model.common_threshold = best_threshold(total)
+    model.thresholds = {lang: best_threshold(own) for lang, own in counts.items() if own.sum(1).min() >= LEAST_ROWS}
 
 
 def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
         sample_bytes: int = SAMPLE_BYTES) -> Model:
-    """Train and calibrate on at most ``sample_rows`` labelled documents.
+    """Train on at most ``sample_rows`` labelled documents, calibrate on all others.
 
-    Rows are taken in the order of a hash of their id, both labels alike, until
-    ``sample_bytes`` of text are reached; a fifth of them calibrates.
-    Documents without a label, and labels without a document, are ignored.
+    Training rows are taken in the order of a hash of their id, both labels
+    alike; texts over ``SAMPLE_TEXT`` characters and those that no longer fit
+    into ``sample_bytes`` are passed over.  A fifth of the labelled rows never
+    trains.  Documents without a label, and labels without a document, are
+    ignored; without any, every score and threshold is 0.5.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64(F.lit("sample"), "doc_id")
     picked = None
     for label in (0, 1):
-        part = (known.where(F.col("toxic") == label).withColumn("_order", order)
+        part = (known.where(F.col("toxic") == label).withColumn("_order", order).where(F.pmod("_order", F.lit(5)) != 0)
                 .orderBy("_order", "doc_id").limit(sample_rows // 2))
         picked = part if picked is None else picked.unionByName(part)
-    rows = (documents.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id")
-            .orderBy("_order", "doc_id").toLocalIterator())
-    sample, size = [], 0
-    for row in rows:
-        size += len(row.text or "")
-        if size > sample_bytes and sample:
-            break
-        sample.append((row.text or "", row.toxic, row.lang))
-    rest = [x for i, x in enumerate(sample) if i % 5]
-    model = train([x[0] for x in rest], np.array([x[1] for x in rest], float))
-    held = sample[::5]
-    calibrate(model, [x[0] for x in held], np.array([x[1] for x in held], float), [x[2] for x in held])
+    rows = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+            .where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_TEXT)
+            .select("text", "toxic", "_order", "doc_id"))
+    # One task trains on the sample, so the driver only ever holds the finished network.
+    trained = (rows.repartition(1).sortWithinPartitions("_order", "doc_id").select("text", "toxic")
+               .mapInArrow(partial(_train_on, sample_bytes), "model binary")).first()
+    model = cloudpickle.loads(trained[0]) if trained else train([], np.empty(0))
+    calibrate(model, documents, known.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_anti"))
     return model
 
 

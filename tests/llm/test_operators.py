@@ -46,6 +46,13 @@ def test_rollups_follow_inserts_deletes_and_revisions(spark, documents, scratch)
     revised = signed([(1, "one two")], -1).unionAll(signed([(1, "one two three four")], 1)).unionAll(signed([(3, "three")], -1))
     assert token_rollups.commit_batch(spark, scratch, "b", count(revised))
     assert not token_rollups.commit_batch(spark, scratch, "b", count(revised))
+    # A driver that died while committing leaves an empty file.
+    for batch, again in (("c", True), ("c", False)):
+        if again:
+            open(f"{scratch}/commits/{batch}", "w").close()
+            assert token_rollups.token_totals(spark, scratch).first().documents == 2
+        assert token_rollups.commit_batch(spark, scratch, batch, count(signed([(4, "one")], 1))) is again
+    assert token_rollups.commit_batch(spark, scratch, "d", count(signed([(4, "one")], -1)))
     row = token_rollups.token_totals(spark, scratch).first()
     assert (row.documents, row.tokens, row.characters) == (2, tokens("one two three four"), 18)
     assert token_rollups.token_totals(spark, f"{scratch}/none").count() == 0
@@ -67,14 +74,18 @@ def test_similar_documents_match_brute_force(documents):
     for i, text in rows:
         assert found[i].n_links == sum(jaccard(text, t) >= 0.8 for k, t in rows if k != i), i
     assert {found[i].class_id for i in range(20, 60)} == {10, 11, 12, 13}
+    odd = {(r.doc_id, r.class_id, r.n_links) for r in similar_documents.group_similar(documents(ODD)).collect()}
+    assert {(1, 1, 0), (2, 2, 0), (3, 3, 0), (5, 5, 1)} <= odd
+    assert similar_documents.group_similar(documents([])).count() == 0
     kept = similar_documents.keep_one_of_each(documents(rows + ODD))
     assert kept.columns == documents([]).columns
     assert sorted(r.doc_id for r in kept.where("doc_id >= 10").collect()) == list(range(10, 20))
     assert kept.where("doc_id <= 3").count() == 3 and kept.where("doc_id = 5").count() == 1
 
 
-def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
-    monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", 400)
+@pytest.mark.parametrize("limit,value", [("BLOCK_SHINGLES", 400), ("BLOCK_TEXTS", 8)])
+def test_large_groups_are_compared_in_blocks(documents, monkeypatch, limit, value):
+    monkeypatch.setattr(similar_documents, limit, value)
     base = prose(100, 5).split()
     rows = [(i, " ".join([*base[:i], WORDS[i], *base[i + 1:]])) for i in range(30)]
     assert {(r.class_id, r.n_links) for r in similar_documents.group_similar(documents(rows)).collect()} == {(0, 29)}
@@ -204,6 +215,45 @@ def test_leaks_are_found_under_edits(spark, documents):
     assert benchmark_leaks.find_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_spread_edits_are_found_too():
+    rng = np.random.default_rng(3)
+    texts = [prose(15 + i % 40, 700 + i) for i in range(300)]
+    index = benchmark_leaks.build_index(list(range(300)), texts)
+    for spread in (True, False):
+        parts, offsets = [], [0]
+        for item in index.items:
+            edited, count = item.copy(), len(item) // 5
+            edited[np.arange(count) * 5 + rng.integers(0, 5) if spread else rng.permutation(len(item))[:count]] = 1
+            parts += [rng.integers(0, 1 << 62, 30).astype(np.uint64), edited]
+            offsets.append(offsets[-1] + 30 + len(item))
+        found = {(row, item) for row, item, *_ in benchmark_leaks.leaks_in(index, np.concatenate(parts), np.array(offsets))}
+        assert len(found & {(i, i) for i in range(300)}) >= 297
+
+
+def test_short_items_are_found_word_for_word(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Rare words here"), (2, "solo")], "item_id long, text string")
+    rows = [(1, "some rare words, HERE and"), (2, "rare words"), (3, "here solo solo"), (4, "rare other words here"), *ODD[:3]]
+    found = {tuple(r) for r in benchmark_leaks.find_leaks(documents(rows), benchmark).collect()}
+    assert found == {(1, 1, 1, 3, 0), (3, 2, 1, 1, 0), (3, 2, 2, 1, 0)}
+
+
+def test_long_texts_without_blanks_are_segmented():
+    segmenter = piece_segmentation.Segmenter(piece_segmentation.piece_model())
+    text = "".join(random.Random(1).choice("etaoinshr") for _ in range(60_000))
+    best = segmenter.chunk_best("▁" + text, 4)
+    assert len(best) == 4 and segmenter.decode(list(best[3][1])) == text
+
+
+def test_thresholds_for_every_language(spark, documents):
+    texts = [(i, f"{prose(30, i)} {'vile scum' if i % 3 == 0 else 'kind folk'}") for i in range(900)]
+    rows = documents(texts[:500]).unionAll(documents(texts[500:], lang="fr")).unionAll(documents([(900, "y " * 15_000_000)]))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(901)], "doc_id long, toxic int")
+    model = toxicity.fit(rows, labels, sample_rows=300)
+    assert set(model.thresholds) == {"en", "fr"} and model.threshold("xx") == model.common_threshold
+    scored = toxicity.score_documents(rows, model).where("doc_id < 900").collect()
+    assert sum(r.toxic == (r.doc_id % 3 == 0) for r in scored) >= 0.97 * len(scored)
+
+
 def test_toxicity_on_held_out_rows(spark, documents):
     rows = [(i, f"{prose(60, i)} {'vile scum' if i % 3 == 0 else 'kind folk'} {prose(60, i + 5000)}") for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")
