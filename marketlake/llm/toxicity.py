@@ -178,14 +178,15 @@ def calibrate(model: Model, documents: DataFrame, labels: DataFrame) -> None:
     """Set each language's threshold from all labelled ``documents`` given.
 
     Spark scores the documents and counts them by language, label and step of
-    the score, so only counts reach the driver.  Languages with few rows of
+    the score, so scores meet the labels, not texts, and only counts reach the
+    driver.  Languages with few rows of
     either label share the threshold of all rows together.
     """
-    scored = score_documents(documents.select("doc_id", "text", "lang").join(labels, "doc_id")
-                             .select("text", "lang", F.col("toxic").alias("label")), model)
-    step = F.floor(F.col("toxicity_score") * STEPS).cast("int")
+    step = F.floor(F.col("toxicity_score") * STEPS).cast("int").alias("step")
+    scored = (score_documents(documents.select("doc_id", "text", "lang"), model).select("doc_id", "lang", step)
+              .join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id"))
     counts: dict[str | None, np.ndarray] = {}
-    for lang, label, at, count in scored.groupBy("lang", "label", step).count().toLocalIterator():
+    for lang, label, at, count in scored.groupBy("lang", "label", "step").count().toLocalIterator():
         counts.setdefault(lang, np.zeros((2, STEPS + 1), np.int64))[label, at] += count
     total = sum(counts.values(), np.zeros((2, STEPS + 1), np.int64))
     if total.sum(1).all():
