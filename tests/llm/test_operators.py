@@ -174,6 +174,47 @@ def test_fuzzy_lines_keep_the_first(documents):
     assert fuzzy_lines.keep_first_lines(documents([])).count() == 0
 
 
+def line_shingles(line):
+    return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
+
+
+def test_similar_lines_share_a_band(spark):
+    """Recall of the bands just above the threshold, on short and long edited lines."""
+    rng, lines = random.Random(8), {}
+    for size in (6, 15, 19, 25, 60) * 80:
+        line, similarity = prose(size, rng.random()), 1
+        edited = list(line)
+        while similarity >= 0.85:
+            edited[rng.randrange(len(edited))] = rng.choice("vwxyz")
+            a, b = line_shingles(line), line_shingles("".join(edited))
+            similarity = len(a & b) / len(a | b)
+        if similarity >= 0.8:
+            lines[len(lines)] = line
+            lines[len(lines)] = "".join(edited)
+    assert len(lines) > 500
+    bands = {i: set() for i in lines}
+    for row in fuzzy_lines.line_bands(spark.createDataFrame(list(lines.items()), "line_id long, line string")).collect():
+        bands[row.line_id] |= set(row.bands)
+    assert sum(bool(bands[i] & bands[i + 1]) for i in range(0, len(lines), 2)) >= 0.98 * len(lines) / 2
+
+
+def test_repeated_lines_match_brute_force(documents):
+    rng, rows = random.Random(12), []
+    for i in range(60):  # up to three changed words, so that some copies are only linked by others
+        words = prose(30, i % 6).split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(30)] = rng.choice(WORDS)
+        rows.append((i, " ".join(words)))
+    sets = {i: line_shingles(text) for i, text in rows}
+    group = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    found = {r.doc_id: r.kept_doc_id for r in fuzzy_lines.repeated_lines(documents(rows)).collect()}
+    assert found == {i: g for i, g in group.items() if i != g}
+
+
 def test_token_store_reads_back_every_id(spark, documents, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
