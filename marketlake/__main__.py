@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from marketlake.plans import feed, history, indicators, market, monitoring, streams
+from marketlake.plans import feed, history, indicators, market, monitoring, quality, research, streams
 from marketlake.session import build_session
 
-MODULES = [market, feed, history, indicators, monitoring, streams]
+MODULES = [market, feed, history, indicators, monitoring, quality, research, streams]
 
 
 def jobs() -> dict[str, object]:
