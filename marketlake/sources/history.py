@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.functions.columns import shown_symbol
 from marketlake.schemas import CANDLE_HISTORY, HISTORY_PARTITIONS, TICK_HISTORY, ddl
 
 
@@ -54,6 +55,18 @@ def as_stored(history: DataFrame) -> DataFrame:
     return history.withColumn("symbol", F.coalesce(F.col("symbol"), F.lit("")))
 
 
+def append_missing(rows: DataFrame, path: str, schema: T.StructType) -> None:
+    """Append those of ``rows`` that the history under ``path`` lacks.
+
+    Rows are compared in all columns and by their number, as an offset may occur
+    in several partitions of a topic: a row that came twice and is stored once
+    is appended once.  Stored files stay untouched, and since only what is
+    missing is written, a run that was cut short is completed by the next one.
+    """
+    wanted = rows.select(*schema.names).withColumn("symbol", shown_symbol("symbol"))
+    write_history(wanted.exceptAll(read_history(rows.sparkSession, path, schema)), path)
+
+
 def select_partitions(history: DataFrame, symbols: Sequence[str], first_date: str,
                       last_date: str) -> DataFrame:
     """Rows of the chosen symbols (exact match) and trade dates (inclusive).

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators import reports
 from marketlake.operators.asof import with_latest
 from marketlake.operators.reports import hourly_candles
 from marketlake.plans import history as history_jobs
@@ -124,3 +125,16 @@ def test_a_broken_off_switch_leaves_whole_partitions(spark, scratch, monkeypatch
     assert set(counts) == set(SYMBOLS) and counts["q'\\x"] == 2
     history.replace_partitions(spark, table, TICK_HISTORY, f"{scratch}/clean")
     assert spark.table(table).count() == len(SYMBOLS)
+
+
+def test_only_missing_rows_are_appended(spark, odd, scratch):
+    ticks = reports.enrich_ticks(tables.ticks(spark, odd))
+    path, whole = f"{scratch}/history", ticks.unionAll(ticks.where("seq % 5 = 0"))
+    history.write_history(ticks.where("seq % 3 != 0"), path)
+    stored = {f: open(f, "rb").read() for f in glob.glob(f"{path}/*/*/*.parquet")}
+    history.append_missing(whole, path, TICK_HISTORY)
+    assert all(open(f, "rb").read() == content for f, content in stored.items())
+    recovered = history.read_tick_history(spark, path)
+    assert_same_rows(_rows(recovered), _rows(whole.replace("", None, ["symbol"]).select(*TICK_HISTORY.names)))
+    history.append_missing(whole, path, TICK_HISTORY)
+    assert history.read_tick_history(spark, path).count() == whole.count()
