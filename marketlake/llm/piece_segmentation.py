@@ -7,16 +7,19 @@ exact heuristic, so it only walks along paths that it returns.
 
 No piece runs on into a new blank, so the lattice falls apart at blanks.  Each
 chunk is scored once, together with the gap to its runner-up; a document's
-N best differ from its best only in the N - 1 chunks with the smallest gaps.
+N best differ from its best only in the N - 1 chunks with the smallest gaps, so
+the search over a document only has to branch there.
 
-Scores are those in the model file.  For a model trained by pair merging they
-are the ranks of the merges, so the best segmentation is the one whose pieces
-were merged earliest; it can differ from the one that merging gives.
+Scores are log-probabilities.  A model trained by pair merging holds the ranks
+of its merges instead.  Pieces are merged by falling frequency, which goes about
+as one over the rank, so such a piece scores minus the logarithm of its rank.
+The best segmentation can differ from the one that merging gives.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -37,7 +40,9 @@ CACHED_CHARACTERS = 8_000_000
 #: Longer chunks are segmented alone instead of in one array with others.
 ARRAY_LENGTH = 40
 BEST = 4
-ENCODED = "doc_id long, ids array<int>, n_pieces long, scores array<double>, round_trip boolean"
+UNUSED = -1e8
+ENCODED = ("doc_id long, ids array<int>, n_pieces long, scores array<double>, round_trip boolean, "
+           "others array<array<int>>")
 
 
 class Segmenter:
@@ -60,9 +65,13 @@ class Segmenter:
                 self.texts.append(piece.replace(BLANK, " ").encode())
                 if BLANK in piece.lstrip(BLANK):
                     raise ValueError(f"piece {piece!r} runs across a blank")
+        if all(s.is_integer() for _, s in self.pieces.values()):  # ranks; pieces at UNUSED are never merged
+            # Multiples of a power of two add up exactly, so equal ways through a long text stay equal.
+            self.pieces = {p: (i, -round(math.log(1 - s) * 2 ** 20) / 2 ** 20 if s > UNUSED else s)
+                           for p, (i, s) in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         # Characters without a piece cost more than any piece, byte by byte.
-        self.byte_score = min(s for _, s in self.pieces.values() if s > -1e8) - 10
+        self.byte_score = min(s for _, s in self.pieces.values() if s > UNUSED) - 10
         keys = np.array([self._key(p) for p in self.pieces], np.uint64)
         order = np.argsort(keys)
         self.keys = keys[order]
@@ -83,6 +92,10 @@ class Segmenter:
         self.ids: list[bytes] = []
         self.scores, self.gaps = np.zeros(CACHED_CHUNKS), np.zeros(CACHED_CHUNKS)
 
+    def _raw(self, character: str) -> tuple[int, ...]:
+        """A character without a piece, byte by byte."""
+        return tuple(self.bytes[b] for b in (BLANK if character == OWN_MARK else character).encode())
+
     def _edges(self, chunk: str) -> list[list[tuple[int, float, tuple]]]:
         """For every end: (start, score, ids) of the pieces that stop there."""
         ends = [[] for _ in range(len(chunk) + 1)]
@@ -91,8 +104,8 @@ class Segmenter:
                 if (found := self.pieces.get(chunk[start:stop])) is not None:
                     ends[stop].append((start, found[1], (found[0],)))
                 elif stop == start + 1:
-                    raw = (BLANK if chunk[start] == OWN_MARK else chunk[start]).encode()
-                    ends[stop].append((start, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
+                    raw = self._raw(chunk[start])
+                    ends[stop].append((start, self.byte_score * len(raw), raw))
         return ends
 
     def chunk_best(self, chunk: str, count: int) -> list[tuple[float, tuple]]:
@@ -141,9 +154,12 @@ class Segmenter:
                 key = key * np.uint64(MULTIPLIER) + codes[:, stop - 1]
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 found = self.keys[at] == key
-                if stop == start + 1:
+                if stop == start + 1 and not found.all():  # bytes, for now as the negative character
                     missing |= ~found
-                if found.any():
+                    scores = self.byte_score * (1 + np.searchsorted([0x80, 0x800, 0x10000], key - np.uint64(1), "right"))
+                    edges.append((start, stop, np.where(found, self.key_scores[at], scores),
+                                  np.where(found, self.key_ids[at], -key.astype(np.int32))))
+                elif found.any():
                     edges.append((start, stop, np.where(found, self.key_scores[at], -np.inf), self.key_ids[at]))
         forward, backward = np.full((size + 1, count), -np.inf), np.full((size + 1, count), -np.inf)
         forward[0] = backward[size] = 0
@@ -166,15 +182,14 @@ class Segmenter:
             off = ~(on_path[stop] & (came[stop] == start))
             second = np.where(off, np.maximum(second, forward[start] + score + backward[stop]), second)
         flat, taken = ids[1:].T[on_path[1:].T].tobytes(), 0
-        with np.errstate(invalid="ignore"):  # chunks with a missing character are segmented alone
-            gaps = np.where(np.isinf(second), np.inf, forward[size] - second)
+        gaps = np.where(np.isinf(second), np.inf, forward[size] - second)
         for i, used in enumerate(on_path[1:].sum(0).tolist()):
             part = flat[taken:taken + 4 * used]
             taken += 4 * used
             if missing[i]:
-                self._learn_alone(chunks[i])
-            else:
-                self._keep(chunks[i], part, forward[size, i], gaps[i])
+                part = np.array([x for own in np.frombuffer(part, np.int32).tolist()
+                                 for x in (self._raw(chr(-own - 1)) if own < 0 else (own,))], np.int32).tobytes()
+            self._keep(chunks[i], part, forward[size, i], gaps[i])
 
     @staticmethod
     def split(text: str) -> list[str]:
@@ -204,32 +219,47 @@ class Segmenter:
                 for start in range(0, len(group), 20_000):
                     self._learn_array(group[start:start + 20_000])
 
-    def best(self, chunks: list[str], count: int) -> tuple[np.ndarray, list[tuple[float, dict[int, tuple]]]]:
-        """(ids of the best segmentation, the ``count`` best as score and the
-        chunks in which they differ from it); the chunks must be learnt."""
+    def best(self, chunks: list[str], count: int) -> list[tuple[float, np.ndarray]]:
+        """The ``count`` best segmentations of a text as (score, ids), best first;
+        its chunks must be learnt."""
         own = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
-        ids = np.frombuffer(b"".join([self.ids[i] for i in own.tolist()]), np.int32)
-        ways = [(float(self.scores[own].sum()), {})]
-        gaps = self.gaps[own]
+        parts, gaps = [self.ids[i] for i in own.tolist()], self.gaps[own]
         close = np.argpartition(gaps, count - 1)[:count - 1] if len(gaps) >= count else np.arange(len(gaps))
-        for i in close:
-            choices = self.chunk_best(chunks[i], count)
-            ways = heapq.nlargest(count, ((score + other - choices[0][0], {**changes, int(i): way} if k else changes)
-                                          for score, changes in ways for k, (other, way) in enumerate(choices)),
-                                  key=lambda x: x[0])
-        return ids, ways
+        choices = []
+        for i in close.tolist():
+            ways = [(score, np.array(ids, np.int32).tobytes()) for score, ids in self.chunk_best(chunks[i], count)]
+            others = [(ways[0][0] - score, ids) for score, ids in ways if ids != parts[i]]
+            choices.append((i, [(0.0, parts[i]), *others[:count - 1]]))
+        heap, order, out = [(-float(self.scores[own].sum()), 0, len(choices), ())], 0, []
+        while heap and len(out) < count:
+            cost, _, place, path = heapq.heappop(heap)
+            if place == 0:
+                for i, ids in path:
+                    parts[i] = ids
+                out.append((-cost, np.frombuffer(b"".join(parts), np.int32)))
+                continue
+            i, ways = choices[place - 1]
+            for loss, ids in ways:
+                order += 1
+                heapq.heappush(heap, (cost + loss, order, place - 1, (*path, (i, ids))))
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; the blank before the first word goes."""
         return b"".join(map(self.texts.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
+def id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+
+
 def encode_documents(documents: DataFrame, model: str, count: int = BEST) -> DataFrame:
     """Encode each whole text and decode it again.
 
     Returns the ids of the best segmentation, the scores of the ``count`` best
-    (fewer if the lattice has fewer paths) and whether decoding gives the text
-    back.  Null and empty texts have no pieces and one segmentation, scored 0.
+    (fewer if the lattice has fewer paths), the ids of the ``others`` among these
+    in the same order, and whether decoding each of them gives the text back.  Null and empty texts have no pieces and one segmentation, scored 0.
     Repeated rows are each encoded; other columns are ignored.
     """
 
@@ -240,18 +270,16 @@ def encode_documents(documents: DataFrame, model: str, count: int = BEST) -> Dat
                 texts = [x or "" for x in batch.column("text").to_pylist()]
                 chunks = [segmenter.split(t) for t in texts]
                 segmenter.learn(set().union(*chunks))
-                ids, scores, same = [], [], []
-                for text, own in zip(texts, chunks):
-                    found, ways = segmenter.best(own, count)
-                    ids.append(found)
-                    scores.append([w[0] for w in ways])
-                    same.append(segmenter.decode(found.tolist()) == text)
-                sizes = np.array([len(x) for x in ids])
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                found = [segmenter.best(own, count) for own in chunks]
+                same = [all(segmenter.decode(ids.tolist()) == text for _, ids in ways) for text, ways in zip(texts, found)]
+                ids = id_lists([ways[0][1] for ways in found])
+                others = id_lists([ids for ways in found for _, ids in ways[1:]])
+                ends = np.cumsum([0, *(len(ways) - 1 for ways in found)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
-                     pa.array(sizes, pa.int64()), pa.array(scores, pa.list_(pa.float64())), pa.array(same)],
-                    names=["doc_id", "ids", "n_pieces", "scores", "round_trip"])
+                    [batch.column("doc_id"), ids, ids.value_lengths().cast(pa.int64()),
+                     pa.array([[score for score, _ in ways] for ways in found], pa.list_(pa.float64())), pa.array(same),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)],
+                    names=["doc_id", "ids", "n_pieces", "scores", "round_trip", "others"])
 
     return documents.select("doc_id", "text").mapInArrow(run, ENCODED)
 
@@ -262,5 +290,5 @@ def piece_model() -> str:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces, N-best scores and round trip of every document."""
+    """The N best segmentations and the round trip of every document."""
     return encode_documents(read_table(spark, folder, "documents"), piece_model())

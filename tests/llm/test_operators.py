@@ -149,6 +149,27 @@ def test_best_segmentations_match_all_paths(documents):
     assert all(r.scores == sorted(r.scores, reverse=True) and r.n_pieces == len(r.ids) for r in rows)
 
 
+def test_every_best_segmentation_is_returned(documents):
+    segmenter = piece_segmentation.Segmenter(piece_segmentation.piece_model())
+    assert all(-12 < score < 0 for _, score in segmenter.pieces.values() if score > piece_segmentation.UNUSED)
+    # Made-up words with and without characters that the model has no piece for.
+    texts = ["there on\nit", "aaaa aaa", "x\u0e5b\U0001f9ff \u2581y a\nb", *(f"wo{c}rd{i}\n on" for i, c in enumerate("abc\u0e5b\U0001f9ffdefg"))]
+    rows = {r.doc_id: r for r in piece_segmentation.encode_documents(
+        documents(list(enumerate(texts))), piece_segmentation.piece_model(), 6).collect()}
+    for i, text in enumerate(texts):
+        whole = {0: [(0.0, ())]}  # all segmentations of the text, best first, without cutting it at blanks
+        marked = segmenter.split(text)
+        edges = segmenter._edges("".join(marked))
+        for place in range(1, len(edges)):
+            ways = [(score + before, path + own) for start, score, own in edges[place] for before, path in whole[start]]
+            whole[place] = sorted(ways, reverse=True)[:200]
+        found = [tuple(rows[i].ids), *map(tuple, rows[i].others)]
+        assert rows[i].scores == pytest.approx([score for score, _ in whole[len(edges) - 1][:6]])
+        assert len(found) == len(set(found)) == len(rows[i].scores) and rows[i].round_trip
+        known = {path: score for score, path in whole[len(edges) - 1]}
+        assert [known[path] for path in found] == pytest.approx(rows[i].scores)
+
+
 def test_url_rules_and_model(spark):
     rows = [(1, "http://A.Example.com/en/x?q"), (2, "https://www.example.com/en/"), (3, "ftp://x.net/fr/1"), (4, None),
             (5, "no scheme"), (6, "http://com"), (7, "http://notexample.com/en/a#b"), (7, "http://notexample.com/en/a#b")]
