@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,8 @@ def declare_candle_table(spark: SparkSession, name: str, location: str) -> None:
 # write new folders and then point the table at them, so readers always see a
 # whole partition and earlier files stay where they are.
 
+#: Partitions that are switched at once; a statement is mostly waiting and planning.
+SWITCHES = 16
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -127,8 +130,8 @@ def replace_partitions(spark: SparkSession, name: str, schema: T.StructType, fol
     """Let table ``name`` hold exactly the partitions written to ``folder``, or,
     with ``day``, hold them for that trade date and keep all others.
 
-    Partitions are switched one at a time and no file is changed or removed.
-    If this is cut short, each partition shows its old or its new rows whole,
+    Each partition is switched by a statement of its own, SWITCHES of them at
+    once, and no file is changed or removed.  If this is cut short, each partition shows its old or its new rows whole,
     and calling it again completes it.
     """
     staged = f"{name}_{uuid.uuid4().hex[:12]}"
@@ -136,14 +139,19 @@ def replace_partitions(spark: SparkSession, name: str, schema: T.StructType, fol
     new = _partition_names(spark, staged)
     spark.sql(f"DROP TABLE {staged}")  # external: its files stay
     old = _partition_names(spark, name, day)
-    for partition in sorted(new):
+
+    def switch(partition: str) -> None:
         clause, location = _partition_clause(partition), _text(f"{folder}/{partition}")
-        if partition in old:
+        if partition not in new:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
+        elif partition in old:
             spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {location}")
         else:
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clause} LOCATION {location}")
-    for partition in sorted(old - new):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition_clause(partition)}")
+
+    with ThreadPoolExecutor(SWITCHES) as pool:
+        for some in (new, old - new):  # nothing goes before all that is new is there
+            list(pool.map(switch, sorted(some)))
 
 
 def clean_history(spark: SparkSession, name: str, schema: T.StructType, folder: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,22 @@ def test_only_missing_rows_are_appended(spark, odd, scratch):
     assert_same_rows(_rows(recovered), _rows(whole.replace("", None, ["symbol"]).select(*TICK_HISTORY.names)))
     history.append_missing(whole, path, TICK_HISTORY)
     assert history.read_tick_history(spark, path).count() == whole.count()
+
+
+def test_partitions_are_switched_side_by_side(spark, scratch):
+    table = _history_table(spark, scratch, [4, 5])
+    rows = spark.table(table).withColumn("price", F.lit(3.0))
+    history.write_history(rows, f"{scratch}/second")
+    both = threading.Barrier(2, timeout=60)
+
+    class Session:
+        """The session, but no partition is switched before a second one is about to be."""
+        catalog = spark.catalog
+
+        def sql(self, text):
+            if " SET LOCATION " in text:
+                both.wait()
+            return spark.sql(text)
+
+    history.replace_partitions(Session(), table, TICK_HISTORY, f"{scratch}/second")
+    assert {r.price for r in spark.table(table).collect()} == {3.0}
