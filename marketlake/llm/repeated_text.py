@@ -4,6 +4,8 @@ A byte goes if it lies in a LENGTH-byte string that also starts in a document
 with a smaller id.  Such strings are found as intervals of a merged
 Burrows-Wheeler transform:
 
+* A whole text that an earlier document has is all repeated, or too short to be.
+  Only the first document with a text goes on.
 * Every string is filed under the smallest hash of its SEED-byte parts.  Equal
   strings get equal keys, and neighbouring strings mostly share one, so a text
   turns into a few overlapping fragments.  Keys met in one document only are
@@ -75,9 +77,14 @@ def transform(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum([len(f) + 1 for f in fragments]) - 1
     rank = text + len(fragments)
     rank[ends] = np.arange(len(fragments))
-    reach, longest = 1, max(map(len, fragments)) + 1
+    reach, longest, most = 1, max(map(len, fragments)) + 1, len(fragments) + 256
+    while most < 1 << 31:  # as many characters as fit into one number
+        ahead = np.zeros(len(text), np.int64)
+        ahead[:-reach] = rank[reach:]
+        rank = rank * most + ahead
+        reach, most = 2 * reach, most * most
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
         if reach >= longest or rank[order[-1]] == len(text) - 1:
@@ -86,7 +93,7 @@ def transform(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ahead[:-reach] = rank[reach:]
         rank = rank * (len(text) + 1) + ahead
         reach *= 2
-    signs = (text + 1).astype(np.uint16)
+    signs = (text + 1).astype(np.uint8)  # UTF-8 has no byte 255
     signs[ends] = 0
     return order, signs[order - 1]
 
@@ -96,23 +103,26 @@ def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray,
 
     Suffixes that end before ``depth`` characters stand alone.
     """
-    origin = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
+    origin = np.repeat(np.arange(len(shards)), [len(s) for s in shards])
     ends = [int((s == 0).sum()) for s in shards]
-    closing, total = np.repeat(np.arange(len(shards), dtype=np.uint8), ends), sum(ends)
-    interval = np.zeros(len(origin), np.int64)
-    before = np.empty(len(origin), np.uint16)
+    closing, total = np.repeat(np.arange(len(shards)), ends), sum(ends)
+    counts = np.bincount(np.concatenate(shards), minlength=256)
+    firsts = (np.cumsum(counts) - counts)[counts > 0]  # where each character starts is the same after every step
+    held = origin  # interval and, in the lowest byte, shard
+    before = np.empty(len(held), np.uint8)
     for _ in range(depth):
+        origin = held.astype(np.uint8)
         for number, signs in enumerate(shards):
             before[origin == number] = signs
-        order = np.argsort(before, kind="stable")
-        signs, from_interval = before[order], interval[order]
-        origin = origin[order]
-        origin[:total] = closing  # ends are told apart by their fragment, which never changes
-        new = np.ones(len(order), bool)
-        new[1:] = (signs[1:] != signs[:-1]) | (from_interval[1:] != from_interval[:-1])
-        new[:total] = True
+        held = held[np.argsort(before, kind="stable")]
+        held[:total] = closing  # ends are told apart by their fragment, which never changes
+        interval = held >> 8
+        new = np.empty(len(held), bool)
+        np.not_equal(interval[1:], interval[:-1], out=new[1:])
+        new[:total] = new[firsts] = True
         interval = np.cumsum(new)
-    return origin, interval
+        held = (interval << 8) | (held & 255)
+    return held.astype(np.uint8), held >> 8
 
 
 def earliest(fragments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -141,7 +151,8 @@ def _ordered_id(column: pa.Array) -> np.ndarray:
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in text_slices(whole, "text", 1 << 20):
+        copied = [key in (copies or ()) for key, copies in zip(whole["text_key"].to_pylist(), whole["copied"].to_pylist())]
+        for batch in text_slices(whole.filter(pa.array(~np.array(copied, bool))), "text", 1 << 20):
             key, row, _, _ = runs(*text_bytes(batch.column("text")))
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(_ordered_id(batch.column("doc_id"))[row])],
                                              names=["key", "owner"])
@@ -237,8 +248,14 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").withColumns(
         {"owner": F.coalesce("doc_id", F.lit(LAST_ID)), "text_key": F.xxhash64("text")})
-    # Keys and texts are dealt out once each; both uses of either share that exchange.
-    keys = documents.select("doc_id", "text").mapInArrow(_keys, "key long, owner long")
+    texts = documents.select("owner", "text_key", F.octet_length("text").alias("end"))
+    firsts = texts.where(F.col("end") >= LENGTH).groupBy("text_key").agg(F.min("owner").alias("first"), F.count("*").alias("n"))
+    copies = (texts.join(firsts.where("n > 1"), "text_key").where("owner > first")
+              .select("owner", "text_key", F.lit(0).cast("long").alias("begin"), F.col("end").cast("long")))
+    copied = copies.groupBy("owner").agg(F.collect_set("text_key").alias("copied"))
+    # Keys and texts are dealt out once each; all uses of either share that exchange.
+    keys = (documents.join(copied, "owner", "left").select("doc_id", "text", "text_key", "copied")
+            .mapInArrow(_keys, "key long, owner long"))
     # Both uses below drop nulls, of which there are none; dropped here, the exchange is the same for both.
     keys = keys.where("key is not null and owner is not null").repartition("key")
     shared = keys.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high")
@@ -246,7 +263,7 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     fragments = documents.join(wanted, "owner").select("doc_id", "text", "text_key", "keys").mapInArrow(
         _fragments, "key long, owner long, text_key long, start long, fragment binary")
     spans = (fragments.repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_covered, "owner long, text_key long, begin long, end long")
+             .mapInArrow(_covered, "owner long, text_key long, begin long, end long").unionByName(copies)
              .groupBy("owner").agg(F.collect_list(F.struct("text_key", "begin", "end")).alias("spans")))
     return (documents.join(spans, "owner", "left").select("doc_id", "text", "text_key", "spans")
             .mapInArrow(_strip, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))

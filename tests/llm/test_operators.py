@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -333,3 +334,13 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     for _, stage in itertools.islice(corpus_pipeline.STAGES, len(corpus_pipeline.STAGES) - 1):
         assert stage(spark, docs, sf001).columns == docs.columns
+
+
+def test_copies_of_whole_texts_are_not_merged(documents):
+    text, other = prose(40, 1), prose(40, 2)
+    rows = [(1, text), (2, text), (3, text), (3, other), (4, other), (4, other), (5, "short"), (6, "short"), (None, text)]
+    found = repeated_text.remove_repeated_text(documents(rows)).collect()
+    assert sorted((r.doc_id or 9, r.n_removed == r.n_bytes, r.n_spans) for r in found) == [
+        (1, False, 0), (2, True, 1), (3, False, 0), (3, True, 1), (4, True, 1), (4, True, 1), (5, False, 0), (6, False, 0), (9, True, 1)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [text, text], "text_key": [7, 7], "copied": [None, [7]]})
+    assert {owner for keys in repeated_text._keys(iter([batch])) for owner in keys["owner"].to_pylist()} == {1}
