@@ -107,8 +107,9 @@ def linked_pairs(values: np.ndarray, starts: np.ndarray, threshold: float) -> np
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
     common = np.zeros((count, count), np.float32)
-    width = max(256, (1 << 22) // max(count, 1))
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = min(max(256, (1 << 22) // max(count, 1)), max(columns, 1))
+    for first in range(0, columns, width):
         low, high = np.searchsorted(column, [first, first + width])
         part = np.zeros((count, width), np.float32)
         part[rows[low:high], column[low:high] - first] = 1

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import (benchmark_leaks, components, fuzzy_lines, piece_segmentation, repeated_text,
+from marketlake.llm import (benchmark_leaks, components, fuzzy_lines, gathered_lines, piece_segmentation, repeated_text,
                             similar_documents, token_rollups, token_store, toxicity, url_filter, vector_graph)
 
 RNG = random.Random(4)
@@ -237,6 +237,27 @@ def test_repeated_lines_match_brute_force(documents):
     assert found == {i: g for i, g in group.items() if i != g}
 
 
+@pytest.mark.parametrize("block", [4, 2048])
+def test_gathered_lines_match_brute_force(documents, monkeypatch, block):
+    """Every link within a gathering is found, also when it is cut into parts."""
+    monkeypatch.setattr(gathered_lines, "BLOCK_LINES", block)
+    rng, rows = random.Random(21), [(100, "ab"), (101, "ab\u0e5b"), (102, "ab")]
+    for i in range(60):  # made-up lines with up to three changed words
+        words = prose(30, i % 4).split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(30)] = rng.choice(WORDS)
+        rows.append((i, " ".join(words)))
+    sets = {i: line_shingles(text) for i, text in rows}
+    group = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    found = fuzzy_lines.repeated_lines(documents(rows), grouping=gathered_lines.line_groups).collect()
+    assert {r.doc_id: r.kept_doc_id for r in found} == {i: g for i, g in group.items() if i != g}
+    assert gathered_lines.line_bands(fuzzy_lines.line_places(documents([]))).count() == 0
+
+
 def test_token_store_reads_back_every_id(spark, documents, scratch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
