@@ -23,6 +23,8 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ CACHED_CHUNKS = 300_000
 CACHED_CHARACTERS = 8_000_000
 #: Longer chunks are segmented alone instead of in one array with others.
 ARRAY_LENGTH = 40
+#: Slots of the table that finds a piece by its key.
+SLOT_BITS = 19
 BEST = 4
 UNUSED = -1e8
 ENCODED = ("doc_id long, ids array<int>, n_pieces long, scores array<double>, round_trip boolean, "
@@ -77,6 +81,10 @@ class Segmenter:
         self.keys = keys[order]
         self.key_ids = np.array([i for i, _ in self.pieces.values()], np.int32)[order]
         self.key_scores = np.array([s for _, s in self.pieces.values()])[order]
+        slots = self._slot(self.keys)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slots[slots] = np.arange(len(slots))
+        self.crowded = np.bincount(slots, minlength=1 << SLOT_BITS) > 1
         self._forget()
 
     @staticmethod
@@ -86,6 +94,21 @@ class Segmenter:
             key = (key * MULTIPLIER + ord(c) + 1) % (1 << 64)
         return key
 
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(MULTIPLIER) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place among the pieces, whether there is such a piece) for every key."""
+        slots = self._slot(keys)
+        at = self.slots[slots]
+        found = self.keys[at] == keys
+        left = np.flatnonzero(self.crowded[slots] & ~found)
+        if len(left):  # pieces that share a slot
+            at[left] = np.minimum(np.searchsorted(self.keys, keys[left]), len(self.keys) - 1)
+            found[left] = self.keys[at[left]] == keys[left]
+        return at, found
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.held = 0
@@ -152,8 +175,7 @@ class Segmenter:
             key = np.zeros(count, np.uint64)
             for stop in range(start + 1, min(size, start + self.longest) + 1):
                 key = key * np.uint64(MULTIPLIER) + codes[:, stop - 1]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                found = self.keys[at] == key
+                at, found = self._find(key)
                 if stop == start + 1 and not found.all():  # bytes, for now as the negative character
                     missing |= ~found
                     scores = self.byte_score * (1 + np.searchsorted([0x80, 0x800, 0x10000], key - np.uint64(1), "right"))
@@ -181,15 +203,18 @@ class Segmenter:
         for start, stop, score, _ in edges:  # the runner-up takes some edge off the best path
             off = ~(on_path[stop] & (came[stop] == start))
             second = np.where(off, np.maximum(second, forward[start] + score + backward[stop]), second)
-        flat, taken = ids[1:].T[on_path[1:].T].tobytes(), 0
-        gaps = np.where(np.isinf(second), np.inf, forward[size] - second)
-        for i, used in enumerate(on_path[1:].sum(0).tolist()):
-            part = flat[taken:taken + 4 * used]
-            taken += 4 * used
-            if missing[i]:
-                part = np.array([x for own in np.frombuffer(part, np.int32).tolist()
+        flat = ids[1:].T[on_path[1:].T].tobytes()
+        cuts = np.concatenate([[0], 4 * np.cumsum(on_path[1:].sum(0))]).tolist()
+        parts = [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i in np.flatnonzero(missing).tolist():
+            parts[i] = np.array([x for own in np.frombuffer(parts[i], np.int32).tolist()
                                  for x in (self._raw(chr(-own - 1)) if own < 0 else (own,))], np.int32).tobytes()
-            self._keep(chunks[i], part, forward[size, i], gaps[i])
+        first, last = len(self.ids), len(self.ids) + count
+        self.scores[first:last] = forward[size]
+        self.gaps[first:last] = np.where(np.isinf(second), np.inf, forward[size] - second)
+        self.known.update(zip(chunks, range(first, last)))
+        self.held += size * count
+        self.ids += parts
 
     @staticmethod
     def split(text: str) -> list[str]:
@@ -246,7 +271,14 @@ class Segmenter:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; the blank before the first word goes."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:].decode("utf-8", "replace")
+        found = itemgetter(*ids)(self.texts) if len(ids) > 1 else [self.texts[i] for i in ids]
+        return b"".join(found)[1:].decode("utf-8", "replace")
+
+
+@cache
+def worker_segmenter(path: str) -> Segmenter:
+    """One segmenter for each Python worker, so that later tasks know the chunks of earlier ones."""
+    return Segmenter(path)
 
 
 def id_lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -264,7 +296,7 @@ def encode_documents(documents: DataFrame, model: str, count: int = BEST) -> Dat
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(model)
+        segmenter = worker_segmenter(model)
         for whole in batches:
             for batch in text_slices(whole, "text", 2 << 20):
                 texts = [x or "" for x in batch.column("text").to_pylist()]

@@ -150,6 +150,18 @@ def test_best_segmentations_match_all_paths(documents):
     assert all(r.scores == sorted(r.scores, reverse=True) and r.n_pieces == len(r.ids) for r in rows)
 
 
+def test_pieces_are_found_by_key():
+    """Also pieces that share a slot of the table; one segmenter serves all tasks of a worker."""
+    model = piece_segmentation.piece_model()
+    segmenter = piece_segmentation.worker_segmenter(model)
+    assert segmenter is piece_segmentation.worker_segmenter(model)
+    assert segmenter.crowded.any()
+    at, found = segmenter._find(segmenter.keys)
+    assert found.all() and (at == np.arange(len(at))).all()
+    others = np.setdiff1d(segmenter.keys + np.uint64(1), segmenter.keys)
+    assert not segmenter._find(others)[1].any()
+
+
 def test_every_best_segmentation_is_returned(documents):
     segmenter = piece_segmentation.Segmenter(piece_segmentation.piece_model())
     assert all(-12 < score < 0 for _, score in segmenter.pieces.values() if score > piece_segmentation.UNUSED)
