@@ -12,8 +12,8 @@ Burrows-Wheeler transform:
   dropped at once.
 * A task takes the fragments of a range of keys, sorts the suffixes of two
   shards of them apart, and merges the two transforms: each refinement moves
-  the interleave one character further, stably by the character in front, and
-  never sorts suffixes again.  After LENGTH steps the suffixes that still stand
+  the interleave two characters further, stably by the two in front, and never
+  sorts suffixes again.  After LENGTH steps the suffixes that still stand
   together share that many characters, and the interval's smallest document
   decides.
 """
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,14 @@ from marketlake.sources.tables import read_table
 LENGTH, SEED = 50, 16
 #: Longest run of strings in one fragment.
 RUN = 64
-#: Bytes of different fragments that are merged at once.
-MERGED_BYTES = 2 << 20
+#: Bytes of text that are hashed at once.
+BLOCK_BYTES = 1 << 16
+#: Bytes of fragments that are merged at once; few enough to stay in a processor's cache.
+MERGED_BYTES = 1 << 18
+#: Rows whose strings are looked up at once.
+SETTLED_ROWS = 1 << 13
+#: Bits left out of keys, to shuffle less; texts decide what is equal, not keys.
+SPARED_BITS = 16
 LAST_ID = (1 << 63) - 1
 
 
@@ -55,7 +62,7 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     while 2 * width <= wide:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[:count], least[wide - width:wide - width + count])
-    row = np.searchsorted(offsets, np.arange(count), "right") - 1
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:count]
     inside = np.arange(count) + LENGTH <= offsets[row + 1]
     fresh = np.ones(count, bool)
     fresh[1:] = (least[1:] != least[:-1]) | (row[1:] != row[:-1])
@@ -64,11 +71,11 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     starts = np.flatnonzero(place % RUN == 0)
     sizes = np.add.reduceat(inside.astype(np.int64), starts)
     starts, sizes = starts[sizes > 0], sizes[sizes > 0]
-    return least[starts], row[starts], starts - offsets[row[starts]], sizes
+    return least[starts] >> np.uint64(SPARED_BITS), row[starts], starts - offsets[row[starts]], sizes
 
 
 def transform(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(suffixes in order as places in the joined text, the character before each).
+    """(suffixes in order as places in the joined text, the two characters before each).
 
     Every fragment ends in a sign of its own, smaller than any character and in
     the order of the fragments; in the transform all of them are 0.
@@ -77,72 +84,80 @@ def transform(fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum([len(f) + 1 for f in fragments]) - 1
     rank = text + len(fragments)
     rank[ends] = np.arange(len(fragments))
-    reach, longest, most = 1, max(map(len, fragments)) + 1, len(fragments) + 256
+    reach, most = 1, len(fragments) + 256
     while most < 1 << 31:  # as many characters as fit into one number
         ahead = np.zeros(len(text), np.int64)
         ahead[:-reach] = rank[reach:]
         rank = rank * most + ahead
         reach, most = 2 * reach, most * most
-    while True:
-        order = np.argsort(rank)
-        ordered = rank[order]
-        rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
-        if reach >= longest or rank[order[-1]] == len(text) - 1:
+    order = np.argsort(rank)
+    slots, part, key = np.arange(len(text)), order, rank[order]
+    while True:  # only suffixes that are still equal to another are sorted on
+        fresh = np.ones(len(slots) + 1, bool)
+        np.not_equal(key[1:], key[:-1], out=fresh[1:-1])
+        firsts = np.flatnonzero(fresh)
+        rank[part] = np.repeat(slots[firsts[:-1]], np.diff(firsts))
+        equal = np.flatnonzero(~(fresh[1:] & fresh[:-1]))
+        if not len(equal):
             break
-        ahead = np.zeros(len(text), np.int64)
-        ahead[:-reach] = rank[reach:]
-        rank = rank * (len(text) + 1) + ahead
+        slots, part = slots[equal], part[equal]
+        key = rank[part] * len(text) + rank[part + reach]  # equal ones have no end so far, so the text goes on
+        moved = np.argsort(key)
+        part, key = part[moved], key[moved]
+        order[slots] = part
         reach *= 2
-    signs = (text + 1).astype(np.uint8)  # UTF-8 has no byte 255
+    signs = (text + 1).astype(np.uint16)  # UTF-8 has no byte 255
     signs[ends] = 0
-    return order, signs[order - 1]
+    return order, signs[order - 2] << 8 | signs[order - 1]
 
 
 def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """(shard of every suffix in merged order, interval of ``depth`` equal characters).
 
-    Suffixes that end before ``depth`` characters stand alone.
+    ``depth`` is even.  Suffixes that end before ``depth`` characters stand alone.
     """
-    origin = np.repeat(np.arange(len(shards)), [len(s) for s in shards])
-    ends = [int((s == 0).sum()) for s in shards]
-    closing, total = np.repeat(np.arange(len(shards)), ends), sum(ends)
-    counts = np.bincount(np.concatenate(shards), minlength=256)
-    firsts = (np.cumsum(counts) - counts)[counts > 0]  # where each character starts is the same after every step
-    held = origin  # interval and, in the lowest byte, shard
-    before = np.empty(len(held), np.uint8)
-    for _ in range(depth):
-        origin = held.astype(np.uint8)
+    origin = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
+    joined = np.concatenate(shards)
+    counts = np.bincount(joined, minlength=1 << 16)
+    starts = np.cumsum(counts) - counts
+    firsts = starts[counts > 0]  # where each pair of characters starts is the same after every step
+    # Suffixes that end within two characters are told apart by their fragment, which never changes.
+    pairs = np.arange(1 << 16)
+    ends = (pairs < 256) | (pairs & 255 == 0)
+    fixed = np.flatnonzero(np.repeat(ends, counts))
+    ending = np.flatnonzero(ends[joined])
+    closing = origin[ending][np.lexsort((origin[ending], np.where(joined[ending] < 256, 0, joined[ending])))]
+    interval = np.zeros(len(joined), np.int32)
+    before, new = np.empty(len(joined), np.uint16), np.empty(len(joined), bool)
+    for _ in range(depth // 2):
         for number, signs in enumerate(shards):
-            before[origin == number] = signs
-        held = held[np.argsort(before, kind="stable")]
-        held[:total] = closing  # ends are told apart by their fragment, which never changes
-        interval = held >> 8
-        new = np.empty(len(held), bool)
+            before[np.flatnonzero(origin == number)] = signs
+        order = np.argsort(before, kind="stable")
+        origin, interval = origin[order], interval[order]
+        origin[fixed] = closing
         np.not_equal(interval[1:], interval[:-1], out=new[1:])
-        new[:total] = new[firsts] = True
-        interval = np.cumsum(new)
-        held = (interval << 8) | (held & 255)
-    return held.astype(np.uint8), held >> 8
+        new[firsts] = new[fixed] = True
+        interval = np.cumsum(new, dtype=np.int32)
+    return origin, interval
 
 
-def earliest(fragments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For every LENGTH-byte string of each fragment, the smallest owner of any equal one."""
+def earliest(fragments: list[bytes], owners: np.ndarray) -> np.ndarray:
+    """For the string at every place of the fragments, each with one more place for its end,
+    the smallest owner of any with the same LENGTH bytes."""
     half = (len(fragments) + 1) // 2
     parts = [p for p in (fragments[:half], fragments[half:]) if p]
     sorted_parts = [transform(p) for p in parts]
     origin, interval = merge_transforms([signs for _, signs in sorted_parts], LENGTH)
-    sizes = np.array([len(f) + 1 for f in fragments])
-    owner = np.repeat(owners, sizes)
+    owner = np.repeat(owners, [len(f) + 1 for f in fragments])
     place, base = np.empty(len(origin), np.int64), 0
     for number, (order, _) in enumerate(sorted_parts):
-        place[origin == number] = order + base
+        place[np.flatnonzero(origin == number)] = order + base
         base += len(order)
-    firsts = np.flatnonzero(np.concatenate([[True], interval[1:] != interval[:-1]]))
+    firsts = np.flatnonzero(np.diff(interval, prepend=0))
     least = np.minimum.reduceat(owner[place], firsts)
     out = np.empty(len(place), np.int64)
     out[place] = np.repeat(least, np.diff(np.append(firsts, len(place))))
-    starts = np.cumsum(sizes) - sizes
-    return [out[s:s + n - LENGTH] for s, n in zip(starts, sizes)]
+    return out
 
 
 def _ordered_id(column: pa.Array) -> np.ndarray:
@@ -152,22 +167,22 @@ def _ordered_id(column: pa.Array) -> np.ndarray:
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         copied = [key in (copies or ()) for key, copies in zip(whole["text_key"].to_pylist(), whole["copied"].to_pylist())]
-        for batch in text_slices(whole.filter(pa.array(~np.array(copied, bool))), "text", 1 << 20):
+        for batch in text_slices(whole.filter(pa.array(~np.array(copied, bool))), "text", BLOCK_BYTES):
             key, row, _, _ = runs(*text_bytes(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(_ordered_id(batch.column("doc_id"))[row])],
-                                             names=["key", "owner"])
+            yield pa.RecordBatch.from_arrays([pa.array(_ordered_id(batch.column("doc_id"))[row]), pa.array(key.view(np.int64))],
+                                             names=["owner", "key"])
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in text_slices(whole, "text", 1 << 20):
+        for batch in text_slices(whole, "text", BLOCK_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             key, row, start, size = runs(data, offsets)
             shared = batch.column("keys")
-            wanted = np.zeros(len(key), bool)
-            edges = np.searchsorted(row, np.arange(len(batch) + 1))
-            for i, (a, b) in enumerate(zip(edges, edges[1:])):
-                wanted[a:b] = np.isin(key[a:b].view(np.int64), shared[i].values.to_numpy())
+            # The bits that keys leave free tell the rows apart.
+            of = np.repeat(np.arange(len(batch)), pc.list_value_length(shared).to_numpy(zero_copy_only=False))
+            wanted = np.isin(key.view(np.int64) | row << (64 - SPARED_BITS),
+                             shared.flatten().to_numpy() | of << (64 - SPARED_BITS))
             key, row, start, size = key[wanted], row[wanted], start[wanted], size[wanted]
             raw, places = data.tobytes(), start + offsets[row]
             yield pa.RecordBatch.from_arrays(
@@ -188,16 +203,23 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         which = texts.indices.to_numpy()
         least = np.full(len(texts.dictionary), LAST_ID)
         np.minimum.at(least, which, owners)
-        found = earliest(texts.dictionary.to_pylist(), least)
-        begin, end, of = [], [], []
-        starts = table.column("start").to_numpy()
-        for i, (fragment, owner, start) in enumerate(zip(which.tolist(), owners.tolist(), starts.tolist())):
-            hits = np.flatnonzero(found[fragment] < owner)
+        fragments = texts.dictionary.to_pylist()
+        found, lengths = earliest(fragments, least), np.array([len(f) for f in fragments])
+        places, sizes = np.cumsum(lengths + 1) - lengths - 1, lengths[which] - LENGTH + 1
+        first, spans = table.column("start").to_numpy(), []
+        for low in range(0, len(which), SETTLED_ROWS):  # many rows may hold one fragment
+            some = slice(low, low + SETTLED_ROWS)
+            # Every string of these rows, numbered through.
+            counts = sizes[some]
+            row, before = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+            hits = np.flatnonzero(found[np.arange(len(row)) + (places[which[some]] - before)[row]] < owners[some][row])
+            row = row[hits]
+            at = hits - before[row] + first[some][row]
+            fresh = np.ones(len(hits) + 1, bool)
+            fresh[1:-1] = (np.diff(row) > 0) | (np.diff(at) > LENGTH)
             if len(hits):
-                cuts = np.flatnonzero(np.diff(hits) > LENGTH)
-                begin += (start + hits[np.concatenate([[0], cuts + 1])]).tolist()
-                end += (start + hits[np.concatenate([cuts, [len(hits) - 1]])] + LENGTH).tolist()
-                of += [i] * (len(cuts) + 1)
+                spans.append((row[fresh[:-1]] + low, at[fresh[:-1]], at[fresh[1:]] + LENGTH))
+        of, begin, end = map(np.concatenate, zip(*spans)) if spans else ([], [], [])
         of = pa.array(of, pa.int64())
         return pa.RecordBatch.from_arrays(
             [table.column("owner").combine_chunks().take(of), table.column("text_key").combine_chunks().take(of),
@@ -255,7 +277,7 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     copied = copies.groupBy("owner").agg(F.collect_set("text_key").alias("copied"))
     # Keys and texts are dealt out once each; all uses of either share that exchange.
     keys = (documents.join(copied, "owner", "left").select("doc_id", "text", "text_key", "copied")
-            .mapInArrow(_keys, "key long, owner long"))
+            .mapInArrow(_keys, "owner long, key long"))
     # Both uses below drop nulls, of which there are none; dropped here, the exchange is the same for both.
     keys = keys.where("key is not null and owner is not null").repartition("key")
     shared = keys.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high")

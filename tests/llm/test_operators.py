@@ -114,6 +114,25 @@ def test_repeated_passages_match_brute_force(documents):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_merged_transforms_find_the_earliest_of_equal_strings():
+    rng = np.random.default_rng(5)
+    whole = "".join(rng.choice(list("ab"), 400, p=[0.9, 0.1])).encode()
+    fragments = sorted({whole[a:a + n] for a, n in zip(rng.integers(0, 300, 80), rng.integers(50, 100, 80))})
+    fragments += [b"a" * 50, b"a" * 51, "é".encode() * 26, b"\0" * 60]
+    owners = rng.integers(0, 1000, len(fragments))
+    first = {}
+    for fragment, owner in zip(fragments, owners):
+        for k in range(len(fragment) - 49):
+            first[fragment[k:k + 50]] = min(first.get(fragment[k:k + 50], 1000), owner)
+    found, at = repeated_text.earliest(fragments, owners), 0
+    for fragment in fragments:
+        assert found[at:at + len(fragment) - 49].tolist() == [first[fragment[k:k + 50]] for k in range(len(fragment) - 49)]
+        at += len(fragment) + 1
+    # Two characters are merged at a time, so a transform names the two before each suffix.
+    order, signs = repeated_text.transform([b"ba"])
+    assert order.tolist() == [2, 1, 0] and signs.tolist() == [(99 << 8) + 98, 99, 98 << 8]
+
+
 def test_nearest_vectors_reach_exact_ones(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(1500, 16))
