@@ -15,10 +15,11 @@ reader ever holds a whole shard::
 
 from __future__ import annotations
 
+import itertools
 import os
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -31,7 +32,7 @@ from marketlake.session import new_output_dir
 from marketlake.sources.tables import read_table
 
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_CHARACTERS = 12_000_000
 STORE_SCHEMA = ("shard int, shard_start long, doc_ids array<long>, lengths array<long>, "
                 "n_tokens long, planes array<binary>")
@@ -53,7 +54,7 @@ class WaveletMatrix:
         for bit in range(bits - 1, -1, -1):
             plane = (values >> bit & 1).astype(bool)
             planes.append(np.packbits(plane).tobytes())
-            values = np.concatenate([values[~plane], values[plane]])
+            values = values[np.concatenate([np.flatnonzero(~plane), np.flatnonzero(plane)])]
         return planes
 
     def _rank(self, level: int, place: int) -> int:
@@ -105,74 +106,129 @@ class WaveletMatrix:
         below = np.zeros(self.length, wide)
         for level in range(len(self.planes) - 1, -1, -1):
             plane, out = self.planes[level], np.empty(self.length, wide)
-            out[~plane] = below[:self.zeros[level]]
-            out[plane] = below[self.zeros[level]:] | wide(1 << len(self.planes) - 1 - level)
+            out[np.flatnonzero(~plane)] = below[:self.zeros[level]]
+            out[np.flatnonzero(plane)] = below[self.zeros[level]:] | wide(1 << len(self.planes) - 1 - level)
             below = out
         return below
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across white space.
+    """Encodes texts with a tokenizer that never joins text across white space
+    or letters with signs, and whose model gets lower-case ASCII letters unchanged.
 
     Ids are kept for each blank-separated chunk, so a repeated chunk is looked
-    up.  New words of letters alone are encoded together and parted at the
-    tokens that end a word; all other chunks are encoded one by one.
+    up.  New words are encoded without the stop or comma behind them: those of
+    ASCII letters go straight to the model, others are encoded together and
+    parted at the tokens that end a word.  All other chunks are encoded together
+    too, with a mark between them that shows where the ids of each one end.
     """
 
+    MARK = "|"
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.bits = max(vocabulary.values()).bit_length()
         self.closes = np.zeros(1 << self.bits, bool)
         self.closes[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
-        self.held = 0
-
-    def _one(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _words(self, words: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(self.closes[ids]) + 1
-        if len(ends) == len(words):
-            parts = (x.tobytes() for x in np.split(ids, ends[:-1]))
-        else:
-            parts = map(self._one, words)
-        self.known.update(zip(words, parts))
-
-    def learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self.known]
+        self.mark = self._whole(self.MARK)[0]
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all chunks but the empty one."""
+        self.known, self.held = {"": 0}, 0
+        self.ids, self.ends = np.empty(1 << 16, np.uint32), np.zeros(1 << 14, np.int64)
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _keep(self, chunks: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Store new chunks whose ids lie end to end."""
+        count, used = len(self.known), int(self.ends[len(self.known) - 1])
+        if used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:used], np.empty(used + 2 * len(ids), np.uint32)])
+        if count + len(chunks) > len(self.ends):
+            self.ends = np.concatenate([self.ends[:count], np.empty(count + 2 * len(chunks), np.int64)])
+        self.ids[used:used + len(ids)] = ids
+        self.ends[count:count + len(chunks)] = ends + used
+        self.known.update(zip(chunks, range(count, count + len(chunks))))
+
+    def _joined(self, chunks: Iterable[str], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """(the ids of known chunks end to end, where each chunk ends)."""
+        which = np.fromiter(map(known.__getitem__, chunks), np.int64)
+        starts = np.where(which > 0, self.ends[which - 1], 0)
+        sizes = self.ends[which] - starts
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())], ends
+
+    def _learn_words(self, words: set[str]) -> None:
+        plain = [w for w in words if w.isascii()]
+        found = [[token.id for token in self.model.tokenize(word)] for word in plain]
+        ids = np.fromiter(itertools.chain.from_iterable(found), np.uint32)
+        self._keep(plain, ids, np.cumsum([len(f) for f in found], dtype=np.int64))
+        others = [w for w in words if not w.isascii()]
+        for start in range(0, len(others), 5000):
+            part = others[start:start + 5000]
+            ids = self._whole(" ".join(part))
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(part):
+                self._keep(part, ids, ends)
+            else:
+                self._learn_others(part)
+
+    def _learn_others(self, chunks: Iterable[str]) -> None:
+        together, alone = [], []
+        for chunk in chunks:
+            (alone if self.MARK in chunk else together).append(chunk)
+        for start in range(0, len(together), 5000):
+            part = together[start:start + 5000]
+            ids = self._whole(f" {self.MARK} ".join([*part, ""]))
+            marks = ids == self.mark
+            self._keep(part, ids[~marks], np.flatnonzero(marks) - np.arange(len(part)))
+        for chunk in alone:
+            ids = self._whole(chunk)
+            self._keep([chunk], ids, np.array([len(ids)]))
+
+    def learn(self, chunks: dict[str, None]) -> dict[str, int]:
+        """Number every chunk; new ones are encoded first."""
+        # Few lookups go to the large table of all known chunks, and most to the small one returned.
+        numbers = dict(zip(chunks, map(self.known.get, chunks)))
+        new = [chunk for chunk, number in numbers.items() if number is None]
         self.held += sum(map(len, new))
         if len(self.known) + len(new) > CACHED_WORDS or self.held > CACHED_CHARACTERS:
-            self.known = {"": b""}
-            new = list(chunks)
+            self.clear()
+            new = [chunk for chunk in chunks if chunk]
             self.held = sum(map(len, new))
-        stems, words = {}, set()
+        words, others, parted = set(), set(), {}
         for chunk in new:
+            stem = chunk.rstrip(".,")
             # The model lower-cases letter by letter, which for a last sigma Python does not.
-            stem = chunk.rstrip(".,").lower()
-            if stem.isalpha() and "Σ" not in chunk and unicodedata.is_normalized("NFC", chunk):
-                stems[chunk] = stem
-                words.add(stem)
-            elif chunk:
-                self.known[chunk] = self._one(chunk)
-        words = sorted(words - self.known.keys())
-        for start in range(0, len(words), 5000):
-            self._words(words[start:start + 5000])
-        for chunk, stem in stems.items():
-            if chunk != stem:
-                tail = chunk[len(stem):]
-                if tail not in self.known:
-                    self.known[tail] = self._one(tail)
-                self.known[chunk] = self.known[stem] + self.known[tail]
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*chunks))
-        for own in chunks:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.uint32)
+            if stem.isalpha() and (stem.isascii() or "Σ" not in stem and unicodedata.is_normalized("NFC", stem)
+                                   and stem.lower().isalpha()):
+                word = stem.lower()
+                words.add(word)
+                if chunk != word:
+                    parted[chunk] = (word, chunk[len(stem):])
+                    others.add(chunk[len(stem):])
+            else:
+                others.add(chunk)
+        self._learn_words(words.difference(self.known))
+        self._learn_others(others.difference(self.known))
+        ids, ends = self._joined(itertools.chain.from_iterable(parted.values()), self.known)
+        self._keep(list(parted), ids, ends[1::2])
+        numbers.update(zip(new, map(self.known.__getitem__, new)))
+        return numbers
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(the ids of all texts end to end, where each text ends)."""
+        # The model lower-cases too; done first, fewer chunks differ.
+        chunks = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        numbers = self.learn(dict.fromkeys(itertools.chain.from_iterable(chunks)))
+        ids, ends = self._joined(itertools.chain.from_iterable(chunks), numbers)
+        return ids, ends[np.cumsum([len(c) for c in chunks], dtype=np.int64) - 1]
 
 
 @cache
@@ -206,13 +262,13 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
         end = np.array([end_id], np.uint32)
         for batch in batches:
             for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
-                texts = [x or "" for x in part.column("text").to_pylist()]
-                for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                part, at = batch.slice(start, 200), 0
+                found, stops = encoder.encode([x or "" for x in part.column("text").to_pylist()])
+                for doc_id, stop in zip(part.column("doc_id").to_pylist(), stops.tolist()):
                     ids.append(doc_id)
-                    sizes.append(len(found) + 1)
-                    tokens += [found, end]
-                    held += sizes[-1]
+                    sizes.append(stop - at + 1)
+                    tokens += [found[at:stop], end]
+                    held, at = held + sizes[-1], stop
                     if held >= SEGMENT_TOKENS:
                         yield segment()
                         total += held

@@ -303,6 +303,24 @@ def test_token_store_reads_back_every_id(spark, documents, scratch):
         start += len(ids)
 
 
+def test_word_encoder_parts_chunks_that_it_learns_together(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_store.WordEncoder(path)
+    # Made up for the test: words, signs, marks and letters that change when lower-cased or composed.
+    texts = ["The the, THE. a|b | || it's IT'S.", "", " Ünï ünï. ΟΔΟΣ İi H\u0331a \u0301x e\u0301. 東京, 12.5,", "x" * 300 + " ..,,\tq\n\nz"]
+    for limit in (token_store.CACHED_WORDS, 3):
+        monkeypatch.setattr(token_store, "CACHED_WORDS", limit)
+        for _ in range(2):
+            ids, ends = encoder.encode(texts)
+            want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+            assert [part.tolist() for part in np.split(ids, ends)[:-1]] == want
+    # A word that was learned is not encoded again, however it is written.
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 100)
+    encoder.encode(["plain words."])
+    monkeypatch.setattr(encoder, "model", None)
+    assert encoder.encode(["Words. PLAIN"])[1].tolist() == [3]
+
+
 def test_wavelet_matrix_answers_without_unpacking():
     values = np.random.default_rng(2).integers(0, 40, 3000).astype(np.uint16)
     matrix = token_store.WaveletMatrix(token_store.WaveletMatrix.pack(values, 6), len(values))
