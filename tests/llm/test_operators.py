@@ -251,6 +251,17 @@ def test_similar_lines_share_a_band(spark):
     assert sum(bool(bands[i] & bands[i + 1]) for i in range(0, len(lines), 2)) >= 0.98 * len(lines) / 2
 
 
+def test_short_and_repetitive_lines_share_a_band(spark):
+    """Lines with hardly any run of their own, or none between blanks, still meet."""
+    pairs = [("-----", "-" * 90), ("abcdefgh", "abcdefghi"), ("ab " * 9, "ab " * 40), ("\u65e5\u672c\u8a9e" * 3, "\u65e5\u672c\u8a9e" * 30),
+             ("".join(prose(40, 3).split()), "x" + "".join(prose(40, 3).split()))]
+    lines = [(2 * i + j, line) for i, pair in enumerate(pairs) for j, line in enumerate(pair)]
+    bands = {r.line_id: set(r.bands) for r in
+             fuzzy_lines.line_bands(spark.createDataFrame([*lines, (99, "ab"), (98, "cd")], "line_id long, line string")).collect()}
+    assert all(bands[2 * i] & bands[2 * i + 1] for i in range(len(pairs)))
+    assert not bands[98] & bands[99]
+
+
 def test_repeated_lines_match_brute_force(documents):
     rng, rows = random.Random(12), []
     for i in range(60):  # up to three changed words, so that some copies are only linked by others
