@@ -262,6 +262,15 @@ def test_short_and_repetitive_lines_share_a_band(spark):
     assert not bands[98] & bands[99]
 
 
+def test_corpus_lines_need_no_python(spark, documents, monkeypatch):
+    """The corpus job leaves its lines to DataFrame functions."""
+    import corpus_pipeline
+    docs = documents([(1, f"{prose(40, 9)}\nkept"), (2, prose(40, 9))])
+    monkeypatch.delattr(type(docs), "mapInArrow")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert kept == {1: f"{prose(40, 9)}\nkept", 2: ""}
+
+
 def test_repeated_lines_match_brute_force(documents):
     rng, rows = random.Random(12), []
     for i in range(60):  # up to three changed words, so that some copies are only linked by others
